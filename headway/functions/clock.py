@@ -17,7 +17,9 @@ SECONDS_PER_DAY = 86400
 # below 60.  Hours may be 24 or more (trips running past midnight).
 CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def service_seconds(text: Column | str) -> Column:
@@ -52,7 +54,7 @@ def clock_text(seconds: Column | str) -> Column:
 def local_time(epoch: Column | str, tz: Column | str) -> Column:
     """Wall-clock time (``timestamp_ntz``) at an epoch second in an IANA zone."""
     e = _col(epoch).cast("long")
-    utc_wall = _EPOCH_NTZ + F.make_dt_interval(
+    utc_wall = _epoch_ntz() + F.make_dt_interval(
         F.floor(e / SECONDS_PER_DAY).cast("int"),
         F.lit(0),
         F.lit(0),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import catalogue as cat
-from headway.operators import delays, pings, reports, rollups
+from headway.operators import delays, pings, reports, rollups, tracking
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.messages import PING_COLUMNS, RECORD_KEY
@@ -277,7 +277,80 @@ def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     return offsets.high_water_marks(inp.messages, inp.marks)
 
 
+
+
+# Live fleet ----------------------------------------------------------------------
+
+
+def _gate(inp: Inputs) -> DataFrame:
+    return tracking.movement_gate(inp.valid_pings)
+
+
+def _as_of(inp: Inputs, as_of):
+    return as_of if as_of is not None else inp.newest_ping()
+
+
+def movement_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate decision for every valid ping: start, move, stale, jitter or jump."""
+    return _gate(Inputs(spark, root)).select(*tracking.GATE_COLUMNS)
+
+
+def track_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per vehicle track: span, accepted points, rejections by reason."""
+    return tracking.track_summary(_gate(Inputs(spark, root)))
+
+
+def live_fleet_state(spark: SparkSession, root: str) -> DataFrame:
+    """Final per-vehicle state after all records (batch form of the live stream)."""
+    return tracking.fleet_state(_gate(Inputs(spark, root)))
+
+
+def vehicle_trails(spark: SparkSession, root: str) -> DataFrame:
+    """Last five accepted positions of each vehicle's current track, newest first."""
+    s = tracking.fleet_state(_gate(Inputs(spark, root)))
+    return s.select("agency", "vehicle_id", "trail", F.size("trail").alias("n_points"))
+
+
+def latest_bearing(spark: SparkSession, root: str) -> DataFrame:
+    """Newest known heading within each vehicle's current track, else 0."""
+    s = tracking.fleet_state(_gate(Inputs(spark, root)))
+    return s.select("agency", "vehicle_id", F.coalesce("bearing", F.lit(0.0)).alias("bearing"))
+
+
+def latest_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked vehicle's newest named trip and route, each on its own."""
+    s = tracking.fleet_state(_gate(Inputs(spark, root)))
+    return s.select("agency", "vehicle_id", "trip_id", "route_id")
+
+
+def active_vehicles(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Vehicles whose track has not expired at ``as_of`` (default: newest fix)."""
+    inp = Inputs(spark, root)
+    t = _as_of(inp, as_of)
+    s = tracking.active(tracking.fleet_state(_gate(inp), as_of=t), t)
+    return s.select("agency", "vehicle_id", "track_start", "expires_at", "last_timestamp")
+
+
+def live_fleet_view(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Fleet snapshot at ``as_of``: trail, heading, clock label, route and colour."""
+    inp = Inputs(spark, root)
+    t = _as_of(inp, as_of)
+    s = tracking.active(tracking.fleet_state(_gate(inp), as_of=t), t)
+    return tracking.live_view(s, inp.catalogue, inp.agencies)
+
+
+def fleet_count(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """Vehicles shown in the live view per agency at ``as_of``."""
+    inp = Inputs(spark, root)
+    return tracking.fleet_count(live_fleet_view(spark, root, as_of), inp.agencies)
+
+
+def fleet_count_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles with a live track per agency at every minute of the record span."""
+    v = Inputs(spark, root).valid_pings
+    return tracking.fleet_count_timeline(v, tracking.track_starts(v))
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "Inputs", "annotations", "cat", "delays", "pings",
-    "reports", "rollups", "messages", "offsets", "timetable", "PING_COLUMNS", "RECORD_KEY",
+    "reports", "rollups", "tracking", "messages", "offsets", "timetable", "PING_COLUMNS", "RECORD_KEY",
 }]
