@@ -30,12 +30,13 @@ def _tie_order(*extra: str) -> list[Column]:
     return cols
 
 
-def first_arrivals(pings: DataFrame) -> DataFrame:
+def first_arrivals(pings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Earliest stopped report per agency, local day, trip, stop and sequence.
 
     Input: parsed pings with ``agency`` and ``timezone``.  Output keeps
     ``timezone`` for the delay step.  Repeated records change nothing, so the
-    input need not be de-duplicated.
+    input need not be de-duplicated.  Extra grouping columns ``by`` (such as a
+    batch id) choose one arrival per key and batch, as separate runs would.
     """
     s = stopped_at_pings(pings).filter(
         F.col("timestamp").isNotNull()
@@ -47,12 +48,12 @@ def first_arrivals(pings: DataFrame) -> DataFrame:
         "agency", "timezone", "trip_id", "stop_id",
         F.col("current_stop_sequence").alias("stop_sequence"),
         local_date("timestamp", "timezone").alias("day"),
-        "timestamp", "vehicle_id", "route_id", "direction_id", "topic", "partition", "offset",
+        "timestamp", "vehicle_id", "route_id", "direction_id", "topic", "partition", "offset", *by,
     )
     best = F.min(F.struct(*_tie_order("topic", "partition", "offset")))
-    g = s.groupBy("agency", "timezone", "day", "trip_id", "stop_id", "stop_sequence").agg(best.alias("b"))
+    g = s.groupBy(*by, "agency", "timezone", "day", "trip_id", "stop_id", "stop_sequence").agg(best.alias("b"))
     return g.select(
-        "agency", "timezone", "day", "trip_id", "stop_id", "stop_sequence",
+        *by, "agency", "timezone", "day", "trip_id", "stop_id", "stop_sequence",
         F.col("b.k_route_id").alias("route_id"),
         F.col("b.k_direction_id").alias("direction_id"),
         F.col("b.k_vehicle_id").alias("vehicle_id"),
@@ -76,10 +77,10 @@ def unscheduled_arrivals(scheduled: DataFrame) -> DataFrame:
     return scheduled.filter(F.col("service_seconds").isNull()).select(*ARRIVAL_COLUMNS)
 
 
-def delay_facts(scheduled: DataFrame) -> DataFrame:
+def delay_facts(scheduled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Delay of each scheduled arrival: nearest placement of the clock, positive is late."""
     return scheduled.filter(F.col("service_seconds").isNotNull()).select(
-        *ARRIVAL_COLUMNS,
+        *by, *ARRIVAL_COLUMNS,
         "arrival_time",
         nearest_delay("timestamp", "day", "service_seconds", "timezone").alias("delay_seconds"),
     )

@@ -21,8 +21,9 @@ The fold is therefore never run over a whole vehicle:
    number of pings.
 2. Every ping lies in ``[S, S + ttl_s)`` of exactly one track; it is matched to
    its track with an equi-join on ``ttl_s``-wide time buckets.
-3. The fold runs per track, a group of at most ``ttl_s`` seconds of one
-   vehicle's pings, in ``applyInPandas``.
+3. The fold runs over whole tracks in ``applyInPandas``.  A group is one
+   vehicle-day of tracks, split into hours, or down to single tracks, where it
+   would hold more than a row limit (``fold_groups``).
 
 Everything derived from the gate (state, trails, counts) is JVM-side
 aggregation.  Decisions are causal in gate order, so the state "as of" an
@@ -129,44 +130,81 @@ def _haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(a, 1.0)))
 
 
-def fold_track(pdf: pd.DataFrame, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S) -> pd.DataFrame:
-    """Gate decisions for the pings of one track (a pandas frame of one group)."""
-    pdf = pdf.drop_duplicates(["topic", "partition", "offset"]).sort_values(GATE_ORDER, kind="mergesort")
+def fold_tracks(pdf: pd.DataFrame, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S) -> pd.DataFrame:
+    """Gate decisions for the pings of whole tracks (``track_start`` set on each row).
+
+    One sort and one pass over plain arrays; the state is reset at each track.
+    Copies of a record (same topic, partition, offset) count once.
+    """
+    pdf = pdf.drop_duplicates(["topic", "partition", "offset"]).sort_values(
+        ["track_start", *GATE_ORDER], kind="mergesort"
+    )
     n = len(pdf)
+    start = pdf["track_start"].to_numpy(dtype="int64")
     ts = pdf["timestamp"].to_numpy(dtype="int64")
     lat = pdf["lat"].to_numpy(dtype="float64")
     lon = pdf["lon"].to_numpy(dtype="float64")
     accepted = np.zeros(n, dtype=bool)
     reason = np.empty(n, dtype=object)
     dist = np.full(n, np.nan)
-    if n:
-        accepted[0], reason[0] = True, "start"
-        l_ts, l_lat, l_lon = ts[0], lat[0], lon[0]
-        for i in range(1, n):
-            if ts[i] <= l_ts:
-                reason[i] = "stale"
-                continue
-            if ts[i] - l_ts > max_gap_s:
-                # Unreachable inside one track of at most ttl_s seconds; kept for
-                # completeness when tracks are formed with a larger ttl.
-                accepted[i], reason[i] = True, "start"
-                l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
-                continue
-            d = _haversine(l_lat, l_lon, lat[i], lon[i])
-            dist[i] = d
-            if d < min_m:
-                reason[i] = "jitter"
-            elif d > max_m:
-                reason[i] = "jump"
-            else:
-                accepted[i], reason[i] = True, "move"
-                l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
+    hav = _haversine
+    cur = None
+    l_ts = l_lat = l_lon = 0
+    for i in range(n):
+        if start[i] != cur:
+            cur = start[i]
+            accepted[i], reason[i] = True, "start"
+            l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
+            continue
+        if ts[i] <= l_ts:
+            reason[i] = "stale"
+            continue
+        if ts[i] - l_ts > max_gap_s:
+            # Unreachable inside one track of at most ttl_s seconds; kept so the
+            # rule holds when tracks are formed with a larger ttl.
+            accepted[i], reason[i] = True, "start"
+            l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
+            continue
+        d = hav(l_lat, l_lon, lat[i], lon[i])
+        dist[i] = d
+        if d < min_m:
+            reason[i] = "jitter"
+        elif d > max_m:
+            reason[i] = "jump"
+        else:
+            accepted[i], reason[i] = True, "move"
+            l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
     out = pdf.assign(accepted=accepted, reason=reason, distance_m=dist)
     return out[[f.name for f in GATE_SCHEMA.fields]]
 
 
+def fold_groups(tagged: DataFrame, max_group_rows: int = 500_000) -> DataFrame:
+    """Group key for the fold: a vehicle-day, or finer where that holds too many pings.
+
+    A vehicle's tracks that start on one day form one group when the day holds
+    at most ``max_group_rows`` pings; otherwise its tracks are grouped by hour,
+    and an hour that is still too large gives one group per track.  Tracks are
+    never split, so the fold stays exact; the counts come from one small
+    aggregate per vehicle and hour.
+    """
+    hour = F.floor(F.col("track_start") / 3600)
+    per_hour = tagged.groupBy(*VEHICLE, hour.alias("_h")).agg(F.count(F.lit(1)).alias("_hour_rows"))
+    per_day = per_hour.groupBy(*VEHICLE, F.floor(F.col("_h") / 24).alias("_d")).agg(
+        F.sum("_hour_rows").alias("_day_rows")
+    )
+    sizes = per_hour.withColumn("_d", F.floor(F.col("_h") / 24)).join(per_day, [*VEHICLE, "_d"])
+    t = tagged.withColumn("_h", hour).join(sizes, [*VEHICLE, "_h"])
+    key = (
+        F.when(F.col("_day_rows") <= max_group_rows, F.col("_d") * 86400)
+        .when(F.col("_hour_rows") <= max_group_rows, F.col("_h") * 3600)
+        .otherwise(F.col("track_start"))
+    )
+    return t.withColumn("_chunk", key).drop("_h", "_d", "_hour_rows", "_day_rows")
+
+
 def movement_gate(
-    valid: DataFrame, ttl_s: int = TTL_S, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S
+    valid: DataFrame, ttl_s: int = TTL_S, min_m: float = MIN_M, max_m: float = MAX_M,
+    max_gap_s: int = MAX_GAP_S, max_group_rows: int = 500_000,
 ) -> DataFrame:
     """Gate decision for every valid ping (copies of a record count once).
 
@@ -177,9 +215,10 @@ def movement_gate(
     cols = [f.name for f in GATE_SCHEMA.fields if f.name not in ("accepted", "reason", "distance_m")]
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fold_track(pdf, min_m, max_m, max_gap_s)
+        return fold_tracks(pdf, min_m, max_m, max_gap_s)
 
-    return tagged.select(*cols).groupBy(*TRACK).applyInPandas(fold, GATE_SCHEMA)
+    grouped = fold_groups(tagged.select(*cols), max_group_rows)
+    return grouped.groupBy(*VEHICLE, "_chunk").applyInPandas(fold, GATE_SCHEMA)
 
 
 def track_summary(gate: DataFrame) -> DataFrame:

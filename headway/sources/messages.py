@@ -80,16 +80,17 @@ def _digits(c: Column, to: str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(to))
 
 
-def decode_records(messages: DataFrame) -> DataFrame:
+def decode_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Log records with their entity decoded into flat typed ping columns.
 
     Adds ``reason``: ``bad_json`` (not valid UTF-8 JSON), ``no_vehicle`` (not an
     object holding a ``vehicle`` object), ``no_timestamp``, ``no_vehicle_id``,
     or null for a usable ping.  Columns that are not in the message are null.
+    Columns named in ``keep`` are carried through unchanged.
     """
     text = F.col("value").cast("string")
     m = F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    decoded = messages.select(*RECORD_KEY, "value", text.alias("_text"), m.alias("_m"))
+    decoded = messages.select(*RECORD_KEY, *keep, "value", text.alias("_text"), m.alias("_m"))
     v = F.col("_m.vehicle")
     # The corrupt-record column is also set for valid JSON with an unexpected
     # type somewhere; only then is the text parsed again to tell the two apart.
@@ -111,6 +112,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
     trip = v.getField("trip")
     return decoded.select(
         *RECORD_KEY,
+        *keep,
         "value",
         reason.alias("reason"),
         F.col("_m.id").alias("entity_id"),

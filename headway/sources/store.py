@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder, else its warehouse folder.
+
+    Both are locations a cluster names for data every executor can reach.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster, or pass a store root"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``root`` or the shared folder."""
     base = (root or f"{shared_dir(spark)}/headway").rstrip("/")
