@@ -36,6 +36,19 @@ log = logging.getLogger(__name__)
 FACT_PARTITIONS = ["agency", "day", "run_id"]
 DAILY_PARTITIONS = ["agency", "date"]
 DAILY_TABLES = ["stop_mean_delay", "route_mean_delay", "agency_mean_delay"]
+DAILY_SCHEMAS = {
+    "stop_mean_delay": "agency string, stop_id string, date date, total_trips bigint, mean_delay double",
+    "route_mean_delay": "agency string, route_id string, date date, total_trips bigint, mean_delay double",
+    "agency_mean_delay": "agency string, date date, total_trips bigint, mean_delay double, std_delay double",
+}
+
+
+def read_daily(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """A stored daily table (empty when nothing was written yet)."""
+    path = f"{store}/{table}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], DAILY_SCHEMAS[table])
+    return spark.read.schema(DAILY_SCHEMAS[table]).parquet(path)
 
 
 def _store(spark: SparkSession, job: str, store: str | None) -> str:
@@ -143,10 +156,7 @@ def daily_rollup_job(
     days = F.broadcast(inp.agencies.select("agency", day.alias("day")))
     facts = delays.dedupe_facts(inp.facts.join(days, ["agency", "day"], "left_semi"))
     _write_daily(facts, store)
-    path = f"{store}/stop_mean_delay"
-    if not exists(spark, path):
-        return rollups.stop_daily_delay(rollups.route_stop_daily_stats(facts)).limit(0)
-    out = spark.read.parquet(path).join(
+    out = read_daily(spark, store, "stop_mean_delay").join(
         days.withColumnRenamed("day", "date"), ["agency", "date"], "left_semi"
     )
     return out.select("agency", "stop_id", "date", "total_trips", "mean_delay")
@@ -157,8 +167,7 @@ def rollup_backfill(spark: SparkSession, root: str, store: str | None = None) ->
     store = _store(spark, "rollup_backfill", store)
     inp = Inputs(spark, root)
     _write_daily(delays.dedupe_facts(inp.facts), store)
-    out = spark.read.parquet(f"{store}/agency_mean_delay")
-    return out.select("agency", "date", "total_trips", "mean_delay", "std_delay")
+    return read_daily(spark, store, "agency_mean_delay").select("agency", "date", "total_trips", "mean_delay", "std_delay")
 
 
 def publish_timetable(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

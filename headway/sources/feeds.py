@@ -66,6 +66,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+_PANDAS_TYPES = {T.StringType: "object", T.IntegerType: "Int32", T.LongType: "Int64", T.DoubleType: "float64"}
+
 _FEED_CLASS = None
 
 
@@ -136,10 +138,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(pdf["path"], pdf["content"]):
             rows.extend(decode_file(path, bytes(content)))
         out = pd.DataFrame(rows, columns=cols)
-        for c in ("entity_index", "current_stop_sequence"):
-            out[c] = out[c].astype("Int32")
-        for c in ("feed_timestamp", "timestamp"):
-            out[c] = out[c].astype("Int64")
+        for f in DECODED_SCHEMA.fields:
+            out[f.name] = out[f.name].astype(_PANDAS_TYPES[type(f.dataType)])
         yield out
 
 
