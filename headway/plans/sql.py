@@ -6,4 +6,20 @@ as views named after them.  Tests compare each query with its statement.
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from headway.operators.delays import STOP_DELAY_FACTS_SQL
+from headway.operators.rollups import AGENCY_DAILY_DELAY_SQL, STOP_DAILY_DELAY_SQL
+from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL
+from headway.sources.timetable import TIMETABLE_REJECTS_SQL, TYPED_STOP_TIMES_SQL, TYPED_STOPS_SQL
+
+_FACTS = STOP_DELAY_FACTS_SQL.replace("{timetable}", TYPED_STOP_TIMES_SQL)
+
+ORACLES: dict[str, str] = {
+    "typed_stop_times": TYPED_STOP_TIMES_SQL,
+    "timetable_rejects": TIMETABLE_REJECTS_SQL,
+    "typed_stops": TYPED_STOPS_SQL,
+    "resume_positions": RESUME_POSITIONS_SQL,
+    "high_water_marks": HIGH_WATER_MARKS_SQL,
+    "stop_delay_facts": _FACTS,
+    "agency_daily_delay": AGENCY_DAILY_DELAY_SQL.replace("{facts}", _FACTS),
+    "stop_daily_delay": STOP_DAILY_DELAY_SQL.replace("{facts}", _FACTS),
+}

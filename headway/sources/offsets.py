@@ -78,3 +78,25 @@ def as_marks(positions: DataFrame, saved_at, job_type: str = JOB_TYPE) -> DataFr
         "topic", F.lit(job_type).alias("job_type"), F.col("partition").cast("int"),
         F.col("next_offset").cast("long"), F.lit(saved_at).cast("timestamp").alias("saved_at"),
     )
+
+
+# Reference statements (DuckDB, over the raw tables as views) for the read positions.
+RESUME_POSITIONS_SQL = r"""
+WITH present AS (SELECT topic, "partition", min("offset") AS least_offset FROM position_messages GROUP BY 1, 2),
+saved AS (SELECT topic, "partition", max(next_offset) AS next_offset FROM offset_marks WHERE job_type = 'batch_job' GROUP BY 1, 2),
+first_save AS (
+  SELECT m.topic, m."partition", s.next_offset, min(m.saved_at) AS saved_at
+  FROM offset_marks m JOIN saved s ON m.topic = s.topic AND m."partition" = s."partition" AND m.next_offset = s.next_offset
+  WHERE m.job_type = 'batch_job' GROUP BY 1, 2, 3)
+SELECT p.topic, p."partition", coalesce(f.next_offset, p.least_offset) AS start_offset,
+       f.next_offset IS NULL AS from_earliest, f.saved_at
+FROM present p LEFT JOIN first_save f ON p.topic = f.topic AND p."partition" = f."partition"
+"""
+
+HIGH_WATER_MARKS_SQL = r"""
+WITH r AS (SELECT topic, "partition", max("offset") + 1 AS n FROM position_messages GROUP BY 1, 2),
+s AS (SELECT topic, "partition", max(next_offset) AS n FROM offset_marks WHERE job_type = 'batch_job' GROUP BY 1, 2)
+SELECT coalesce(r.topic, s.topic) AS topic, coalesce(r."partition", s."partition") AS "partition",
+       greatest(coalesce(r.n, s.n), coalesce(s.n, r.n)) AS next_offset
+FROM r FULL OUTER JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
+"""

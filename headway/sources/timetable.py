@@ -107,3 +107,44 @@ def shape_points(shapes: DataFrame) -> DataFrame:
         .dropna(subset=["seq", "lat", "lon"])
         .distinct()
     )
+
+
+# Reference statements (DuckDB, over the raw tables as views) stating what the
+# typed timetable and its rejects hold.
+TYPED_STOP_TIMES_SQL = r"""
+WITH t AS (
+  SELECT agency, trip_id, stop_id,
+         CASE WHEN regexp_full_match(trim(stop_sequence), '[0-9]+') THEN TRY_CAST(trim(stop_sequence) AS INTEGER) END AS stop_sequence,
+         CASE WHEN regexp_full_match(trim(arrival_time), '([0-9]+):([0-5][0-9]):([0-5][0-9])')
+              THEN CAST((CAST(split_part(trim(arrival_time), ':', 1) AS BIGINT) * 3600
+                        + CAST(split_part(trim(arrival_time), ':', 2) AS BIGINT) * 60
+                        + CAST(split_part(trim(arrival_time), ':', 3) AS BIGINT)) % 86400 AS INTEGER) END AS service_seconds
+  FROM stop_times
+)
+SELECT agency, trip_id, stop_id, stop_sequence, min(service_seconds) AS service_seconds,
+       CASE WHEN min(service_seconds) IS NOT NULL THEN
+         lpad(CAST(min(service_seconds) // 3600 AS VARCHAR), 2, '0') || ':' ||
+         lpad(CAST((min(service_seconds) % 3600) // 60 AS VARCHAR), 2, '0') || ':' ||
+         lpad(CAST(min(service_seconds) % 60 AS VARCHAR), 2, '0') END AS arrival_time
+FROM t WHERE stop_sequence IS NOT NULL
+GROUP BY agency, trip_id, stop_id, stop_sequence
+"""
+
+TIMETABLE_REJECTS_SQL = r"""
+SELECT * FROM (
+  SELECT agency, trip_id, stop_id, stop_sequence, arrival_time,
+         CASE WHEN stop_sequence IS NULL OR NOT regexp_full_match(trim(stop_sequence), '[0-9]+')
+                   OR TRY_CAST(trim(stop_sequence) AS INTEGER) IS NULL THEN 'bad_sequence'
+              WHEN arrival_time IS NULL OR trim(arrival_time) = '' THEN 'no_arrival_time'
+              WHEN NOT regexp_full_match(trim(arrival_time), '([0-9]+):([0-5][0-9]):([0-5][0-9])') THEN 'bad_arrival_time'
+         END AS reason
+  FROM stop_times
+) WHERE reason IS NOT NULL
+"""
+
+TYPED_STOPS_SQL = r"""
+SELECT agency, stop_id, stop_name,
+       CASE WHEN regexp_full_match(trim(stop_lat), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(stop_lat) AS DOUBLE) END AS stop_lat,
+       CASE WHEN regexp_full_match(trim(stop_lon), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(stop_lon) AS DOUBLE) END AS stop_lon
+FROM stops
+"""
