@@ -179,27 +179,28 @@ def fold_tracks(pdf: pd.DataFrame, min_m: float = MIN_M, max_m: float = MAX_M, m
 
 
 def fold_groups(tagged: DataFrame, max_group_rows: int = 500_000) -> DataFrame:
-    """Group key for the fold: a vehicle-day, or finer where that holds too many pings.
+    """Group key for the fold: a whole vehicle, a vehicle-day, a vehicle-hour or one track.
 
-    A vehicle's tracks that start on one day form one group when the day holds
-    at most ``max_group_rows`` pings; otherwise its tracks are grouped by hour,
-    and an hour that is still too large gives one group per track.  Tracks are
-    never split, so the fold stays exact; the counts come from one small
-    aggregate per vehicle and hour.
+    The coarsest level whose group holds at most ``max_group_rows`` pings is
+    used, per vehicle, day and hour.  Tracks are never split, so the fold
+    stays exact; the counts come from one small aggregate per vehicle and hour.
     """
     hour = F.floor(F.col("track_start") / 3600)
     per_hour = tagged.groupBy(*VEHICLE, hour.alias("_h")).agg(F.count(F.lit(1)).alias("_hour_rows"))
-    per_day = per_hour.groupBy(*VEHICLE, F.floor(F.col("_h") / 24).alias("_d")).agg(
-        F.sum("_hour_rows").alias("_day_rows")
+    day = F.floor(F.col("_h") / 24)
+    sizes = (
+        per_hour.withColumn("_d", day)
+        .withColumn("_day_rows", F.sum("_hour_rows").over(Window.partitionBy(*VEHICLE, "_d")))
+        .withColumn("_vehicle_rows", F.sum("_hour_rows").over(Window.partitionBy(*VEHICLE)))
     )
-    sizes = per_hour.withColumn("_d", F.floor(F.col("_h") / 24)).join(per_day, [*VEHICLE, "_d"])
     t = tagged.withColumn("_h", hour).join(sizes, [*VEHICLE, "_h"])
     key = (
-        F.when(F.col("_day_rows") <= max_group_rows, F.col("_d") * 86400)
+        F.when(F.col("_vehicle_rows") <= max_group_rows, F.lit(-1).cast("long"))
+        .when(F.col("_day_rows") <= max_group_rows, F.col("_d") * 86400)
         .when(F.col("_hour_rows") <= max_group_rows, F.col("_h") * 3600)
         .otherwise(F.col("track_start"))
     )
-    return t.withColumn("_chunk", key).drop("_h", "_d", "_hour_rows", "_day_rows")
+    return t.withColumn("_chunk", key).drop("_h", "_d", "_hour_rows", "_day_rows", "_vehicle_rows")
 
 
 def movement_gate(
@@ -244,35 +245,39 @@ def fleet_state(gate: DataFrame, as_of: int | None = None, trail_points: int = T
     Columns: agency, vehicle_id, track_start, expires_at, last_timestamp, lat,
     lon, trail (newest first), speed, bearing (newest non-null of the current
     track), trip_id and route_id (newest non-empty over all tracks).
+
+    One pass over the gate rows: a rank within each track (Spark limits it per
+    group before sorting whole tracks), one aggregate per track, then one per
+    vehicle that keeps the newest track.  The gate is consumed once.
     """
     acc = gate.filter(F.col("accepted"))
     if as_of is not None:
         acc = acc.filter(F.col("timestamp") <= F.lit(as_of))
     named = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
-    vehicles = acc.groupBy(*VEHICLE).agg(
-        F.max("track_start").alias("track_start"),
-        _newest("trip_id", named("trip_id")).alias("trip_id"),
-        _newest("route_id", named("route_id")).alias("route_id"),
-    )
-    current = acc.join(vehicles.select(*TRACK), TRACK, "left_semi")
-    w = Window.partitionBy(*VEHICLE).orderBy(F.col("timestamp").desc())
-    newest = current.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= trail_points)
-    trails = newest.groupBy(*VEHICLE).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("timestamp"), F.col("lat"), F.col("lon"))), asc=False).alias("trail")
-    )
-    cur = current.groupBy(*VEHICLE).agg(
+    w = Window.partitionBy(*TRACK).orderBy(F.col("timestamp").desc())
+    ranked = acc.withColumn("_rn", F.row_number().over(w))
+    point = F.struct(F.col("timestamp"), F.col("lat"), F.col("lon"))
+    tracks = ranked.groupBy(*TRACK).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_rn") <= trail_points, point)), asc=False).alias("trail"),
         F.max("timestamp").alias("last_timestamp"),
         F.max_by("lat", "timestamp").alias("lat"),
         F.max_by("lon", "timestamp").alias("lon"),
         _newest("speed", F.col("speed").isNotNull()).alias("speed"),
         _newest("bearing", F.col("bearing").isNotNull()).alias("bearing"),
+        _newest("trip_id", named("trip_id")).alias("trip_id"),
+        F.max(F.when(named("trip_id"), F.col("timestamp"))).alias("trip_ts"),
+        _newest("route_id", named("route_id")).alias("route_id"),
+        F.max(F.when(named("route_id"), F.col("timestamp"))).alias("route_ts"),
     )
-    return (
-        vehicles.join(cur, VEHICLE).join(trails, VEHICLE)
-        .select(
-            *TRACK, (F.col("track_start") + ttl_s).alias("expires_at"), "last_timestamp", "lat", "lon",
-            "trail", "speed", "bearing", "trip_id", "route_id",
-        )
+    current = F.struct("track_start", "last_timestamp", "lat", "lon", "trail", "speed", "bearing")
+    v = tracks.groupBy(*VEHICLE).agg(
+        F.max_by(current, F.col("track_start")).alias("c"),
+        F.max_by("trip_id", "trip_ts").alias("trip_id"),
+        F.max_by("route_id", "route_ts").alias("route_id"),
+    )
+    return v.select(
+        *VEHICLE, "c.track_start", (F.col("c.track_start") + ttl_s).alias("expires_at"),
+        "c.last_timestamp", "c.lat", "c.lon", "c.trail", "c.speed", "c.bearing", "trip_id", "route_id",
     )
 
 

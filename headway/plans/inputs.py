@@ -31,7 +31,17 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self.tables.position_messages()
+        """The message log, spread over all cores when its files give fewer splits.
+
+        A large log has many more splits than cores and is read as it is; a
+        log stored in a few large row groups would otherwise be decoded by a
+        few tasks while the other cores idle.
+        """
+        m = self.tables.position_messages()
+        cores = self.spark.sparkContext.defaultParallelism
+        if m.rdd.getNumPartitions() < cores:
+            m = m.repartition(cores)
+        return m
 
     @cached_property
     def marks(self) -> DataFrame:
