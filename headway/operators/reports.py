@@ -142,9 +142,9 @@ def heat_points(report: DataFrame) -> DataFrame:
     )
 
 
-def agency_report(agency_daily: DataFrame, end_date) -> DataFrame:
-    """An agency's daily rows of the window, newest first, with display labels."""
-    d = in_window(agency_daily, end_date)
+def agency_report(windowed: DataFrame) -> DataFrame:
+    """An agency's daily rows of one window (``in_window``), newest first, with labels."""
+    d = windowed
     w = Window.partitionBy("agency").orderBy(F.col("date").desc())
     return d.select(
         "agency", "date", F.row_number().over(w).alias("rank"),

@@ -286,8 +286,14 @@ def active(state: DataFrame, as_of: int) -> DataFrame:
     return state.filter(F.col("expires_at") > F.lit(as_of))
 
 
-def live_view(state: DataFrame, catalogue: DataFrame, agencies: DataFrame) -> DataFrame:
-    """Display rows of the live map for active vehicles with a catalogue trip."""
+def live_view(state: DataFrame, catalogue: DataFrame, agencies: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
+    """Display rows of the live map for active vehicles with a catalogue trip.
+
+    Missing headsigns and route names are shown as ``''``; with
+    ``drop_unlabelled`` such vehicles are left out instead.
+    """
+    if drop_unlabelled:
+        catalogue = catalogue.filter(F.col("trip_headsign").isNotNull() & F.col("route_short_name").isNotNull())
     c = catalogue.select(
         "agency", "trip_id", F.col("route_id").alias("cat_route_id"), "trip_headsign",
         "route_short_name", "route_color",

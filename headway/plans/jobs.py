@@ -136,14 +136,17 @@ def _write_daily(facts: DataFrame, store: str) -> None:
 
 
 def daily_rollup_job(
-    spark: SparkSession, root: str, processing_day=None, as_of: int | None = None, store: str | None = None
+    spark: SparkSession, root: str, processing_day=None, as_of: int | None = None, store: str | None = None,
+    fact_store: str | None = None,
 ) -> DataFrame:
     """Write the three daily tables for one processing date; return its stop rows.
 
     The date is ``processing_day`` for every agency, or else the day before the
     local date at ``as_of`` in each agency's zone.  ``as_of`` defaults to the
     receipt time of the newest log record (the current time in live operation;
-    the archive's own clock when it is replayed).  The date's facts are
+    the archive's own clock when it is replayed).  Facts come from the fact
+    store of ``hourly_stop_delays`` when ``fact_store`` is given (only the
+    date's partitions are read), else from the log.  The date's facts are
     de-duplicated first; rerunning a date replaces it in all three tables.
     """
     store = _store(spark, "daily_rollup_job", store)
@@ -154,7 +157,14 @@ def daily_rollup_job(
         t = as_of if as_of is not None else inp.newest_receipt()
         day = processing_date(F.lit(t).cast("long"), F.col("timezone"))
     days = F.broadcast(inp.agencies.select("agency", day.alias("day")))
-    facts = delays.dedupe_facts(inp.facts.join(days, ["agency", "day"], "left_semi"))
+    if fact_store:
+        stored = spark.read.parquet(f"{fact_store.rstrip('/')}/stop_delays")
+        if processing_day is not None:
+            stored = stored.filter(F.col("day") == F.lit(processing_day).cast("date"))
+        source = stored.select(*delays.FACT_COLUMNS)
+    else:
+        source = inp.facts
+    facts = delays.dedupe_facts(source.join(days, ["agency", "day"], "left_semi"))
     _write_daily(facts, store)
     out = read_daily(spark, store, "stop_mean_delay").join(
         days.withColumnRenamed("day", "date"), ["agency", "date"], "left_semi"

@@ -16,6 +16,7 @@ from headway.operators import delays, pings, reports, rollups, tracking
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.messages import PING_COLUMNS, RECORD_KEY
+from headway.sources.store import checkpointed
 
 # Typed timetable and catalogue ---------------------------------------------------
 
@@ -159,12 +160,20 @@ def approx_agency_daily_trips(spark: SparkSession, root: str) -> DataFrame:
 # Seven-day reports ---------------------------------------------------------------
 
 
-def _end(inp: Inputs, daily: DataFrame, end_date):
-    return end_date if end_date is not None else inp.latest_date(daily)
+def _window(inp: Inputs, daily: DataFrame, end_date) -> DataFrame:
+    """Daily rows of the report window; without an end date, the newest date's window.
+
+    Finding the newest date needs the daily table once before the report
+    itself, so it is checkpointed first and both read the stored copy.
+    """
+    if end_date is None:
+        daily = checkpointed(daily)
+        end_date = inp.latest_date(daily)
+    return reports.in_window(daily, end_date)
 
 
 def _stop_period(inp: Inputs, end_date) -> DataFrame:
-    return reports.period_means(reports.in_window(inp.stop_daily, _end(inp, inp.stop_daily, end_date)), "stop_id")
+    return reports.period_means(_window(inp, inp.stop_daily, end_date), "stop_id")
 
 
 def stop_period_delay(spark: SparkSession, root: str, end_date=None) -> DataFrame:
@@ -175,8 +184,7 @@ def stop_period_delay(spark: SparkSession, root: str, end_date=None) -> DataFram
 def route_period_delay(spark: SparkSession, root: str, end_date=None) -> DataFrame:
     """Seven-day unweighted mean of daily route means, with summed trips."""
     inp = Inputs(spark, root)
-    w = reports.in_window(inp.route_daily, _end(inp, inp.route_daily, end_date))
-    return reports.period_means(w, "route_id").drop("end_date")
+    return reports.period_means(_window(inp, inp.route_daily, end_date), "route_id").drop("end_date")
 
 
 def stop_delay_quartiles(spark: SparkSession, root: str, end_date=None) -> DataFrame:
@@ -196,8 +204,7 @@ def stop_outliers_removed(spark: SparkSession, root: str, end_date=None) -> Data
 
 
 def _stop_report(inp: Inputs, end_date) -> DataFrame:
-    w = reports.in_window(inp.stop_daily, _end(inp, inp.stop_daily, end_date))
-    return reports.stop_report(inp.stop_daily, inp.stops, windowed=w)
+    return reports.stop_report(inp.stop_daily, inp.stops, windowed=_window(inp, inp.stop_daily, end_date))
 
 
 def stop_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
@@ -218,14 +225,13 @@ def extreme_stops(spark: SparkSession, root: str, end_date=None) -> DataFrame:
 def route_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
     """Five latest and earliest routes per agency with representative trips."""
     inp = Inputs(spark, root)
-    w = reports.in_window(inp.route_daily, _end(inp, inp.route_daily, end_date))
-    return reports.route_report(w, inp.representative).drop("end_date")
+    return reports.route_report(_window(inp, inp.route_daily, end_date), inp.representative).drop("end_date")
 
 
 def agency_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
     """The seven daily agency rows up to the end date, newest first, labelled."""
     inp = Inputs(spark, root)
-    return reports.agency_report(inp.agency_daily, _end(inp, inp.agency_daily, end_date))
+    return reports.agency_report(_window(inp, inp.agency_daily, end_date))
 
 
 def oldest_report_date(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +356,7 @@ def fleet_count_timeline(spark: SparkSession, root: str) -> DataFrame:
     v = Inputs(spark, root).valid_pings
     return tracking.fleet_count_timeline(v, tracking.track_starts(v))
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "Inputs", "annotations", "cat", "delays", "pings",
-    "reports", "rollups", "tracking", "messages", "offsets", "timetable", "PING_COLUMNS", "RECORD_KEY",
-}]
+__all__ = sorted(
+    n for n, f in list(globals().items())
+    if callable(f) and not n.startswith("_") and getattr(f, "__module__", None) == __name__
+)

@@ -119,3 +119,13 @@ class Tables:
         if name in SCHEMAS:
             return lambda: read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def combine_agencies(frames: dict[str, DataFrame]) -> DataFrame:
+    """One table from per-agency tables: each tagged with its agency, then unioned by name."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    tagged = [df.withColumn("agency", F.lit(a)) for a, df in frames.items()]
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), tagged)

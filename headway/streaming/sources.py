@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.sources.tables import SCHEMAS
+from headway.sources.tables import SCHEMAS, table_path
 
 
 def log_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,9 +34,30 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting:
 
 
 def table_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``position_messages`` table of a table root read as a stream."""
-    base = root.rstrip("/")
-    r = spark.readStream.schema(SCHEMAS["position_messages"]).option("pathGlobFilter", "position_messages.parquet")
+    """The ``position_messages`` table of a table root read as a stream.
+
+    The table may be a folder of files (streamed as it grows) or one file.
+    """
+    path = table_path(root, "position_messages")
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    r = spark.readStream.schema(SCHEMAS["position_messages"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(base)
+    if fs.getFileStatus(hp).isDirectory():
+        return r.parquet(path)
+    return r.option("pathGlobFilter", "position_messages.parquet").parquet(root.rstrip("/"))
+
+
+def kafka_batch(spark: SparkSession, servers: str, topics: list[str], starting_offsets: str = "earliest") -> DataFrame:
+    """A bounded read of position topics from saved offsets (JSON per partition) to the latest."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", "latest")
+        .load()
+        .select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
+    )
