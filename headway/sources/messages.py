@@ -90,7 +90,12 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """
     text = F.col("value").cast("string")
     m = F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    decoded = messages.select(*RECORD_KEY, *keep, "value", text.alias("_text"), m.alias("_m"))
+    # The one-element ``inline`` makes the parsed struct a generator output:
+    # filters on its fields then run after the single parse instead of being
+    # pushed below it, which would repeat the parse once per field they read.
+    decoded = messages.select(
+        *RECORD_KEY, *keep, "value", text.alias("_text"), F.inline(F.array(F.struct(m.alias("_m"))))
+    )
     v = F.col("_m.vehicle")
     # The corrupt-record column is also set for valid JSON with an unexpected
     # type somewhere; only then is the text parsed again to tell the two apart.

@@ -100,3 +100,17 @@ SELECT coalesce(r.topic, s.topic) AS topic, coalesce(r."partition", s."partition
        greatest(coalesce(r.n, s.n), coalesce(s.n, r.n)) AS next_offset
 FROM r FULL OUTER JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
 """
+
+
+def starting_offsets_json(starts: DataFrame) -> str:
+    """Start positions as the Kafka source's ``startingOffsets`` JSON.
+
+    One small row per topic partition reaches the driver; the log itself is
+    then read only from those offsets.
+    """
+    import json
+
+    out: dict[str, dict[str, int]] = {}
+    for r in starts.select(*PARTITION_KEY, "start_offset").collect():
+        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
+    return json.dumps(out, sort_keys=True)

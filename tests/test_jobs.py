@@ -76,3 +76,10 @@ def test_backfill_equals_daily_runs(spark, sf001, workdir):
     n = bf.count()
     again = jobs.rollup_backfill(spark, sf001, store=workdir + "/bf")
     assert again.count() == n
+
+
+def test_starting_offsets_json(spark):
+    import json
+
+    starts = spark.createDataFrame([("a", 0, 13), ("a", 1, 5), ("b", 2, 7)], "topic string, partition int, start_offset long")
+    assert json.loads(offsets.starting_offsets_json(starts)) == {"a": {"0": 13, "1": 5}, "b": {"2": 7}}
