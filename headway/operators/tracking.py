@@ -17,8 +17,8 @@ The fold is therefore never run over a whole vehicle:
    track starts depend on timestamps only: ``S0`` is the first timestamp and
    ``S(k+1)`` the first timestamp at or after ``S(k) + ttl_s``.  They are found
    from the vehicle's *distinct seconds* (pre-aggregated with map-side
-   combine), which is bounded by the length of the record span, not by the
-   number of pings.
+   combine), cut into independent runs at gaps of ``ttl_s`` or more and packed
+   into groups of bounded size (``chain_groups``).
 2. Every ping lies in ``[S, S + ttl_s)`` of exactly one track; it is matched to
    its track with an equi-join on ``ttl_s``-wide time buckets.
 3. The fold runs over whole tracks in ``applyInPandas``.  A group is one
@@ -97,18 +97,46 @@ def chain_starts(seconds: np.ndarray, ttl_s: int = TTL_S) -> np.ndarray:
     return np.asarray(starts, dtype="int64")
 
 
-def track_starts(valid: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
+def chain_groups(seconds: DataFrame, ttl_s: int = TTL_S, max_group_seconds: int = 2_000_000) -> DataFrame:
+    """Each distinct (vehicle, second) with the group its track-start chain can run in.
+
+    A gap of ``ttl_s`` or more between a vehicle's consecutive seconds always
+    starts a track, so the chain restarts there and the runs between such gaps
+    are independent.  Gaps can only fall between ``ttl_s``-wide buckets, so they
+    are found from per-bucket bounds (one row per vehicle and bucket).  Runs are
+    packed in time order into groups of about ``max_group_seconds`` distinct
+    seconds; a single run without any gap stays whole.
+    """
+    b = F.floor(F.col("timestamp") / ttl_s)
+    buckets = seconds.groupBy(*VEHICLE, b.alias("_b")).agg(
+        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(*VEHICLE).orderBy("_b")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_hi = F.lag("_hi").over(w)
+    run_start = (prev_hi.isNull() | (F.col("_lo") - prev_hi >= ttl_s)).cast("long")
+    runs = (
+        buckets.withColumn("_run", F.sum(run_start).over(upto))
+        .withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
+    )
+    first_of_run = F.min("_before").over(Window.partitionBy(*VEHICLE, "_run"))
+    groups = runs.withColumn("_group", F.floor(first_of_run / max_group_seconds)).select(*VEHICLE, "_b", "_group")
+    return seconds.withColumn("_b", b).join(groups, [*VEHICLE, "_b"]).drop("_b")
+
+
+def track_starts(valid: DataFrame, ttl_s: int = TTL_S, max_group_seconds: int = 2_000_000) -> DataFrame:
     """``(agency, vehicle_id, track_start)`` of every track of every vehicle."""
-    seconds = valid.select(*VEHICLE, "timestamp").distinct()
+    seconds = chain_groups(valid.select(*VEHICLE, "timestamp").distinct(), ttl_s, max_group_seconds)
 
     def starts(pdf: pd.DataFrame) -> pd.DataFrame:
         ts = np.unique(pdf["timestamp"].to_numpy(dtype="int64"))
-        s = chain_starts(ts, ttl_s)
+        runs = np.flatnonzero(np.diff(ts) >= ttl_s) + 1
+        s = np.concatenate([chain_starts(part, ttl_s) for part in np.split(ts, runs)])
         return pd.DataFrame(
             {"agency": pdf["agency"].iloc[0], "vehicle_id": pdf["vehicle_id"].iloc[0], "track_start": s}
         )
 
-    return seconds.groupBy(*VEHICLE).applyInPandas(starts, START_SCHEMA)
+    return seconds.groupBy(*VEHICLE, "_group").applyInPandas(starts, START_SCHEMA)
 
 
 def assign_tracks(valid: DataFrame, starts: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
