@@ -58,3 +58,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def append_new_keys_jdbc(df: DataFrame, url: str, table: str, keys: list[str], properties: dict) -> None:
+    """Append rows to a database table, skipping keys it already holds.
+
+    For summary tables kept in a database: a rerun of a date adds nothing
+    twice.  Only the key columns of the existing rows within the dates being
+    written are read (the date filter is pushed to the database).
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    dates = [r[0] for r in df.select("date").distinct().collect()]
+    existing = spark.read.jdbc(url, table, properties=properties).select(*keys)
+    if dates:
+        existing = existing.filter(F.col("date").isin(dates))
+    df.join(existing, keys, "left_anti").write.mode("append").jdbc(url, table, properties=properties)
