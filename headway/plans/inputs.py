@@ -19,10 +19,17 @@ class Inputs:
     together with whatever query uses it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, daily_store: str | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
+        self.daily_store = daily_store.rstrip("/") if daily_store else None
+
+    def _stored_daily(self, table: str) -> DataFrame:
+        """A daily table written by the rollup jobs (partitioned by agency and date)."""
+        from headway.plans.jobs import read_daily
+
+        return read_daily(self.spark, self.daily_store, table)
 
     # raw tables --------------------------------------------------------------
     @cached_property
@@ -110,14 +117,20 @@ class Inputs:
 
     @cached_property
     def stop_daily(self) -> DataFrame:
+        if self.daily_store:
+            return self._stored_daily("stop_mean_delay")
         return rollups.stop_daily_delay(self.route_stop_stats)
 
     @cached_property
     def route_daily(self) -> DataFrame:
+        if self.daily_store:
+            return self._stored_daily("route_mean_delay")
         return rollups.route_daily_delay(self.route_stop_stats)
 
     @cached_property
     def agency_daily(self) -> DataFrame:
+        if self.daily_store:
+            return self._stored_daily("agency_mean_delay")
         return rollups.agency_daily_delay(self.facts)
 
     # parameters ----------------------------------------------------------------

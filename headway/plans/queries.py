@@ -4,6 +4,10 @@ Parameters that a query needs beyond its tables (a report end date, an
 instant) are keyword arguments.  Their defaults come from the data itself:
 the newest date of the daily tables for reports, the newest fix time of the
 pings for live views.  Each default is one scalar aggregate.
+
+Reports take ``daily_store``: the folder the rollup jobs write.  With it they
+read the stored daily tables, pruned to the dates of the window, instead of
+deriving them from the message log.
 """
 
 from __future__ import annotations
@@ -176,30 +180,30 @@ def _stop_period(inp: Inputs, end_date) -> DataFrame:
     return reports.period_means(_window(inp, inp.stop_daily, end_date), "stop_id")
 
 
-def stop_period_delay(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def stop_period_delay(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Seven-day unweighted mean of daily stop means, with summed trips."""
-    return _stop_period(Inputs(spark, root), end_date).drop("end_date")
+    return _stop_period(Inputs(spark, root, daily_store), end_date).drop("end_date")
 
 
-def route_period_delay(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def route_period_delay(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Seven-day unweighted mean of daily route means, with summed trips."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.period_means(_window(inp, inp.route_daily, end_date), "route_id").drop("end_date")
 
 
-def stop_delay_quartiles(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def stop_delay_quartiles(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Exact quartiles and outlier fences of seven-day stop means per agency."""
-    return reports.quartiles(_stop_period(Inputs(spark, root), end_date)).drop("end_date")
+    return reports.quartiles(_stop_period(Inputs(spark, root, daily_store), end_date)).drop("end_date")
 
 
-def approx_stop_quartiles(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def approx_stop_quartiles(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Sketch-based quartiles and fences of seven-day stop means per agency."""
-    return reports.quartiles(_stop_period(Inputs(spark, root), end_date), exact=False).drop("end_date")
+    return reports.quartiles(_stop_period(Inputs(spark, root, daily_store), end_date), exact=False).drop("end_date")
 
 
-def stop_outliers_removed(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def stop_outliers_removed(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Seven-day stop means within their agency's IQR fences."""
-    period = _stop_period(Inputs(spark, root), end_date)
+    period = _stop_period(Inputs(spark, root, daily_store), end_date)
     return reports.drop_outliers(period, reports.quartiles(period)).drop("end_date")
 
 
@@ -207,58 +211,58 @@ def _stop_report(inp: Inputs, end_date) -> DataFrame:
     return reports.stop_report(inp.stop_daily, inp.stops, windowed=_window(inp, inp.stop_daily, end_date))
 
 
-def stop_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def stop_delay_report(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Seven-day stop heat map: outliers removed, scaled, graded, placed."""
-    return _stop_report(Inputs(spark, root), end_date).drop("end_date")
+    return _stop_report(Inputs(spark, root, daily_store), end_date).drop("end_date")
 
 
-def stop_heat_points(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def stop_heat_points(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Heat-map points of placed stops weighted by scaled delay."""
-    return reports.heat_points(_stop_report(Inputs(spark, root), end_date)).drop("end_date")
+    return reports.heat_points(_stop_report(Inputs(spark, root, daily_store), end_date)).drop("end_date")
 
 
-def extreme_stops(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def extreme_stops(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Five latest and earliest stops per agency of the heat map."""
-    return reports.stop_extremes(_stop_report(Inputs(spark, root), end_date)).drop("end_date")
+    return reports.stop_extremes(_stop_report(Inputs(spark, root, daily_store), end_date)).drop("end_date")
 
 
-def route_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def route_delay_report(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """Five latest and earliest routes per agency with representative trips."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.route_report(_window(inp, inp.route_daily, end_date), inp.representative).drop("end_date")
 
 
-def agency_delay_report(spark: SparkSession, root: str, end_date=None) -> DataFrame:
+def agency_delay_report(spark: SparkSession, root: str, end_date=None, daily_store: str | None = None) -> DataFrame:
     """The seven daily agency rows up to the end date, newest first, labelled."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.agency_report(_window(inp, inp.agency_daily, end_date))
 
 
-def oldest_report_date(spark: SparkSession, root: str) -> DataFrame:
+def oldest_report_date(spark: SparkSession, root: str, daily_store: str | None = None) -> DataFrame:
     """Earliest agency summary date per registered agency."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.oldest_dates(inp.agencies, inp.agency_daily).drop("timezone")
 
 
-def report_date_range(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+def report_date_range(spark: SparkSession, root: str, as_of: int | None = None, daily_store: str | None = None) -> DataFrame:
     """Per agency: label, first and newest reportable date at ``as_of``.
 
     ``as_of`` defaults to the receipt time of the newest log record.
     """
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     t = as_of if as_of is not None else inp.newest_receipt()
     return reports.date_range(inp.agencies, inp.agency_daily, t)
 
 
-def stop_reports_all_dates(spark: SparkSession, root: str) -> DataFrame:
+def stop_reports_all_dates(spark: SparkSession, root: str, daily_store: str | None = None) -> DataFrame:
     """The stop heat map for every reportable end date, in one pass."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.stop_report(inp.stop_daily, inp.stops, windowed=reports.all_windows(inp.stop_daily))
 
 
-def route_extremes_all_dates(spark: SparkSession, root: str) -> DataFrame:
+def route_extremes_all_dates(spark: SparkSession, root: str, daily_store: str | None = None) -> DataFrame:
     """The route extremes for every reportable end date, in one pass."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, daily_store)
     return reports.route_report(reports.all_windows(inp.route_daily), inp.representative)
 
 

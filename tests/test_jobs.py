@@ -83,3 +83,15 @@ def test_starting_offsets_json(spark):
 
     starts = spark.createDataFrame([("a", 0, 13), ("a", 1, 5), ("b", 2, 7)], "topic string, partition int, start_offset long")
     assert json.loads(offsets.starting_offsets_json(starts)) == {"a": {"0": 13, "1": 5}, "b": {"2": 7}}
+
+
+def test_reports_from_stored_daily_tables(spark, sf001, workdir):
+    store = workdir + "/daily_all"
+    jobs.rollup_backfill(spark, sf001, store=store).count()
+    e = dt.date(2026, 3, 10)
+    for fn, key in [(q.stop_delay_report, ("agency", "stop_id")), (q.route_delay_report, ("agency", "list", "rank")),
+                    (q.agency_delay_report, ("agency", "date"))]:
+        assert rows(fn(spark, sf001, end_date=e, daily_store=store), *key) == rows(fn(spark, sf001, end_date=e), *key)
+    plan = q.stop_period_delay(spark, sf001, end_date=e, daily_store=store)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:200]
+    assert rows(q.oldest_report_date(spark, sf001, daily_store=store), "agency") == rows(q.oldest_report_date(spark, sf001), "agency")

@@ -39,7 +39,7 @@ def _canon(rows):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_query_matches_reference(spark, data_dir, name, table_set):
+def test_query_matches_sql_statement(spark, data_dir, name, table_set):
     root = str(data_dir / table_set)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
