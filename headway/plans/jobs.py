@@ -69,19 +69,24 @@ def run_id(starts: DataFrame) -> str:
     return starts.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(key))), 256)).first()[0][:16]
 
 
-def hourly_stop_delays(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def hourly_stop_delays(
+    spark: SparkSession, root: str, store: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Incremental delay job: facts from unread records, then the read positions saved.
 
     Writes ``stop_delays`` (partitioned by agency, day, run_id) and
     ``unscheduled_arrivals`` under the store, then appends the next position of
     every partition read to ``offset_marks``.  Returns this run's facts.
+    ``records`` replaces the root's log table, e.g. with a bounded Kafka read
+    starting at ``starting_offsets_json`` of the resume positions.
     """
     store = _store(spark, "hourly_stop_delays", store)
     inp = Inputs(spark, root)
-    starts = offsets.resume_positions(inp.messages, saved_marks(spark, inp, store))
+    log_records = records if records is not None else inp.messages
+    starts = offsets.resume_positions(log_records, saved_marks(spark, inp, store))
     starts = starts.persist()
     rid = run_id(starts)
-    records = offsets.unprocessed(inp.messages, starts, distinct=False)
+    records = offsets.unprocessed(log_records, starts, distinct=False)
     pings = messages.parse_position_messages(records, inp.agencies, distinct=False)
     scheduled = delays.scheduled_arrivals(delays.first_arrivals(pings), inp.stop_times).persist()
     tag = F.lit(rid).alias("run_id")

@@ -40,17 +40,25 @@ def write_batch_facts(batch: DataFrame, batch_id: int, inp: Inputs, store: str)
 
 
 def run_stop_delays(
-    spark: SparkSession, records: DataFrame, root: str, store: str, checkpoint: str | None = None
-) -> None:
-    """Process every available record of a stream into the fact store, then stop."""
+    spark: SparkSession, records: DataFrame, root: str, store: str, checkpoint: str | None = None,
+    trigger: dict | None = None,
+):
+    """Process the stream into the fact store, one write per micro-batch.
+
+    With the default trigger every available record is processed and the call
+    returns when done; pass e.g. ``{"processingTime": "1 minute"}`` to keep it
+    running, in which case the started query is returned.
+    """
     inp = Inputs(spark, root)
     q = (
         records.writeStream.foreachBatch(lambda df, bid: write_batch_facts(df, bid, inp, store))
         .option("checkpointLocation", checkpoint or f"{store}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    q.awaitTermination()
+    if trigger is None:
+        q.awaitTermination()
+    return q
 
 
 def streaming_stop_delays(

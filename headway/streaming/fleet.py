@@ -221,17 +221,24 @@ def current_states(changelog: DataFrame) -> DataFrame:
 
 
 def run_tracking(spark: SparkSession, records: DataFrame, agencies: DataFrame, store: str,
-                 checkpoint: str | None = None, horizon_s: int = HORIZON_S) -> None:
-    """Track every available record of the stream, publishing states, then stop."""
+                 checkpoint: str | None = None, horizon_s: int = HORIZON_S, trigger: dict | None = None):
+    """Track the stream, publishing changed states per micro-batch.
+
+    With the default trigger every available record is processed and the call
+    returns when done; pass e.g. ``{"processingTime": "10 seconds"}`` to keep
+    it running, in which case the started query is returned.
+    """
     q = (
         tracked_states(records, agencies, horizon_s)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: publish_states(df, bid, store))
         .option("checkpointLocation", checkpoint or f"{store}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    q.awaitTermination()
+    if trigger is None:
+        q.awaitTermination()
+    return q
 
 
 def live_fleet_tracking(spark: SparkSession, root: str, store: str | None = None,
