@@ -111,51 +111,48 @@ def dedupe_facts(facts: DataFrame, first_day=None, last_day=None) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB, over the raw tables as views) for the delay
-# facts: JSON decoding, zone-aware local dates, first arrivals, the timetable
+# Reference statements (DuckDB, over the raw tables as views) for the delay
+# path: JSON decoding, zone-aware local dates, first arrivals, the timetable
 # match and the nearest-day delay, written independently of the Spark plan.
+# ``{pings}`` is the decoded-pings statement, ``{timetable}`` the typed timetable.
+FIRST_ARRIVALS_SQL = r"""
+SELECT agency, day, trip_id, stop_id, stop_sequence, route_id, direction_id, vehicle_id, "timestamp", timestamp_ts, timezone
+FROM (
+  SELECT agency, timezone, CAST(timezone(timezone, to_timestamp("timestamp")) AS DATE) AS day, trip_id, stop_id,
+         current_stop_sequence AS stop_sequence, route_id, direction_id, vehicle_id, "timestamp",
+         timezone(timezone, to_timestamp("timestamp")) AS timestamp_ts,
+         row_number() OVER (
+           PARTITION BY agency, CAST(timezone(timezone, to_timestamp("timestamp")) AS DATE), trip_id, stop_id, current_stop_sequence
+           ORDER BY "timestamp", vehicle_id NULLS LAST, route_id NULLS LAST, direction_id NULLS LAST, topic, "partition", "offset") AS rn
+  FROM ({pings})
+  WHERE current_status IN ('STOPPED_AT', '1') AND "timestamp" IS NOT NULL AND trip_id IS NOT NULL
+    AND stop_id IS NOT NULL AND current_stop_sequence IS NOT NULL
+) WHERE rn = 1
+"""
+
+SCHEDULED_ARRIVALS_SQL = r"""
+SELECT f.agency, f.day, f.trip_id, f.stop_id, f.stop_sequence, f.route_id, f.direction_id, f.vehicle_id, f."timestamp",
+       f.timestamp_ts, tt.service_seconds, tt.arrival_time, f.timezone
+FROM ({first}) f
+JOIN ({timetable}) tt ON tt.agency = f.agency AND tt.trip_id = f.trip_id AND tt.stop_id = f.stop_id
+                     AND tt.stop_sequence = f.stop_sequence
+"""
+
+UNSCHEDULED_ARRIVALS_SQL = r"""
+SELECT agency, day, trip_id, stop_id, stop_sequence, route_id, direction_id, vehicle_id, "timestamp", timestamp_ts
+FROM ({scheduled}) WHERE service_seconds IS NULL
+"""
+
 STOP_DELAY_FACTS_SQL = r"""
-WITH rec AS (
-  SELECT DISTINCT topic, "partition", "offset", decode(value) AS v FROM position_messages
-), ok AS (
-  SELECT * FROM rec WHERE json_valid(v) AND json_type(v, '$.vehicle') = 'OBJECT'
-), p AS (
-  SELECT a.agency, a.timezone, ok.topic, ok."partition", ok."offset",
-         json_extract_string(v, '$.vehicle.trip.tripId') AS trip_id,
-         json_extract_string(v, '$.vehicle.trip.routeId') AS route_id,
-         json_extract_string(v, '$.vehicle.trip.directionId') AS direction_id,
-         json_extract_string(v, '$.vehicle.stopId') AS stop_id,
-         json_extract_string(v, '$.vehicle.currentStatus') AS current_status,
-         CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.currentStopSequence'), '[0-9]+')
-              THEN TRY_CAST(json_extract_string(v, '$.vehicle.currentStopSequence') AS INTEGER) END AS seq,
-         json_extract_string(v, '$.vehicle.vehicle.id') AS vehicle_id,
-         CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.timestamp'), '[0-9]+')
-              THEN TRY_CAST(json_extract_string(v, '$.vehicle.timestamp') AS BIGINT) END AS ts
-  FROM ok LEFT JOIN agencies a ON a.topic = ok.topic
-), s AS (
-  SELECT *, timezone(timezone, to_timestamp(ts)) AS local_ts, CAST(timezone(timezone, to_timestamp(ts)) AS DATE) AS day
-  FROM p
-  WHERE current_status IN ('STOPPED_AT', '1') AND ts IS NOT NULL AND trip_id IS NOT NULL
-    AND stop_id IS NOT NULL AND seq IS NOT NULL
-), first AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY agency, day, trip_id, stop_id, seq
-      ORDER BY ts, vehicle_id NULLS LAST, route_id NULLS LAST, direction_id NULLS LAST, topic, "partition", "offset") AS rn
-    FROM s) WHERE rn = 1
-), tt AS ({timetable}), j AS (
-  SELECT f.*, tt.service_seconds AS secs, tt.arrival_time FROM first f
-  JOIN tt ON tt.agency = f.agency AND tt.trip_id = f.trip_id AND tt.stop_id = f.stop_id AND tt.stop_sequence = f.seq
-  WHERE tt.service_seconds IS NOT NULL
-), c AS (
+WITH c AS (
   SELECT *,
-    ts - epoch(make_timestamptz(year(day - 1), month(day - 1), day(day - 1), secs // 3600, (secs % 3600) // 60, secs % 60, timezone)) AS dm,
-    ts - epoch(make_timestamptz(year(day), month(day), day(day), secs // 3600, (secs % 3600) // 60, secs % 60, timezone)) AS d0,
-    ts - epoch(make_timestamptz(year(day + 1), month(day + 1), day(day + 1), secs // 3600, (secs % 3600) // 60, secs % 60, timezone)) AS dp
-  FROM j
+    "timestamp" - epoch(make_timestamptz(year(day - 1), month(day - 1), day(day - 1), service_seconds // 3600, (service_seconds % 3600) // 60, service_seconds % 60, timezone)) AS dm,
+    "timestamp" - epoch(make_timestamptz(year(day), month(day), day(day), service_seconds // 3600, (service_seconds % 3600) // 60, service_seconds % 60, timezone)) AS d0,
+    "timestamp" - epoch(make_timestamptz(year(day + 1), month(day + 1), day(day + 1), service_seconds // 3600, (service_seconds % 3600) // 60, service_seconds % 60, timezone)) AS dp
+  FROM ({scheduled}) WHERE service_seconds IS NOT NULL
 )
-SELECT agency, day, trip_id, stop_id, seq AS stop_sequence, route_id, direction_id, vehicle_id, ts AS "timestamp",
-       local_ts AS timestamp_ts, arrival_time,
+SELECT agency, day, trip_id, stop_id, stop_sequence, route_id, direction_id, vehicle_id, "timestamp",
+       timestamp_ts, arrival_time,
        CAST(CASE WHEN abs(dm) <= abs(d0) AND abs(dm) <= abs(dp) THEN dm WHEN abs(d0) <= abs(dp) THEN d0 ELSE dp END AS DOUBLE) AS delay_seconds
 FROM c
 """

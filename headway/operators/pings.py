@@ -47,3 +47,22 @@ def ping_null_profile(pings: DataFrame) -> DataFrame:
     from headway.operators.catalogue import null_profile
 
     return null_profile(pings, ["agency"], PING_COLUMNS, empties=True)
+
+
+# Reference statements (DuckDB) over the decoded pings (``{pings}``).
+VALID_PINGS_SQL = r"""
+SELECT agency, topic, "partition", "offset", vehicle_id, "timestamp", lat, lon, speed, bearing, trip_id, route_id
+FROM ({pings}) WHERE "timestamp" IS NOT NULL AND vehicle_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+STOPPED_AT_PINGS_SQL = r"""
+SELECT agency, topic, "partition", "offset", trip_id, route_id, direction_id, stop_id, current_stop_sequence,
+       vehicle_id, "timestamp"
+FROM ({pings}) WHERE current_status IN ('STOPPED_AT', '1')
+"""
+
+PING_LOCAL_TIMES_SQL = r"""
+SELECT topic, "partition", "offset", agency, "timestamp", timezone(timezone, to_timestamp("timestamp")) AS local_ts,
+       CAST(timezone(timezone, to_timestamp("timestamp")) AS DATE) AS local_date
+FROM ({pings}) WHERE "timestamp" IS NOT NULL
+"""

@@ -166,3 +166,31 @@ def date_range(agencies: DataFrame, agency_daily: DataFrame, as_of: int) -> Data
         "agency", agency_label("agency").alias("label"), "oldest_date",
         latest_report_date(F.lit(as_of).cast("long"), F.col("timezone")).alias("latest_date"),
     )
+
+
+# Reference statements (DuckDB) for the seven-day stop statistics over the
+# daily stop table (``{daily}``), for the window ending at its newest date.
+STOP_PERIOD_DELAY_SQL = r"""
+SELECT agency, stop_id, avg(mean_delay) AS mean_delay, sum(total_trips) AS total_trips
+FROM ({daily}) WHERE date BETWEEN (SELECT max(date) FROM ({daily})) - 6 AND (SELECT max(date) FROM ({daily}))
+GROUP BY agency, stop_id
+"""
+
+STOP_DELAY_QUARTILES_SQL = r"""
+SELECT agency, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM (
+  SELECT agency, count(*) AS n, quantile_cont(mean_delay, 0.25) AS q1, quantile_cont(mean_delay, 0.75) AS q3
+  FROM ({period}) WHERE mean_delay IS NOT NULL GROUP BY agency)
+"""
+
+STOP_OUTLIERS_REMOVED_SQL = r"""
+SELECT p.agency, p.stop_id, p.mean_delay, p.total_trips
+FROM ({period}) p JOIN ({quartiles}) q ON q.agency = p.agency
+WHERE p.mean_delay BETWEEN q.lower AND q.upper
+"""
+
+OLDEST_REPORT_DATE_SQL = r"""
+SELECT a.agency, d.oldest_date
+FROM agencies a LEFT JOIN (SELECT agency, min(date) AS oldest_date FROM ({agency_daily}) GROUP BY agency) d
+  ON d.agency = a.agency
+"""

@@ -62,17 +62,25 @@ def daily_tables(facts: DataFrame) -> dict[str, DataFrame]:
 
 
 # Reference statements (DuckDB) for the daily tables, over the delay facts
-# (``{facts}`` is the facts statement).
-AGENCY_DAILY_DELAY_SQL = r"""
-SELECT agency, day AS date, count(DISTINCT trip_id) AS total_trips, avg(delay_seconds) AS mean_delay,
+# (``{facts}``) or the route-stop statistics (``{stats}``).
+ROUTE_STOP_DAILY_STATS_SQL = r"""
+SELECT agency, day AS date, route_id, stop_id, count(DISTINCT trip_id) AS total_trips, avg(delay_seconds) AS mean_delay,
        stddev_samp(delay_seconds) AS std_delay
-FROM ({facts}) GROUP BY agency, day
+FROM ({facts}) GROUP BY agency, day, route_id, stop_id
 """
 
 STOP_DAILY_DELAY_SQL = r"""
-WITH stats AS (
-  SELECT agency, day AS date, route_id, stop_id, count(DISTINCT trip_id) AS total_trips, avg(delay_seconds) AS mean_delay
-  FROM ({facts}) GROUP BY agency, day, route_id, stop_id)
 SELECT agency, stop_id, date, sum(total_trips) AS total_trips, sum(mean_delay * total_trips) / sum(total_trips) AS mean_delay
-FROM stats GROUP BY agency, stop_id, date
+FROM ({stats}) GROUP BY agency, stop_id, date
+"""
+
+ROUTE_DAILY_DELAY_SQL = r"""
+SELECT agency, route_id, date, sum(total_trips) AS total_trips, sum(mean_delay * total_trips) / sum(total_trips) AS mean_delay
+FROM ({stats}) GROUP BY agency, route_id, date
+"""
+
+AGENCY_DAILY_DELAY_SQL = r"""
+SELECT agency, day AS date, count(DISTINCT trip_id) AS total_trips, avg(delay_seconds) AS mean_delay,
+       stddev_samp(delay_seconds) AS std_delay
+FROM ({facts}) GROUP BY agency, day
 """

@@ -1,17 +1,56 @@
 """DuckDB statements that state what some queries return, gathered by name.
 
 Each statement lives beside the code of its query and reads the raw tables
-as views named after them.  Tests compare each query with its statement.
+as views named after them; statements of later steps are built from those of
+earlier ones.  Tests compare each query with its statement.
 """
 
 from __future__ import annotations
 
-from headway.operators.delays import STOP_DELAY_FACTS_SQL
-from headway.operators.rollups import AGENCY_DAILY_DELAY_SQL, STOP_DAILY_DELAY_SQL
+from headway.operators.delays import (
+    FIRST_ARRIVALS_SQL,
+    SCHEDULED_ARRIVALS_SQL,
+    STOP_DELAY_FACTS_SQL,
+    UNSCHEDULED_ARRIVALS_SQL,
+)
+from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
+from headway.operators.reports import (
+    OLDEST_REPORT_DATE_SQL,
+    STOP_DELAY_QUARTILES_SQL,
+    STOP_OUTLIERS_REMOVED_SQL,
+    STOP_PERIOD_DELAY_SQL,
+)
+from headway.operators.rollups import (
+    AGENCY_DAILY_DELAY_SQL,
+    ROUTE_DAILY_DELAY_SQL,
+    ROUTE_STOP_DAILY_STATS_SQL,
+    STOP_DAILY_DELAY_SQL,
+)
+from headway.sources.messages import PINGS_SQL
 from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL
 from headway.sources.timetable import TIMETABLE_REJECTS_SQL, TYPED_STOP_TIMES_SQL, TYPED_STOPS_SQL
 
-_FACTS = STOP_DELAY_FACTS_SQL.replace("{timetable}", TYPED_STOP_TIMES_SQL)
+
+def _fill(template: str, **parts: str) -> str:
+    for k, v in parts.items():
+        template = template.replace("{" + k + "}", v)
+    return template
+
+
+_FIRST = _fill(FIRST_ARRIVALS_SQL, pings=PINGS_SQL)
+_SCHEDULED = _fill(SCHEDULED_ARRIVALS_SQL, first=_FIRST, timetable=TYPED_STOP_TIMES_SQL)
+_FACTS = _fill(STOP_DELAY_FACTS_SQL, scheduled=_SCHEDULED)
+_STATS = _fill(ROUTE_STOP_DAILY_STATS_SQL, facts=_FACTS)
+_STOP_DAILY = _fill(STOP_DAILY_DELAY_SQL, stats=_STATS)
+_AGENCY_DAILY = _fill(AGENCY_DAILY_DELAY_SQL, facts=_FACTS)
+_PERIOD = _fill(STOP_PERIOD_DELAY_SQL, daily=_STOP_DAILY)
+_QUARTILES = _fill(STOP_DELAY_QUARTILES_SQL, period=_PERIOD)
+
+
+def _strip_zone(sql: str) -> str:
+    """The statement without its internal time-zone column."""
+    return f"SELECT * EXCLUDE (timezone) FROM ({sql})"
+
 
 ORACLES: dict[str, str] = {
     "typed_stop_times": TYPED_STOP_TIMES_SQL,
@@ -19,7 +58,19 @@ ORACLES: dict[str, str] = {
     "typed_stops": TYPED_STOPS_SQL,
     "resume_positions": RESUME_POSITIONS_SQL,
     "high_water_marks": HIGH_WATER_MARKS_SQL,
+    "valid_pings": _fill(VALID_PINGS_SQL, pings=PINGS_SQL),
+    "stopped_at_pings": _fill(STOPPED_AT_PINGS_SQL, pings=PINGS_SQL),
+    "ping_local_times": _fill(PING_LOCAL_TIMES_SQL, pings=PINGS_SQL),
+    "first_arrivals": _strip_zone(_FIRST),
+    "scheduled_arrivals": _strip_zone(_SCHEDULED),
+    "unscheduled_arrivals": _fill(UNSCHEDULED_ARRIVALS_SQL, scheduled=_SCHEDULED),
     "stop_delay_facts": _FACTS,
-    "agency_daily_delay": AGENCY_DAILY_DELAY_SQL.replace("{facts}", _FACTS),
-    "stop_daily_delay": STOP_DAILY_DELAY_SQL.replace("{facts}", _FACTS),
+    "route_stop_daily_stats": _STATS,
+    "stop_daily_delay": _STOP_DAILY,
+    "route_daily_delay": _fill(ROUTE_DAILY_DELAY_SQL, stats=_STATS),
+    "agency_daily_delay": _AGENCY_DAILY,
+    "stop_period_delay": _PERIOD,
+    "stop_delay_quartiles": _QUARTILES,
+    "stop_outliers_removed": _fill(STOP_OUTLIERS_REMOVED_SQL, period=_PERIOD, quartiles=_QUARTILES),
+    "oldest_report_date": _fill(OLDEST_REPORT_DATE_SQL, agency_daily=_AGENCY_DAILY),
 }

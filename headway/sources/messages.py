@@ -205,3 +205,36 @@ def canonical_json(pings: DataFrame) -> Column:
         ).alias("vehicle"),
     )
     return F.to_json(entity, {"ignoreNullFields": "false"})
+
+
+# Reference statement (DuckDB, over the raw tables as views) for the decoded
+# pings: one per distinct record whose value is a JSON object holding a
+# vehicle object, typed by the same rules, tagged with agency and zone.
+PINGS_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", decode(value) AS v FROM position_messages
+), ok AS (
+  SELECT * FROM rec WHERE json_valid(v) AND json_type(v, '$.vehicle') = 'OBJECT'
+)
+SELECT a.agency, a.timezone, ok.topic, ok."partition", ok."offset",
+       json_extract_string(v, '$.id') AS entity_id,
+       json_extract_string(v, '$.vehicle.trip.tripId') AS trip_id,
+       json_extract_string(v, '$.vehicle.trip.routeId') AS route_id,
+       json_extract_string(v, '$.vehicle.trip.directionId') AS direction_id,
+       CASE WHEN json_type(v, '$.vehicle.position.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(v, '$.vehicle.position.latitude') AS DOUBLE) END AS lat,
+       CASE WHEN json_type(v, '$.vehicle.position.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(v, '$.vehicle.position.longitude') AS DOUBLE) END AS lon,
+       CASE WHEN json_type(v, '$.vehicle.position.bearing') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(v, '$.vehicle.position.bearing') AS DOUBLE) END AS bearing,
+       CASE WHEN json_type(v, '$.vehicle.position.speed') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(v, '$.vehicle.position.speed') AS DOUBLE) END AS speed,
+       CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.timestamp'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(v, '$.vehicle.timestamp') AS BIGINT) END AS "timestamp",
+       json_extract_string(v, '$.vehicle.stopId') AS stop_id,
+       json_extract_string(v, '$.vehicle.currentStatus') AS current_status,
+       CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.currentStopSequence'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(v, '$.vehicle.currentStopSequence') AS INTEGER) END AS current_stop_sequence,
+       json_extract_string(v, '$.vehicle.vehicle.id') AS vehicle_id
+FROM ok LEFT JOIN agencies a ON a.topic = ok.topic
+"""

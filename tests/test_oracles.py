@@ -13,16 +13,7 @@ from headway.plans.sql import ORACLES
 
 TABLES = ["agencies", "position_messages", "offset_marks", "trips", "stop_times", "routes", "stops", "shapes"]
 
-QUERIES = {
-    "typed_stop_times": q.typed_stop_times,
-    "timetable_rejects": q.timetable_rejects,
-    "typed_stops": q.typed_stops,
-    "resume_positions": q.resume_positions,
-    "high_water_marks": q.high_water_marks,
-    "stop_delay_facts": q.stop_delay_facts,
-    "agency_daily_delay": q.agency_daily_delay,
-    "stop_daily_delay": q.stop_daily_delay,
-}
+QUERIES = {name: getattr(q, name) for name in ORACLES}
 
 
 def _norm(v):
