@@ -194,3 +194,36 @@ SELECT a.agency, d.oldest_date
 FROM agencies a LEFT JOIN (SELECT agency, min(date) AS oldest_date FROM ({agency_daily}) GROUP BY agency) d
   ON d.agency = a.agency
 """
+
+ROUTE_PERIOD_DELAY_SQL = r"""
+SELECT agency, route_id, avg(mean_delay) AS mean_delay, sum(total_trips) AS total_trips
+FROM ({daily}) WHERE date BETWEEN (SELECT max(date) FROM ({daily})) - 6 AND (SELECT max(date) FROM ({daily}))
+GROUP BY agency, route_id
+"""
+
+STOP_DELAY_REPORT_SQL = r"""
+WITH kept AS ({kept}),
+m AS (SELECT agency, max(abs(mean_delay)) AS mx FROM kept GROUP BY agency),
+n AS (
+  SELECT k.*, CASE WHEN m.mx = 0 THEN 0.0 ELSE k.mean_delay / m.mx END AS norm_delay
+  FROM kept k JOIN m ON m.agency = k.agency),
+s AS (SELECT *, 0.5 + norm_delay / 2 AS scaled_delay FROM n)
+SELECT s.agency, s.stop_id, s.mean_delay, s.total_trips, s.norm_delay, s.scaled_delay,
+       list_extract(['Very Early', 'Early', 'On Time', 'Late', 'Very Late'], CAST(floor(s.scaled_delay * 4 + 0.5) AS INTEGER) + 1) AS band,
+       t.stop_name, t.stop_lat, t.stop_lon
+FROM s LEFT JOIN ({stops}) t ON t.agency = s.agency AND t.stop_id = s.stop_id
+"""
+
+STOP_HEAT_POINTS_SQL = r"""
+SELECT agency, stop_id, stop_lat AS lat, stop_lon AS lon, scaled_delay AS weight
+FROM ({report}) WHERE stop_lat IS NOT NULL AND stop_lon IS NOT NULL
+"""
+
+EXTREME_STOPS_SQL = r"""
+SELECT agency, list, CAST(rank AS INTEGER) AS rank, stop_id, mean_delay, total_trips, scaled_delay, stop_name, stop_lat, stop_lon
+FROM (
+  SELECT *, 'top' AS list, row_number() OVER (PARTITION BY agency ORDER BY mean_delay DESC, stop_id) AS rank FROM ({report})
+  UNION ALL
+  SELECT *, 'bottom' AS list, row_number() OVER (PARTITION BY agency ORDER BY mean_delay ASC, stop_id) AS rank FROM ({report})
+) WHERE rank <= 5
+"""

@@ -15,7 +15,11 @@ from headway.operators.delays import (
 )
 from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
 from headway.operators.reports import (
+    EXTREME_STOPS_SQL,
     OLDEST_REPORT_DATE_SQL,
+    ROUTE_PERIOD_DELAY_SQL,
+    STOP_DELAY_REPORT_SQL,
+    STOP_HEAT_POINTS_SQL,
     STOP_DELAY_QUARTILES_SQL,
     STOP_OUTLIERS_REMOVED_SQL,
     STOP_PERIOD_DELAY_SQL,
@@ -26,7 +30,7 @@ from headway.operators.rollups import (
     ROUTE_STOP_DAILY_STATS_SQL,
     STOP_DAILY_DELAY_SQL,
 )
-from headway.sources.messages import PINGS_SQL
+from headway.sources.messages import MESSAGE_REJECTS_SQL, PINGS_SQL
 from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL
 from headway.sources.timetable import TIMETABLE_REJECTS_SQL, TYPED_STOP_TIMES_SQL, TYPED_STOPS_SQL
 
@@ -45,6 +49,8 @@ _STOP_DAILY = _fill(STOP_DAILY_DELAY_SQL, stats=_STATS)
 _AGENCY_DAILY = _fill(AGENCY_DAILY_DELAY_SQL, facts=_FACTS)
 _PERIOD = _fill(STOP_PERIOD_DELAY_SQL, daily=_STOP_DAILY)
 _QUARTILES = _fill(STOP_DELAY_QUARTILES_SQL, period=_PERIOD)
+_KEPT = _fill(STOP_OUTLIERS_REMOVED_SQL, period=_PERIOD, quartiles=_QUARTILES)
+_REPORT = _fill(STOP_DELAY_REPORT_SQL, kept=_KEPT, stops=TYPED_STOPS_SQL)
 
 
 def _strip_zone(sql: str) -> str:
@@ -71,6 +77,12 @@ ORACLES: dict[str, str] = {
     "agency_daily_delay": _AGENCY_DAILY,
     "stop_period_delay": _PERIOD,
     "stop_delay_quartiles": _QUARTILES,
-    "stop_outliers_removed": _fill(STOP_OUTLIERS_REMOVED_SQL, period=_PERIOD, quartiles=_QUARTILES),
+    "stop_outliers_removed": _KEPT,
+    "stop_delay_report": _REPORT,
+    "stop_heat_points": _fill(STOP_HEAT_POINTS_SQL, report=_REPORT),
+    "extreme_stops": _fill(EXTREME_STOPS_SQL, report=_REPORT),
+    "route_period_delay": _fill(ROUTE_PERIOD_DELAY_SQL, daily=_fill(ROUTE_DAILY_DELAY_SQL, stats=_STATS)),
+    "parse_position_messages": _strip_zone(PINGS_SQL),
+    "message_rejects": MESSAGE_REJECTS_SQL,
     "oldest_report_date": _fill(OLDEST_REPORT_DATE_SQL, agency_daily=_AGENCY_DAILY),
 }

@@ -227,6 +227,8 @@ SELECT a.agency, a.timezone, ok.topic, ok."partition", ok."offset",
             THEN CAST(json_extract(v, '$.vehicle.position.longitude') AS DOUBLE) END AS lon,
        CASE WHEN json_type(v, '$.vehicle.position.bearing') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN CAST(json_extract(v, '$.vehicle.position.bearing') AS DOUBLE) END AS bearing,
+       CASE WHEN json_type(v, '$.vehicle.position.odometer') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(v, '$.vehicle.position.odometer') AS DOUBLE) END AS odometer,
        CASE WHEN json_type(v, '$.vehicle.position.speed') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN CAST(json_extract(v, '$.vehicle.position.speed') AS DOUBLE) END AS speed,
        CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.timestamp'), '[0-9]+')
@@ -235,6 +237,23 @@ SELECT a.agency, a.timezone, ok.topic, ok."partition", ok."offset",
        json_extract_string(v, '$.vehicle.currentStatus') AS current_status,
        CASE WHEN regexp_full_match(json_extract_string(v, '$.vehicle.currentStopSequence'), '[0-9]+')
             THEN TRY_CAST(json_extract_string(v, '$.vehicle.currentStopSequence') AS INTEGER) END AS current_stop_sequence,
-       json_extract_string(v, '$.vehicle.vehicle.id') AS vehicle_id
+       json_extract_string(v, '$.vehicle.vehicle.id') AS vehicle_id,
+       json_extract_string(v, '$.vehicle.vehicle.label') AS label
 FROM ok LEFT JOIN agencies a ON a.topic = ok.topic
 """
+
+MESSAGE_REJECTS_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", value, decode(value) AS v FROM position_messages
+), r AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN NOT json_valid(v) THEN 'bad_json'
+         WHEN json_type(v, '$.vehicle') IS DISTINCT FROM 'OBJECT' THEN 'no_vehicle'
+         WHEN NOT coalesce(regexp_full_match(json_extract_string(v, '$.vehicle.timestamp'), '[0-9]+'), false)
+              OR TRY_CAST(json_extract_string(v, '$.vehicle.timestamp') AS BIGINT) IS NULL THEN 'no_timestamp'
+         WHEN json_extract_string(v, '$.vehicle.vehicle.id') IS NULL THEN 'no_vehicle_id'
+    END AS reason
+  FROM rec
+)
+SELECT topic, "partition", "offset", reason, value FROM r WHERE reason IS NOT NULL
+"""
