@@ -227,3 +227,13 @@ FROM (
   SELECT *, 'bottom' AS list, row_number() OVER (PARTITION BY agency ORDER BY mean_delay ASC, stop_id) AS rank FROM ({report})
 ) WHERE rank <= 5
 """
+
+REPORT_DATE_RANGE_SQL = r"""
+WITH l AS (
+  SELECT a.agency, a.timezone,
+         timezone(a.timezone, to_timestamp((SELECT CAST(epoch(max("timestamp")) AS BIGINT) FROM position_messages))) AS local_ts
+  FROM agencies a)
+SELECT l.agency, regexp_replace(l.agency, '([a-z])([A-Z])', '\1 \2', 'g') AS label, d.oldest_date,
+       CAST(l.local_ts AS DATE) - CASE WHEN hour(l.local_ts) >= 3 THEN 1 ELSE 2 END AS latest_date
+FROM l LEFT JOIN (SELECT agency, min(date) AS oldest_date FROM ({agency_daily}) GROUP BY agency) d ON d.agency = l.agency
+"""

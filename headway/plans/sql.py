@@ -17,6 +17,7 @@ from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL,
 from headway.operators.reports import (
     EXTREME_STOPS_SQL,
     OLDEST_REPORT_DATE_SQL,
+    REPORT_DATE_RANGE_SQL,
     ROUTE_PERIOD_DELAY_SQL,
     STOP_DELAY_REPORT_SQL,
     STOP_HEAT_POINTS_SQL,
@@ -31,8 +32,14 @@ from headway.operators.rollups import (
     STOP_DAILY_DELAY_SQL,
 )
 from headway.sources.messages import MESSAGE_REJECTS_SQL, PINGS_SQL
-from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL
-from headway.sources.timetable import TIMETABLE_REJECTS_SQL, TYPED_STOP_TIMES_SQL, TYPED_STOPS_SQL
+from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL, UNPROCESSED_MESSAGES_SQL
+from headway.sources.timetable import (
+    TIMETABLE_REJECTS_SQL,
+    TYPED_ROUTES_SQL,
+    TYPED_STOP_TIMES_SQL,
+    TYPED_STOPS_SQL,
+    TYPED_TRIPS_SQL,
+)
 
 
 def _fill(template: str, **parts: str) -> str:
@@ -85,4 +92,8 @@ ORACLES: dict[str, str] = {
     "parse_position_messages": _strip_zone(PINGS_SQL),
     "message_rejects": MESSAGE_REJECTS_SQL,
     "oldest_report_date": _fill(OLDEST_REPORT_DATE_SQL, agency_daily=_AGENCY_DAILY),
+    "report_date_range": _fill(REPORT_DATE_RANGE_SQL, agency_daily=_AGENCY_DAILY),
+    "typed_trips": TYPED_TRIPS_SQL,
+    "typed_routes": TYPED_ROUTES_SQL,
+    "unprocessed_messages": _fill(UNPROCESSED_MESSAGES_SQL, starts=RESUME_POSITIONS_SQL),
 }

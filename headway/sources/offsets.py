@@ -114,3 +114,9 @@ def starting_offsets_json(starts: DataFrame) -> str:
     for r in starts.select(*PARTITION_KEY, "start_offset").collect():
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
     return json.dumps(out, sort_keys=True)
+
+UNPROCESSED_MESSAGES_SQL = r"""
+SELECT DISTINCT m.topic, m."partition", m."offset", m."timestamp", m."timestampType", m."key", m.value
+FROM position_messages m JOIN ({starts}) s ON s.topic = m.topic AND s."partition" = m."partition"
+WHERE m."offset" >= s.start_offset
+"""

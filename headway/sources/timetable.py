@@ -148,3 +148,31 @@ SELECT agency, stop_id, stop_name,
        CASE WHEN regexp_full_match(trim(stop_lon), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(stop_lon) AS DOUBLE) END AS stop_lon
 FROM stops
 """
+
+TYPED_TRIPS_SQL = r"""
+SELECT agency, trip_id, route_id, service_id, trip_headsign, direction_id, shape_id FROM (
+  SELECT agency, trip_id, route_id, service_id, trip_headsign,
+         CASE WHEN trim(direction_id) <> '' THEN direction_id END AS direction_id,
+         CASE WHEN trim(shape_id) <> '' THEN shape_id END AS shape_id,
+         row_number() OVER (PARTITION BY agency, trip_id ORDER BY route_id NULLS LAST,
+           CASE WHEN trim(shape_id) <> '' THEN shape_id END NULLS LAST, trip_headsign NULLS LAST,
+           CASE WHEN trim(direction_id) <> '' THEN direction_id END NULLS LAST, service_id NULLS LAST) AS rn
+  FROM trips
+) WHERE rn = 1
+"""
+
+TYPED_ROUTES_SQL = r"""
+WITH h AS (
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(trim(route_color), '^#', ''), '[0-9A-Fa-f]{6}')
+                 THEN regexp_replace(trim(route_color), '^#', '') END AS hex
+  FROM routes
+)
+SELECT agency, route_id, route_short_name, route_long_name,
+       CASE WHEN hex IS NOT NULL THEN '#' || hex END AS route_color_css,
+       CASE WHEN hex IS NOT NULL THEN [
+         (instr('0123456789abcdef', lower(substr(hex, 1, 1))) - 1) * 16 + instr('0123456789abcdef', lower(substr(hex, 2, 1))) - 1,
+         (instr('0123456789abcdef', lower(substr(hex, 3, 1))) - 1) * 16 + instr('0123456789abcdef', lower(substr(hex, 4, 1))) - 1,
+         (instr('0123456789abcdef', lower(substr(hex, 5, 1))) - 1) * 16 + instr('0123456789abcdef', lower(substr(hex, 6, 1))) - 1]
+       END AS rgb
+FROM h
+"""
