@@ -383,3 +383,75 @@ def fleet_count_timeline(valid: DataFrame, starts: DataFrame, ttl_s: int = TTL_S
     return grid.join(counts, ["agency", "at"], "left").select(
         "agency", "at", F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles")
     )
+
+
+# Reference statement (DuckDB) for the movement gate over the valid pings
+# (``{valid}``): the rules applied ping by ping in gate order with a recursive
+# query that carries the last accepted ping and the track start.
+MOVEMENT_GATE_SQL = r"""
+WITH RECURSIVE v AS (
+  SELECT agency, topic, "partition", "offset", vehicle_id, "timestamp" AS ts, lat, lon,
+         row_number() OVER (PARTITION BY agency, vehicle_id
+                            ORDER BY "timestamp", lat, lon, topic, "partition", "offset") AS rn
+  FROM ({valid})
+), g AS (
+  SELECT agency, vehicle_id, rn, topic, "partition", "offset", ts, lat, lon, true AS accepted, 'start' AS reason,
+         CAST(NULL AS DOUBLE) AS distance_m, ts AS track_start, ts AS l_ts, lat AS l_lat, lon AS l_lon
+  FROM v WHERE rn = 1
+  UNION ALL
+  SELECT agency, vehicle_id, rn, topic, "partition", "offset", ts, lat, lon,
+         reason IN ('start', 'move') AS accepted, reason,
+         CASE WHEN reason IN ('start', 'stale') THEN NULL ELSE d END AS distance_m,
+         CASE WHEN reason = 'start' THEN ts ELSE track_start END AS track_start,
+         CASE WHEN reason IN ('start', 'move') THEN ts ELSE l_ts END AS l_ts,
+         CASE WHEN reason IN ('start', 'move') THEN lat ELSE l_lat END AS l_lat,
+         CASE WHEN reason IN ('start', 'move') THEN lon ELSE l_lon END AS l_lon
+  FROM (
+    SELECT n.agency, n.vehicle_id, n.rn, n.topic, n."partition", n."offset", n.ts, n.lat, n.lon,
+           g.track_start, g.l_ts, g.l_lat, g.l_lon, x.d,
+           CASE WHEN n.ts <= g.l_ts THEN 'stale'
+                WHEN n.ts - g.track_start >= 300 OR n.ts - g.l_ts > 60000 THEN 'start'
+                WHEN x.d < 5 THEN 'jitter'
+                WHEN x.d > 1000 THEN 'jump'
+                ELSE 'move' END AS reason
+    FROM g JOIN v n ON n.agency = g.agency AND n.vehicle_id = g.vehicle_id AND n.rn = g.rn + 1,
+    LATERAL (SELECT 2 * 6371000.0 * asin(sqrt(least(1.0,
+        pow(sin((radians(n.lat) - radians(g.l_lat)) / 2), 2)
+        + cos(radians(g.l_lat)) * cos(radians(n.lat)) * pow(sin((radians(n.lon) - radians(g.l_lon)) / 2), 2)))) AS d) x
+  )
+)
+SELECT agency, topic, "partition", "offset", vehicle_id, ts AS "timestamp", lat, lon, accepted, reason, distance_m, track_start
+FROM g
+"""
+
+# Per-track and per-vehicle statements over the gate rows (``{gate}``) joined
+# back to the valid pings (``{valid}``) for heading, trip and route.
+TRACK_SUMMARY_SQL = r"""
+SELECT agency, vehicle_id, track_start, max(CASE WHEN accepted THEN "timestamp" END) AS last_ts,
+       count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE reason = 'jitter') AS jitter,
+       count(*) FILTER (WHERE reason = 'jump') AS jump, count(*) FILTER (WHERE reason = 'stale') AS stale
+FROM ({gate}) GROUP BY agency, vehicle_id, track_start
+"""
+
+LATEST_BEARING_SQL = r"""
+WITH acc AS (
+  SELECT g.agency, g.vehicle_id, g.track_start, g."timestamp", p.bearing
+  FROM ({gate}) g JOIN ({valid}) p ON p.topic = g.topic AND p."partition" = g."partition" AND p."offset" = g."offset"
+  WHERE g.accepted),
+cur AS (SELECT agency, vehicle_id, max(track_start) AS track_start FROM acc GROUP BY agency, vehicle_id)
+SELECT c.agency, c.vehicle_id,
+       coalesce((SELECT a.bearing FROM acc a WHERE a.agency = c.agency AND a.vehicle_id = c.vehicle_id
+                 AND a.track_start = c.track_start AND a.bearing IS NOT NULL ORDER BY a."timestamp" DESC LIMIT 1), 0.0) AS bearing
+FROM cur c
+"""
+
+LATEST_ASSIGNMENT_SQL = r"""
+WITH acc AS (
+  SELECT g.agency, g.vehicle_id, g."timestamp", p.trip_id, p.route_id
+  FROM ({gate}) g JOIN ({valid}) p ON p.topic = g.topic AND p."partition" = g."partition" AND p."offset" = g."offset"
+  WHERE g.accepted)
+SELECT agency, vehicle_id,
+       arg_max(trip_id, "timestamp") FILTER (WHERE trip_id IS NOT NULL AND trip_id <> '') AS trip_id,
+       arg_max(route_id, "timestamp") FILTER (WHERE route_id IS NOT NULL AND route_id <> '') AS route_id
+FROM acc GROUP BY agency, vehicle_id
+"""

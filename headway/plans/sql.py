@@ -14,6 +14,12 @@ from headway.operators.delays import (
     UNSCHEDULED_ARRIVALS_SQL,
 )
 from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
+from headway.operators.tracking import (
+    LATEST_ASSIGNMENT_SQL,
+    LATEST_BEARING_SQL,
+    MOVEMENT_GATE_SQL,
+    TRACK_SUMMARY_SQL,
+)
 from headway.operators.reports import (
     EXTREME_STOPS_SQL,
     OLDEST_REPORT_DATE_SQL,
@@ -56,6 +62,8 @@ _STOP_DAILY = _fill(STOP_DAILY_DELAY_SQL, stats=_STATS)
 _AGENCY_DAILY = _fill(AGENCY_DAILY_DELAY_SQL, facts=_FACTS)
 _PERIOD = _fill(STOP_PERIOD_DELAY_SQL, daily=_STOP_DAILY)
 _QUARTILES = _fill(STOP_DELAY_QUARTILES_SQL, period=_PERIOD)
+_VALID = _fill(VALID_PINGS_SQL, pings=PINGS_SQL)
+_GATE = _fill(MOVEMENT_GATE_SQL, valid=_VALID)
 _KEPT = _fill(STOP_OUTLIERS_REMOVED_SQL, period=_PERIOD, quartiles=_QUARTILES)
 _REPORT = _fill(STOP_DELAY_REPORT_SQL, kept=_KEPT, stops=TYPED_STOPS_SQL)
 
@@ -71,7 +79,11 @@ ORACLES: dict[str, str] = {
     "typed_stops": TYPED_STOPS_SQL,
     "resume_positions": RESUME_POSITIONS_SQL,
     "high_water_marks": HIGH_WATER_MARKS_SQL,
-    "valid_pings": _fill(VALID_PINGS_SQL, pings=PINGS_SQL),
+    "valid_pings": _VALID,
+    "movement_gate": _GATE,
+    "track_summary": _fill(TRACK_SUMMARY_SQL, gate=_GATE),
+    "latest_bearing": _fill(LATEST_BEARING_SQL, gate=_GATE, valid=_VALID),
+    "latest_assignment": _fill(LATEST_ASSIGNMENT_SQL, gate=_GATE, valid=_VALID),
     "stopped_at_pings": _fill(STOPPED_AT_PINGS_SQL, pings=PINGS_SQL),
     "ping_local_times": _fill(PING_LOCAL_TIMES_SQL, pings=PINGS_SQL),
     "first_arrivals": _strip_zone(_FIRST),
