@@ -455,3 +455,39 @@ SELECT agency, vehicle_id,
        arg_max(route_id, "timestamp") FILTER (WHERE route_id IS NOT NULL AND route_id <> '') AS route_id
 FROM acc GROUP BY agency, vehicle_id
 """
+
+# Fleet statements at the newest fix time of the valid pings, the default
+# instant of the live queries (``{gate}``, ``{valid}``; ``{catalogue_trips}``
+# are the agency and trip ids of the trip catalogue).
+ACTIVE_VEHICLES_SQL = r"""
+WITH acc AS (SELECT * FROM ({gate}) WHERE accepted),
+cur AS (SELECT agency, vehicle_id, max(track_start) AS track_start FROM acc GROUP BY agency, vehicle_id)
+SELECT c.agency, c.vehicle_id, c.track_start, c.track_start + 300 AS expires_at, max(a."timestamp") AS last_timestamp
+FROM cur c JOIN acc a ON a.agency = c.agency AND a.vehicle_id = c.vehicle_id AND a.track_start = c.track_start
+WHERE c.track_start + 300 > (SELECT max("timestamp") FROM ({valid}))
+GROUP BY c.agency, c.vehicle_id, c.track_start
+"""
+
+FLEET_COUNT_SQL = r"""
+WITH act AS ({active}),
+named AS (
+  SELECT g.agency, g.vehicle_id, arg_max(p.trip_id, g."timestamp") AS trip_id
+  FROM ({gate}) g JOIN ({valid}) p ON p.topic = g.topic AND p."partition" = g."partition" AND p."offset" = g."offset"
+  WHERE g.accepted AND p.trip_id IS NOT NULL AND p.trip_id <> ''
+  GROUP BY g.agency, g.vehicle_id),
+shown AS (
+  SELECT act.agency FROM act JOIN named n ON n.agency = act.agency AND n.vehicle_id = act.vehicle_id
+  JOIN ({catalogue_trips}) c ON c.agency = n.agency AND c.trip_id = n.trip_id)
+SELECT a.agency, count(s.agency) AS vehicles FROM agencies a LEFT JOIN shown s ON s.agency = a.agency GROUP BY a.agency
+"""
+
+FLEET_COUNT_TIMELINE_SQL = r"""
+WITH span AS (
+  SELECT agency, CAST(ceil(min("timestamp") / 60.0) * 60 AS BIGINT) AS lo, CAST(floor(max("timestamp") / 60.0) * 60 AS BIGINT) AS hi
+  FROM ({valid}) GROUP BY agency),
+grid AS (SELECT agency, unnest(range(lo, hi + 1, 60)) AS "at" FROM span WHERE lo <= hi),
+starts AS (SELECT agency, track_start FROM ({gate}) WHERE reason = 'start')
+SELECT g.agency, g."at", count(s.track_start) AS vehicles
+FROM grid g LEFT JOIN starts s ON s.agency = g.agency AND s.track_start <= g."at" AND g."at" < s.track_start + 300
+GROUP BY g.agency, g."at"
+"""

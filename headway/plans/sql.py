@@ -15,6 +15,9 @@ from headway.operators.delays import (
 )
 from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
 from headway.operators.tracking import (
+    ACTIVE_VEHICLES_SQL,
+    FLEET_COUNT_SQL,
+    FLEET_COUNT_TIMELINE_SQL,
     LATEST_ASSIGNMENT_SQL,
     LATEST_BEARING_SQL,
     MOVEMENT_GATE_SQL,
@@ -64,6 +67,10 @@ _PERIOD = _fill(STOP_PERIOD_DELAY_SQL, daily=_STOP_DAILY)
 _QUARTILES = _fill(STOP_DELAY_QUARTILES_SQL, period=_PERIOD)
 _VALID = _fill(VALID_PINGS_SQL, pings=PINGS_SQL)
 _GATE = _fill(MOVEMENT_GATE_SQL, valid=_VALID)
+_ACTIVE = _fill(ACTIVE_VEHICLES_SQL, gate=_GATE, valid=_VALID)
+_CATALOGUE_TRIPS = (
+    f"SELECT t.agency, t.trip_id FROM ({TYPED_TRIPS_SQL}) t JOIN routes r ON r.agency = t.agency AND r.route_id = t.route_id"
+)
 _KEPT = _fill(STOP_OUTLIERS_REMOVED_SQL, period=_PERIOD, quartiles=_QUARTILES)
 _REPORT = _fill(STOP_DELAY_REPORT_SQL, kept=_KEPT, stops=TYPED_STOPS_SQL)
 
@@ -84,6 +91,9 @@ ORACLES: dict[str, str] = {
     "track_summary": _fill(TRACK_SUMMARY_SQL, gate=_GATE),
     "latest_bearing": _fill(LATEST_BEARING_SQL, gate=_GATE, valid=_VALID),
     "latest_assignment": _fill(LATEST_ASSIGNMENT_SQL, gate=_GATE, valid=_VALID),
+    "active_vehicles": _ACTIVE,
+    "fleet_count": _fill(FLEET_COUNT_SQL, active=_ACTIVE, gate=_GATE, valid=_VALID, catalogue_trips=_CATALOGUE_TRIPS),
+    "fleet_count_timeline": _fill(FLEET_COUNT_TIMELINE_SQL, valid=_VALID, gate=_GATE),
     "stopped_at_pings": _fill(STOPPED_AT_PINGS_SQL, pings=PINGS_SQL),
     "ping_local_times": _fill(PING_LOCAL_TIMES_SQL, pings=PINGS_SQL),
     "first_arrivals": _strip_zone(_FIRST),
