@@ -296,10 +296,6 @@ def _gate(inp: Inputs) -> DataFrame:
     return tracking.movement_gate(inp.valid_pings)
 
 
-def _as_of(inp: Inputs, as_of):
-    return as_of if as_of is not None else inp.newest_ping()
-
-
 def movement_gate(spark: SparkSession, root: str) -> DataFrame:
     """Gate decision for every valid ping: start, move, stale, jitter or jump."""
     return _gate(Inputs(spark, root)).select(*tracking.GATE_COLUMNS)
@@ -333,20 +329,30 @@ def latest_assignment(spark: SparkSession, root: str) -> DataFrame:
     return s.select("agency", "vehicle_id", "trip_id", "route_id")
 
 
+def _active_state(inp: Inputs, as_of) -> DataFrame:
+    """Vehicle states still live at ``as_of``.
+
+    Without an instant, the newest fix time of the valid pings is used; the
+    gate is then checkpointed once so that finding that instant and building
+    the state read the same stored gate rows (every valid ping is a gate row).
+    """
+    gate = _gate(inp)
+    if as_of is None:
+        gate = checkpointed(gate)
+        as_of = gate.agg(F.max("timestamp")).first()[0]
+    return tracking.active(tracking.fleet_state(gate, as_of=as_of), as_of)
+
+
 def active_vehicles(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
     """Vehicles whose track has not expired at ``as_of`` (default: newest fix)."""
-    inp = Inputs(spark, root)
-    t = _as_of(inp, as_of)
-    s = tracking.active(tracking.fleet_state(_gate(inp), as_of=t), t)
+    s = _active_state(Inputs(spark, root), as_of)
     return s.select("agency", "vehicle_id", "track_start", "expires_at", "last_timestamp")
 
 
 def live_fleet_view(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
     """Fleet snapshot at ``as_of``: trail, heading, clock label, route and colour."""
     inp = Inputs(spark, root)
-    t = _as_of(inp, as_of)
-    s = tracking.active(tracking.fleet_state(_gate(inp), as_of=t), t)
-    return tracking.live_view(s, inp.catalogue, inp.agencies)
+    return tracking.live_view(_active_state(inp, as_of), inp.catalogue, inp.agencies)
 
 
 def fleet_count(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
