@@ -95,3 +95,23 @@ def test_reports_from_stored_daily_tables(spark, sf001, workdir):
     plan = q.stop_period_delay(spark, sf001, end_date=e, daily_store=store)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:200]
     assert rows(q.oldest_report_date(spark, sf001, daily_store=store), "agency") == rows(q.oldest_report_date(spark, sf001), "agency")
+
+
+def test_jobs_take_records_and_fact_store(spark, sf001, workdir):
+    from headway.plans.inputs import Inputs
+
+    store = workdir + "/facts"
+    # The log handed over as a DataFrame (as a bounded Kafka read would be) gives the same run.
+    given = jobs.hourly_stop_delays(spark, sf001, store, records=Inputs(spark, sf001).messages)
+    key = ("agency", "day", "trip_id", "stop_id", "stop_sequence")
+    own = jobs.hourly_stop_delays(spark, sf001, workdir + "/facts2")
+    assert rows(given, *key) == rows(own, *key)
+    # The daily job reading that fact store sees exactly the stored facts of the date.
+    day = sorted({r["day"] for r in rows(given)})[0]
+    from_store = jobs.daily_rollup_job(spark, sf001, processing_day=day, store=workdir + "/d1", fact_store=store)
+    stored = spark.read.parquet(store + "/stop_delays").filter(F.col("day") == day)
+    from headway.operators import rollups
+
+    want = rollups.stop_daily_delay(rollups.route_stop_daily_stats(stored)).select(
+        "agency", "stop_id", "date", "total_trips", "mean_delay")
+    assert rows(from_store, "agency", "stop_id") == rows(want, "agency", "stop_id")
