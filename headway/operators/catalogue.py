@@ -71,3 +71,28 @@ def representative_route_trip(catalogue: DataFrame) -> DataFrame:
         .select("agency", "route_id", "r.trip_id", "r.trip_headsign", "r.shape_id",
                 "r.route_short_name", "r.route_color", "r.path")
     )
+
+
+# Null count per catalogue column and agency (DuckDB), with the catalogue
+# restated over the typed trips (``{trips}``): routes inner, shapes left; a
+# trip has a path when its shape has at least one numeric point.
+TRIP_CATALOGUE_NULLS_SQL = r"""
+WITH pts AS (
+  SELECT DISTINCT agency, shape_id FROM shapes
+  WHERE regexp_full_match(trim(shape_pt_sequence), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(trim(shape_pt_lat), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(trim(shape_pt_lon), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')),
+cat AS (
+  SELECT t.agency, t.trip_id, t.route_id, t.trip_headsign, t.shape_id, r.route_short_name, r.route_color,
+         p.shape_id IS NULL AS no_path
+  FROM ({trips}) t JOIN routes r ON r.agency = t.agency AND r.route_id = t.route_id
+  LEFT JOIN pts p ON p.agency = t.agency AND p.shape_id = t.shape_id)
+SELECT agency, column_name, nulls, rows FROM (
+  SELECT agency, 'trip_id' AS column_name, count(*) FILTER (WHERE trip_id IS NULL) AS nulls, count(*) AS rows FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'route_id', count(*) FILTER (WHERE route_id IS NULL), count(*) FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'trip_headsign', count(*) FILTER (WHERE trip_headsign IS NULL), count(*) FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'shape_id', count(*) FILTER (WHERE shape_id IS NULL), count(*) FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'route_short_name', count(*) FILTER (WHERE route_short_name IS NULL), count(*) FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'route_color', count(*) FILTER (WHERE route_color IS NULL), count(*) FROM cat GROUP BY agency
+  UNION ALL SELECT agency, 'path', count(*) FILTER (WHERE no_path), count(*) FROM cat GROUP BY agency)
+"""

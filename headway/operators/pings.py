@@ -66,3 +66,15 @@ SELECT topic, "partition", "offset", agency, "timestamp", timezone(timezone, to_
        CAST(timezone(timezone, to_timestamp("timestamp")) AS DATE) AS local_date
 FROM ({pings}) WHERE "timestamp" IS NOT NULL
 """
+
+_TEXT_PING_COLUMNS = {"entity_id", "trip_id", "route_id", "direction_id", "stop_id", "current_status", "vehicle_id", "label"}
+
+# Per agency and ping column: nulls, empty strings (0 for non-text columns)
+# and rows, over the decoded pings (``{pings}``); one branch per column.
+PING_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT agency, '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS nulls,
+       {f'count(*) FILTER (WHERE "{c}" = {chr(39)}{chr(39)})' if c in _TEXT_PING_COLUMNS else 'CAST(0 AS BIGINT)'} AS empties,
+       count(*) AS rows
+FROM ({{pings}}) GROUP BY agency"""
+    for c in PING_COLUMNS
+)

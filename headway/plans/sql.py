@@ -13,7 +13,8 @@ from headway.operators.delays import (
     STOP_DELAY_FACTS_SQL,
     UNSCHEDULED_ARRIVALS_SQL,
 )
-from headway.operators.pings import PING_LOCAL_TIMES_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
+from headway.operators.catalogue import TRIP_CATALOGUE_NULLS_SQL
+from headway.operators.pings import PING_LOCAL_TIMES_SQL, PING_NULL_PROFILE_SQL, STOPPED_AT_PINGS_SQL, VALID_PINGS_SQL
 from headway.operators.tracking import (
     ACTIVE_VEHICLES_SQL,
     FLEET_COUNT_SQL,
@@ -116,6 +117,8 @@ ORACLES: dict[str, str] = {
     "oldest_report_date": _fill(OLDEST_REPORT_DATE_SQL, agency_daily=_AGENCY_DAILY),
     "report_date_range": _fill(REPORT_DATE_RANGE_SQL, agency_daily=_AGENCY_DAILY),
     "typed_trips": TYPED_TRIPS_SQL,
+    "ping_null_profile": _fill(PING_NULL_PROFILE_SQL, pings=PINGS_SQL),
+    "trip_catalogue_nulls": _fill(TRIP_CATALOGUE_NULLS_SQL, trips=TYPED_TRIPS_SQL),
     "typed_routes": TYPED_ROUTES_SQL,
     "unprocessed_messages": _fill(UNPROCESSED_MESSAGES_SQL, starts=RESUME_POSITIONS_SQL),
 }
