@@ -230,3 +230,14 @@ def publish_canonical_json(spark: SparkSession, root: str, store: str | None = N
     out = p.select(*messages.RECORD_KEY, messages.canonical_json(p).alias("value"))
     overwrite_partitions(out, f"{store}/messages", ["topic"])
     return spark.read.parquet(f"{store}/messages").select(*messages.RECORD_KEY, "value")
+
+
+# Reference statement (DuckDB) for one run of the daily job with its default
+# date: each agency's stop rows (``{stop_daily}``) of the day before the local
+# date at the newest receipt time of the log.
+DAILY_ROLLUP_JOB_SQL = r"""
+SELECT d.agency, d.stop_id, d.date, d.total_trips, d.mean_delay
+FROM ({stop_daily}) d JOIN agencies a ON a.agency = d.agency
+WHERE d.date = CAST(timezone(a.timezone, to_timestamp((SELECT CAST(epoch(max("timestamp")) AS BIGINT)
+                                                       FROM position_messages))) AS DATE) - 1
+"""

@@ -41,6 +41,7 @@ from headway.operators.rollups import (
     ROUTE_STOP_DAILY_STATS_SQL,
     STOP_DAILY_DELAY_SQL,
 )
+from headway.plans.jobs import DAILY_ROLLUP_JOB_SQL
 from headway.sources.messages import MESSAGE_REJECTS_SQL, PINGS_SQL
 from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL, UNPROCESSED_MESSAGES_SQL
 from headway.sources.timetable import (
@@ -58,7 +59,9 @@ def _fill(template: str, **parts: str) -> str:
     return template
 
 
-_FIRST = _fill(FIRST_ARRIVALS_SQL, pings=PINGS_SQL)
+_PINGS = _fill(PINGS_SQL, records="position_messages")
+_UNREAD = _fill(UNPROCESSED_MESSAGES_SQL, starts=RESUME_POSITIONS_SQL)
+_FIRST = _fill(FIRST_ARRIVALS_SQL, pings=_PINGS)
 _SCHEDULED = _fill(SCHEDULED_ARRIVALS_SQL, first=_FIRST, timetable=TYPED_STOP_TIMES_SQL)
 _FACTS = _fill(STOP_DELAY_FACTS_SQL, scheduled=_SCHEDULED)
 _STATS = _fill(ROUTE_STOP_DAILY_STATS_SQL, facts=_FACTS)
@@ -66,7 +69,7 @@ _STOP_DAILY = _fill(STOP_DAILY_DELAY_SQL, stats=_STATS)
 _AGENCY_DAILY = _fill(AGENCY_DAILY_DELAY_SQL, facts=_FACTS)
 _PERIOD = _fill(STOP_PERIOD_DELAY_SQL, daily=_STOP_DAILY)
 _QUARTILES = _fill(STOP_DELAY_QUARTILES_SQL, period=_PERIOD)
-_VALID = _fill(VALID_PINGS_SQL, pings=PINGS_SQL)
+_VALID = _fill(VALID_PINGS_SQL, pings=_PINGS)
 _GATE = _fill(MOVEMENT_GATE_SQL, valid=_VALID)
 _ACTIVE = _fill(ACTIVE_VEHICLES_SQL, gate=_GATE, valid=_VALID)
 _CATALOGUE_TRIPS = (
@@ -95,8 +98,8 @@ ORACLES: dict[str, str] = {
     "active_vehicles": _ACTIVE,
     "fleet_count": _fill(FLEET_COUNT_SQL, active=_ACTIVE, gate=_GATE, valid=_VALID, catalogue_trips=_CATALOGUE_TRIPS),
     "fleet_count_timeline": _fill(FLEET_COUNT_TIMELINE_SQL, valid=_VALID, gate=_GATE),
-    "stopped_at_pings": _fill(STOPPED_AT_PINGS_SQL, pings=PINGS_SQL),
-    "ping_local_times": _fill(PING_LOCAL_TIMES_SQL, pings=PINGS_SQL),
+    "stopped_at_pings": _fill(STOPPED_AT_PINGS_SQL, pings=_PINGS),
+    "ping_local_times": _fill(PING_LOCAL_TIMES_SQL, pings=_PINGS),
     "first_arrivals": _strip_zone(_FIRST),
     "scheduled_arrivals": _strip_zone(_SCHEDULED),
     "unscheduled_arrivals": _fill(UNSCHEDULED_ARRIVALS_SQL, scheduled=_SCHEDULED),
@@ -112,13 +115,25 @@ ORACLES: dict[str, str] = {
     "stop_heat_points": _fill(STOP_HEAT_POINTS_SQL, report=_REPORT),
     "extreme_stops": _fill(EXTREME_STOPS_SQL, report=_REPORT),
     "route_period_delay": _fill(ROUTE_PERIOD_DELAY_SQL, daily=_fill(ROUTE_DAILY_DELAY_SQL, stats=_STATS)),
-    "parse_position_messages": _strip_zone(PINGS_SQL),
+    "parse_position_messages": _strip_zone(_PINGS),
+    "deduped_delay_facts": _FACTS,
+    "streaming_stop_delays": _FACTS,
+    "rollup_backfill": _AGENCY_DAILY,
+    "daily_rollup_job": _fill(DAILY_ROLLUP_JOB_SQL, stop_daily=_STOP_DAILY),
+    "hourly_stop_delays": _fill(
+        STOP_DELAY_FACTS_SQL,
+        scheduled=_fill(
+            SCHEDULED_ARRIVALS_SQL,
+            first=_fill(FIRST_ARRIVALS_SQL, pings=_fill(PINGS_SQL, records=f"({_UNREAD})")),
+            timetable=TYPED_STOP_TIMES_SQL,
+        ),
+    ),
     "message_rejects": MESSAGE_REJECTS_SQL,
     "oldest_report_date": _fill(OLDEST_REPORT_DATE_SQL, agency_daily=_AGENCY_DAILY),
     "report_date_range": _fill(REPORT_DATE_RANGE_SQL, agency_daily=_AGENCY_DAILY),
     "typed_trips": TYPED_TRIPS_SQL,
-    "ping_null_profile": _fill(PING_NULL_PROFILE_SQL, pings=PINGS_SQL),
+    "ping_null_profile": _fill(PING_NULL_PROFILE_SQL, pings=_PINGS),
     "trip_catalogue_nulls": _fill(TRIP_CATALOGUE_NULLS_SQL, trips=TYPED_TRIPS_SQL),
     "typed_routes": TYPED_ROUTES_SQL,
-    "unprocessed_messages": _fill(UNPROCESSED_MESSAGES_SQL, starts=RESUME_POSITIONS_SQL),
+    "unprocessed_messages": _UNREAD,
 }

@@ -208,11 +208,12 @@ def canonical_json(pings: DataFrame) -> Column:
 
 
 # Reference statement (DuckDB, over the raw tables as views) for the decoded
-# pings: one per distinct record whose value is a JSON object holding a
-# vehicle object, typed by the same rules, tagged with agency and zone.
+# pings: one per distinct record of ``{records}`` (the log, or part of it)
+# whose value is a JSON object holding a vehicle object, typed by the same
+# rules, tagged with agency and zone.
 PINGS_SQL = r"""
 WITH rec AS (
-  SELECT DISTINCT topic, "partition", "offset", decode(value) AS v FROM position_messages
+  SELECT DISTINCT topic, "partition", "offset", decode(value) AS v FROM {records}
 ), ok AS (
   SELECT * FROM rec WHERE json_valid(v) AND json_type(v, '$.vehicle') = 'OBJECT'
 )

@@ -10,10 +10,18 @@ import pytest
 from headway.plans import jobs
 from headway.plans import queries as q
 from headway.plans.sql import ORACLES
+from headway.streaming import delays as stream_delays
 
 TABLES = ["agencies", "position_messages", "offset_marks", "trips", "stop_times", "routes", "stops", "shapes"]
 
-QUERIES = {name: getattr(q, name) for name in ORACLES}
+JOBS = {
+    "deduped_delay_facts": jobs.deduped_delay_facts,
+    "streaming_stop_delays": stream_delays.streaming_stop_delays,
+    "rollup_backfill": jobs.rollup_backfill,
+    "daily_rollup_job": jobs.daily_rollup_job,
+    "hourly_stop_delays": jobs.hourly_stop_delays,
+}
+QUERIES = {name: JOBS[name] if name in JOBS else getattr(q, name) for name in ORACLES}
 
 
 def _norm(v):
