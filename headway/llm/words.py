@@ -40,9 +40,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a run of texts: byte ranges, and each text's first word (the last entry ends the last text)."""
+    """Words of a run of texts: byte ranges, and each text's first byte and first word (the last entry ends the last text)."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -86,7 +87,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     inside = np.concatenate([[False], word_bytes[data]])
     starts = np.flatnonzero(inside[1:] & ~inside[:-1])
     ends = np.flatnonzero(inside[:-1] & ~inside[1:])
-    return Words(LOWER[data], starts, ends, np.searchsorted(starts, at))
+    return Words(LOWER[data], at, starts, ends, np.searchsorted(starts, at))
 
 
 def slices(batch, column: str, most_bytes: int) -> Iterator:
