@@ -6,8 +6,11 @@ help to compress each other share many phrases.  The set of phrases is kept as a
 MinHash signature, and the share of equal places in two signatures estimates how
 many phrases two texts have in common.
 
-Symbols are words with what stands before them, long words in pieces, so that
-a parse falls into step again soon after an edit.
+Symbols are words, long ones in pieces, so that a parse falls into step again soon
+after an edit; white space only parts them.
+
+Phrases are hashed by Python's own string hash, which Spark seeds alike in all of
+its workers: fingerprints compare within one Python version.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from headway.llm.words import add_columns
 
 #: Places of a signature, and hexadecimal digits of each.
 PLACES, DIGITS = 64, 4
-SYMBOL = re.compile(r"\W*\w{1,8}|\W+")
+SYMBOL = re.compile(r"\S{1,12}")
 
 
 def parse(text: str) -> set[str]:
@@ -40,13 +42,13 @@ def parse(text: str) -> set[str]:
 
 
 def signatures(texts: list[str]) -> list[str]:
-    """MinHash signature of each text's phrases, in hexadecimal; zeros for an empty text."""
+    """MinHash signature of each text's phrases, in hexadecimal; zeros for a text without words."""
     factors = np.random.default_rng(3).integers(1, 2**63, (PLACES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     out = []
     for text in texts:
         phrases = parse(text)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases), np.uint64, len(phrases))
-        lowest = (hashes * factors).min(axis=1, initial=2**64 - 1) if phrases else np.zeros(PLACES, np.uint64)
+        hashes = np.fromiter(map(hash, phrases), np.int64, len(phrases)).view(np.uint64)
+        lowest = (hashes * factors).min(axis=1) if phrases else np.zeros(PLACES, np.uint64)
         # The low half of a smallest product is as good as random, its first digits are all zeros.
         out.append((lowest >> np.uint64(16)).astype(">u2").tobytes().hex())
     return out
