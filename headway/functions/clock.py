@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headway.functions.text import _col
+from headway.functions.text import _col, trimmed
 
 SECONDS_PER_DAY = 86400
 
@@ -28,7 +28,7 @@ def service_seconds(text: Column | str) -> Column:
     ``25:10:00`` and ``1:10:00`` both give 4200.  Null when the text is null,
     empty or does not read ``H:MM:SS``.
     """
-    t = F.trim(_col(text))
+    t = trimmed(text)
     ok = t.rlike(CLOCK_PATTERN)
     h = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("long")
     m = F.regexp_extract(t, CLOCK_PATTERN, 2).cast("long")

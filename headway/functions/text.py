@@ -16,24 +16,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def is_integer_text(c: Column | str) -> Column:
     """True when the text, trimmed, is a run of decimal digits."""
-    return F.trim(_col(c)).rlike(INTEGER_PATTERN)
+    return trimmed(c).rlike(INTEGER_PATTERN)
 
 
 def integer_text(c: Column | str, to: str = "int") -> Column:
     """Trimmed digit text as an integer; null for anything else or on overflow."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(to))
 
 
 def decimal_number(c: Column | str) -> Column:
     """Trimmed decimal text as a double; null when empty or not a plain number."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def blank_to_null(c: Column | str) -> Column:
     """The value as given, or null when it is empty after trimming."""
     c = _col(c)
-    return F.when(F.trim(c) != "", c)
+    return F.when(trimmed(c) != "", c)

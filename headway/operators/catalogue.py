@@ -15,10 +15,11 @@ def shape_paths(points: DataFrame) -> DataFrame:
     """Ordered polyline per shape from typed shape points.
 
     Points are sorted by numeric sequence (2 before 10), then latitude and
-    longitude.  A shape's points are one group; shapes are fixed-size
+    longitude.  A shape without a numeric point has an empty path.
+    A shape's points are one group; shapes are fixed-size
     dimension data, so the group is bounded by the longest shape.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("seq", "lat", "lon")))
+    ordered = F.array_sort(F.collect_list(F.when(F.col("seq").isNotNull(), F.struct("seq", "lat", "lon"))))
     path = F.transform(ordered, lambda p: F.struct(p["lat"].alias("lat"), p["lon"].alias("lon")))
     return (
         points.groupBy("agency", "shape_id")
@@ -30,7 +31,7 @@ def shape_paths(points: DataFrame) -> DataFrame:
 def trip_catalogue(trips: DataFrame, routes: DataFrame, paths: DataFrame) -> DataFrame:
     """Typed trips with route name and raw colour (inner) and shape path (left)."""
     r = routes.select("agency", "route_id", "route_short_name", "route_color")
-    p = paths.select("agency", "shape_id", "path")
+    p = paths.filter("n_points > 0").select("agency", "shape_id", "path")
     return (
         trips.join(r, ["agency", "route_id"], "inner")
         .join(p, ["agency", "shape_id"], "left")
@@ -62,15 +63,16 @@ def null_profile(df: DataFrame, by: list[str], columns: list[str], empties: bool
     return out.select(*cols)
 
 
-def representative_route_trip(catalogue: DataFrame) -> DataFrame:
-    """Per route, the catalogue row of its least trip id (plain string order)."""
-    row = F.struct(*[c for c in CATALOGUE_COLUMNS if c not in ("agency", "route_id")])
-    return (
-        catalogue.groupBy("agency", "route_id")
-        .agg(F.min_by(row, F.col("trip_id")).alias("r"))
-        .select("agency", "route_id", "r.trip_id", "r.trip_headsign", "r.shape_id",
-                "r.route_short_name", "r.route_color", "r.path")
+def representative_route_trip(trips: DataFrame, routes: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per route, the catalogue row of its least trip id (plain string order).
+
+    The trip is chosen first, so paths are joined to one trip per route only.
+    """
+    least = trips.groupBy("agency", "route_id").agg(
+        F.min_by(F.struct("trip_id", "trip_headsign", "shape_id"), F.col("trip_id")).alias("t")
     )
+    chosen = trip_catalogue(least.select("agency", "route_id", "t.*"), routes, paths)
+    return chosen.select("agency", "route_id", "trip_id", "trip_headsign", "shape_id", "route_short_name", "route_color", "path")
 
 
 # Null count per catalogue column and agency (DuckDB), with the catalogue

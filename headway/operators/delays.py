@@ -19,6 +19,11 @@ ARRIVAL_COLUMNS = [
     *ARRIVAL_KEY, "route_id", "direction_id", "vehicle_id", "timestamp", "timestamp_ts",
 ]
 FACT_COLUMNS = [*ARRIVAL_COLUMNS, "arrival_time", "delay_seconds"]
+#: Delay facts as the jobs store them, with the run that wrote them.
+STORED_FACT_SCHEMA = (
+    "agency string, day date, trip_id string, stop_id string, stop_sequence int, route_id string, direction_id string, "
+    "vehicle_id string, timestamp bigint, timestamp_ts timestamp_ntz, arrival_time string, delay_seconds double, run_id string"
+)
 
 
 def _tie_order(*extra: str) -> list[Column]:

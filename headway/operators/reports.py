@@ -33,7 +33,7 @@ def all_windows(daily: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     bounds are one row per agency.
     """
     bounds = daily.groupBy("agency").agg(F.max("date").alias("_last"))
-    d = daily.join(bounds, "agency")
+    d = daily.join(F.broadcast(bounds), "agency")
     ends = F.sequence(F.col("date"), F.least(F.date_add("date", days - 1), F.col("_last")))
     return d.withColumn("end_date", F.explode(ends)).drop("_last")
 

@@ -17,13 +17,12 @@ The fold is therefore never run over a whole vehicle:
    track starts depend on timestamps only: ``S0`` is the first timestamp and
    ``S(k+1)`` the first timestamp at or after ``S(k) + ttl_s``.  They are found
    from the vehicle's *distinct seconds* (pre-aggregated with map-side
-   combine), cut into independent runs at gaps of ``ttl_s`` or more and packed
-   into groups of bounded size (``chain_groups``).
+   combine), cut into independent runs at gaps of ``ttl_s`` or more.
 2. Every ping lies in ``[S, S + ttl_s)`` of exactly one track; it is matched to
    its track with an equi-join on ``ttl_s``-wide time buckets.
-3. The fold runs over whole tracks in ``applyInPandas``.  A group is one
-   vehicle-day of tracks, split into hours, or down to single tracks, where it
-   would hold more than a row limit (``fold_groups``).
+3. Tracks are dealt to tasks and sorted there, and the fold runs down each task's
+   rows, carrying the last accepted ping from one batch of rows to the next.  No
+   vehicle, day or track is ever held in memory as a whole.
 
 Everything derived from the gate (state, trails, counts) is JVM-side
 aggregation.  Decisions are causal in gate order, so the state "as of" an
@@ -33,6 +32,7 @@ instant is the same aggregation over gate rows with ``timestamp <= as_of``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -86,10 +86,13 @@ GATE_COLUMNS = [f.name for f in GATE_SCHEMA.fields][:12]
 GATE_ORDER = ["timestamp", "lat", "lon", "topic", "partition", "offset"]
 
 
-def chain_starts(seconds: np.ndarray, ttl_s: int = TTL_S) -> np.ndarray:
-    """Track starts over sorted distinct seconds: each the first at or after the last + ttl."""
+def chain_starts(seconds: np.ndarray, ttl_s: int = TTL_S, free_at: int | None = None) -> np.ndarray:
+    """Track starts over sorted distinct seconds: each the first at or after the last + ttl.
+
+    ``free_at`` is when the track before them ends.
+    """
     starts = []
-    i, n = 0, len(seconds)
+    i, n = 0 if free_at is None else int(np.searchsorted(seconds, free_at)), len(seconds)
     while i < n:
         s = seconds[i]
         starts.append(s)
@@ -97,46 +100,39 @@ def chain_starts(seconds: np.ndarray, ttl_s: int = TTL_S) -> np.ndarray:
     return np.asarray(starts, dtype="int64")
 
 
-def chain_groups(seconds: DataFrame, ttl_s: int = TTL_S, max_group_seconds: int = 2_000_000) -> DataFrame:
-    """Each distinct (vehicle, second) with the group its track-start chain can run in.
+def independent_runs(seconds: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
+    """Each distinct (vehicle, second) with the number of its run.
 
     A gap of ``ttl_s`` or more between a vehicle's consecutive seconds always
-    starts a track, so the chain restarts there and the runs between such gaps
-    are independent.  Gaps can only fall between ``ttl_s``-wide buckets, so they
-    are found from per-bucket bounds (one row per vehicle and bucket).  Runs are
-    packed in time order into groups of about ``max_group_seconds`` distinct
-    seconds; a single run without any gap stays whole.
+    starts a track, so the runs between such gaps are independent.  Gaps can
+    only fall between ``ttl_s``-wide buckets, so they are found from per-bucket
+    bounds (one row per vehicle and bucket).
     """
     b = F.floor(F.col("timestamp") / ttl_s)
-    buckets = seconds.groupBy(*VEHICLE, b.alias("_b")).agg(
-        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
+    buckets = seconds.groupBy(*VEHICLE, b.alias("_b")).agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
     w = Window.partitionBy(*VEHICLE).orderBy("_b")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_hi = F.lag("_hi").over(w)
-    run_start = (prev_hi.isNull() | (F.col("_lo") - prev_hi >= ttl_s)).cast("long")
-    runs = (
-        buckets.withColumn("_run", F.sum(run_start).over(upto))
-        .withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
-    )
-    first_of_run = F.min("_before").over(Window.partitionBy(*VEHICLE, "_run"))
-    groups = runs.withColumn("_group", F.floor(first_of_run / max_group_seconds)).select(*VEHICLE, "_b", "_group")
-    return seconds.withColumn("_b", b).join(groups, [*VEHICLE, "_b"]).drop("_b")
+    first = (prev_hi.isNull() | (F.col("_lo") - prev_hi >= ttl_s)).cast("long")
+    runs = buckets.withColumn("_first", first).select(*VEHICLE, "_b", F.sum("_first").over(w).alias("_run"))
+    return seconds.withColumn("_b", b).join(runs, [*VEHICLE, "_b"]).drop("_b")
 
 
-def track_starts(valid: DataFrame, ttl_s: int = TTL_S, max_group_seconds: int = 2_000_000) -> DataFrame:
+def track_starts(valid: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
     """``(agency, vehicle_id, track_start)`` of every track of every vehicle."""
-    seconds = chain_groups(valid.select(*VEHICLE, "timestamp").distinct(), ttl_s, max_group_seconds)
+    seconds = independent_runs(valid.select(*VEHICLE, "timestamp").distinct(), ttl_s)
 
-    def starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = np.unique(pdf["timestamp"].to_numpy(dtype="int64"))
-        runs = np.flatnonzero(np.diff(ts) >= ttl_s) + 1
-        s = np.concatenate([chain_starts(part, ttl_s) for part in np.split(ts, runs)])
-        return pd.DataFrame(
-            {"agency": pdf["agency"].iloc[0], "vehicle_id": pdf["vehicle_id"].iloc[0], "track_start": s}
-        )
+    def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vehicle, free_at = None, None
+        for batch in batches:
+            for key, part in batch.groupby(VEHICLE, sort=False, dropna=False):
+                found = chain_starts(part["timestamp"].to_numpy(dtype="int64"), ttl_s, free_at if key == vehicle else None)
+                if len(found):
+                    free_at = int(found[-1]) + ttl_s
+                vehicle = key
+                yield pd.DataFrame({"agency": key[0], "vehicle_id": key[1], "track_start": found})
 
-    return seconds.groupBy(*VEHICLE, "_group").applyInPandas(starts, START_SCHEMA)
+    dealt = seconds.repartition(*VEHICLE, "_run").sortWithinPartitions(*VEHICLE, "timestamp")
+    return dealt.select(*VEHICLE, "timestamp").mapInPandas(starts, START_SCHEMA)
 
 
 def assign_tracks(valid: DataFrame, starts: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
@@ -158,82 +154,48 @@ def _haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(a, 1.0)))
 
 
-def fold_tracks(pdf: pd.DataFrame, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S) -> pd.DataFrame:
-    """Gate decisions for the pings of whole tracks (``track_start`` set on each row).
+def fold_tracks(
+    pdf: pd.DataFrame, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S, before: tuple | None = None
+) -> tuple[pd.DataFrame, tuple | None]:
+    """Gate decisions for pings sorted by track and gate order, and what the rows after them need.
 
-    One sort and one pass over plain arrays; the state is reset at each track.
-    Copies of a record (same topic, partition, offset) count once.
+    ``before`` is that remainder of the rows before these: the last row's track and
+    record, and the last accepted time and place.  Copies of a record, which the
+    order puts side by side, count once.
     """
-    pdf = pdf.drop_duplicates(["topic", "partition", "offset"]).sort_values(
-        ["track_start", *GATE_ORDER], kind="mergesort"
-    )
-    n = len(pdf)
-    start = pdf["track_start"].to_numpy(dtype="int64")
+    records = list(zip(pdf["topic"], pdf["partition"], pdf["offset"]))
+    tracks = list(zip(pdf["agency"], pdf["vehicle_id"], pdf["track_start"]))
     ts = pdf["timestamp"].to_numpy(dtype="int64")
     lat = pdf["lat"].to_numpy(dtype="float64")
     lon = pdf["lon"].to_numpy(dtype="float64")
-    accepted = np.zeros(n, dtype=bool)
+    n = len(pdf)
+    accepted, first = np.zeros(n, dtype=bool), np.ones(n, dtype=bool)
     reason = np.empty(n, dtype=object)
     dist = np.full(n, np.nan)
-    hav = _haversine
-    cur = None
-    l_ts = l_lat = l_lon = 0
+    track, record, l_ts, l_lat, l_lon = before or (None, None, 0, 0.0, 0.0)
     for i in range(n):
-        if start[i] != cur:
-            cur = start[i]
-            accepted[i], reason[i] = True, "start"
-            l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
+        if tracks[i] == track and records[i] == record:
+            first[i] = False
             continue
-        if ts[i] <= l_ts:
+        record = records[i]
+        if tracks[i] != track or ts[i] - l_ts > max_gap_s:
+            accepted[i], reason[i], track = True, "start", tracks[i]
+        elif ts[i] <= l_ts:
             reason[i] = "stale"
-            continue
-        if ts[i] - l_ts > max_gap_s:
-            # Unreachable inside one track of at most ttl_s seconds; kept so the
-            # rule holds when tracks are formed with a larger ttl.
-            accepted[i], reason[i] = True, "start"
-            l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
-            continue
-        d = hav(l_lat, l_lon, lat[i], lon[i])
-        dist[i] = d
-        if d < min_m:
-            reason[i] = "jitter"
-        elif d > max_m:
-            reason[i] = "jump"
         else:
-            accepted[i], reason[i] = True, "move"
+            d = dist[i] = _haversine(l_lat, l_lon, lat[i], lon[i])
+            if min_m <= d <= max_m:
+                accepted[i], reason[i] = True, "move"
+            else:
+                reason[i] = "jitter" if d < min_m else "jump"
+        if accepted[i]:
             l_ts, l_lat, l_lon = ts[i], lat[i], lon[i]
-    out = pdf.assign(accepted=accepted, reason=reason, distance_m=dist)
-    return out[[f.name for f in GATE_SCHEMA.fields]]
-
-
-def fold_groups(tagged: DataFrame, max_group_rows: int = 500_000) -> DataFrame:
-    """Group key for the fold: a whole vehicle, a vehicle-day, a vehicle-hour or one track.
-
-    The coarsest level whose group holds at most ``max_group_rows`` pings is
-    used, per vehicle, day and hour.  Tracks are never split, so the fold
-    stays exact; the counts come from one small aggregate per vehicle and hour.
-    """
-    hour = F.floor(F.col("track_start") / 3600)
-    per_hour = tagged.groupBy(*VEHICLE, hour.alias("_h")).agg(F.count(F.lit(1)).alias("_hour_rows"))
-    day = F.floor(F.col("_h") / 24)
-    sizes = (
-        per_hour.withColumn("_d", day)
-        .withColumn("_day_rows", F.sum("_hour_rows").over(Window.partitionBy(*VEHICLE, "_d")))
-        .withColumn("_vehicle_rows", F.sum("_hour_rows").over(Window.partitionBy(*VEHICLE)))
-    )
-    t = tagged.withColumn("_h", hour).join(sizes, [*VEHICLE, "_h"])
-    key = (
-        F.when(F.col("_vehicle_rows") <= max_group_rows, F.lit(-1).cast("long"))
-        .when(F.col("_day_rows") <= max_group_rows, F.col("_d") * 86400)
-        .when(F.col("_hour_rows") <= max_group_rows, F.col("_h") * 3600)
-        .otherwise(F.col("track_start"))
-    )
-    return t.withColumn("_chunk", key).drop("_h", "_d", "_hour_rows", "_day_rows", "_vehicle_rows")
+    out = pdf.assign(accepted=accepted, reason=reason, distance_m=dist)[first]
+    return out[[f.name for f in GATE_SCHEMA.fields]], (track, record, l_ts, l_lat, l_lon)
 
 
 def movement_gate(
-    valid: DataFrame, ttl_s: int = TTL_S, min_m: float = MIN_M, max_m: float = MAX_M,
-    max_gap_s: int = MAX_GAP_S, max_group_rows: int = 500_000,
+    valid: DataFrame, ttl_s: int = TTL_S, min_m: float = MIN_M, max_m: float = MAX_M, max_gap_s: int = MAX_GAP_S
 ) -> DataFrame:
     """Gate decision for every valid ping (copies of a record count once).
 
@@ -243,11 +205,14 @@ def movement_gate(
     tagged = assign_tracks(valid, track_starts(valid, ttl_s), ttl_s)
     cols = [f.name for f in GATE_SCHEMA.fields if f.name not in ("accepted", "reason", "distance_m")]
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fold_tracks(pdf, min_m, max_m, max_gap_s)
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for batch in batches:
+            out, before = fold_tracks(batch, min_m, max_m, max_gap_s, before)
+            yield out
 
-    grouped = fold_groups(tagged.select(*cols), max_group_rows)
-    return grouped.groupBy(*VEHICLE, "_chunk").applyInPandas(fold, GATE_SCHEMA)
+    dealt = tagged.select(*cols).repartition(*TRACK).sortWithinPartitions(*TRACK, *GATE_ORDER)
+    return dealt.mapInPandas(fold, GATE_SCHEMA)
 
 
 def track_summary(gate: DataFrame) -> DataFrame:
@@ -309,9 +274,9 @@ def fleet_state(gate: DataFrame, as_of: int | None = None, trail_points: int = T
     )
 
 
-def active(state: DataFrame, as_of: int) -> DataFrame:
+def active(state: DataFrame, as_of: int | Column) -> DataFrame:
     """Vehicles whose track has not expired at ``as_of``."""
-    return state.filter(F.col("expires_at") > F.lit(as_of))
+    return state.filter(F.col("expires_at") > (as_of if isinstance(as_of, Column) else F.lit(as_of)))
 
 
 def live_view(state: DataFrame, catalogue: DataFrame, agencies: DataFrame, drop_unlabelled: bool = False) -> DataFrame:

@@ -38,17 +38,7 @@ class Inputs:
 
     @cached_property
     def messages(self) -> DataFrame:
-        """The message log, spread over all cores when its files give fewer splits.
-
-        A large log has many more splits than cores and is read as it is; a
-        log stored in a few large row groups would otherwise be decoded by a
-        few tasks while the other cores idle.
-        """
-        m = self.tables.position_messages()
-        cores = self.spark.sparkContext.defaultParallelism
-        if m.rdd.getNumPartitions() < cores:
-            m = m.repartition(cores)
-        return m
+        return self.tables.position_messages()
 
     @cached_property
     def marks(self) -> DataFrame:
@@ -96,7 +86,7 @@ class Inputs:
 
     @cached_property
     def representative(self) -> DataFrame:
-        return catalogue.representative_route_trip(self.catalogue)
+        return catalogue.representative_route_trip(self.trips, self.routes, self.shape_paths)
 
     # delays and rollups ----------------------------------------------------------
     @cached_property
@@ -145,5 +135,5 @@ class Inputs:
 
     def newest_ping(self) -> int | None:
         """Newest fix time among valid pings: the default instant of live views."""
-        v = self.valid_pings.agg(F.max("timestamp")).first()[0]
+        v = pings.valid_pings(self.pings_with_copies).agg(F.max("timestamp")).first()[0]
         return None if v is None else int(v)

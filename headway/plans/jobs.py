@@ -19,6 +19,8 @@ Idempotence comes from the layout, not from bookkeeping on the driver:
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from headway.operators import delays, rollups
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.offsets import MARK_SCHEMA, PARTITION_KEY
-from headway.sources.store import exists, overwrite_partitions, run_dir
+from headway.sources.store import overwrite_partitions, read_store, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +47,12 @@ DAILY_SCHEMAS = {
 
 def read_daily(spark: SparkSession, store: str, table: str) -> DataFrame:
     """A stored daily table (empty when nothing was written yet)."""
-    path = f"{store}/{table}"
-    if not exists(spark, path):
-        return spark.createDataFrame([], DAILY_SCHEMAS[table])
-    return spark.read.schema(DAILY_SCHEMAS[table]).parquet(path)
+    return read_store(spark, f"{store}/{table}", DAILY_SCHEMAS[table])
+
+
+def read_facts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored delay facts of all runs (empty when nothing was written yet)."""
+    return read_store(spark, f"{store.rstrip('/')}/stop_delays", delays.STORED_FACT_SCHEMA)
 
 
 def _store(spark: SparkSession, job: str, store: str | None) -> str:
@@ -57,16 +61,13 @@ def _store(spark: SparkSession, job: str, store: str | None) -> str:
 
 def saved_marks(spark: SparkSession, inp: Inputs, store: str) -> DataFrame:
     """Read positions: the given table plus those this store's runs have saved."""
-    path = f"{store}/offset_marks"
-    if exists(spark, path):
-        return inp.marks.unionByName(spark.read.schema(MARK_SCHEMA).parquet(path))
-    return inp.marks
+    return inp.marks.unionByName(read_store(spark, f"{store}/offset_marks", MARK_SCHEMA))
 
 
-def run_id(starts: DataFrame) -> str:
+def run_id(ranges: list) -> str:
     """Stable id of a run: a hash of every partition's start position."""
-    key = F.struct(*PARTITION_KEY, "start_offset")
-    return starts.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(key))), 256)).first()[0][:16]
+    starts = sorted([r["topic"], r["partition"], r["start_offset"]] for r in ranges)
+    return hashlib.sha256(json.dumps(starts).encode()).hexdigest()[:16]
 
 
 def hourly_stop_delays(
@@ -74,20 +75,21 @@ def hourly_stop_delays(
 ) -> DataFrame:
     """Incremental delay job: facts from unread records, then the read positions saved.
 
-    Writes ``stop_delays`` (partitioned by agency, day, run_id) and
-    ``unscheduled_arrivals`` under the store, then appends the next position of
-    every partition read to ``offset_marks``.  Returns this run's facts.
+    The range of offsets to read is fixed first, one per topic partition, and is
+    what the scan filters by and what is saved in the end: records that arrive
+    while the job runs are left to the next one.  Writes ``stop_delays``
+    (partitioned by agency, day, run_id) and ``unscheduled_arrivals`` under the
+    store, then appends to ``offset_marks``.  Returns this run's facts.
     ``records`` replaces the root's log table, e.g. with a bounded Kafka read
     starting at ``starting_offsets_json`` of the resume positions.
     """
     store = _store(spark, "hourly_stop_delays", store)
     inp = Inputs(spark, root)
     log_records = records if records is not None else inp.messages
-    starts = offsets.resume_positions(log_records, saved_marks(spark, inp, store))
-    starts = starts.persist()
-    rid = run_id(starts)
-    records = offsets.unprocessed(log_records, starts, distinct=False)
-    pings = messages.parse_position_messages(records, inp.agencies, distinct=False)
+    ranges = offsets.unread_ranges(log_records, saved_marks(spark, inp, store)).collect()
+    rid = run_id(ranges)
+    unread = log_records.filter(offsets.in_ranges(ranges))
+    pings = messages.parse_position_messages(unread, inp.agencies, distinct=False)
     scheduled = delays.scheduled_arrivals(delays.first_arrivals(pings), inp.stop_times).persist()
     tag = F.lit(rid).alias("run_id")
     overwrite_partitions(delays.delay_facts(scheduled).select("*", tag), f"{store}/stop_delays", FACT_PARTITIONS)
@@ -95,14 +97,11 @@ def hourly_stop_delays(
         delays.unscheduled_arrivals(scheduled).select("*", tag), f"{store}/unscheduled_arrivals", FACT_PARTITIONS
     )
     scheduled.unpersist()
-    read = records.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_read"))
-    nxt = read.join(starts, PARTITION_KEY).select(
-        *PARTITION_KEY, F.greatest("_read", "start_offset").alias("next_offset")
-    )
-    offsets.as_marks(nxt, F.current_timestamp()).write.mode("append").parquet(f"{store}/offset_marks")
-    starts.unpersist()
-    facts = spark.read.parquet(f"{store}/stop_delays")
-    return facts.filter(F.col("run_id") == rid).select(*delays.FACT_COLUMNS)
+    read = [(r["topic"], r["partition"], r["end_offset"]) for r in ranges if r["end_offset"] > r["start_offset"]]
+    if read:
+        done = spark.createDataFrame(read, "topic string, partition int, next_offset bigint")
+        offsets.as_marks(done, F.current_timestamp()).write.mode("append").parquet(f"{store}/offset_marks")
+    return read_facts(spark, store).filter(F.col("run_id") == rid).select(*delays.FACT_COLUMNS)
 
 
 def hourly_batches(inp: Inputs) -> DataFrame:
@@ -129,15 +128,17 @@ def deduped_delay_facts(
     otherwise the store that hourly runs over the log would leave.
     """
     if store:
-        facts = spark.read.parquet(f"{store.rstrip('/')}/stop_delays")
+        facts = read_facts(spark, store)
     else:
         facts = hourly_batches(Inputs(spark, root))
     return delays.dedupe_facts(facts, first_day, last_day)
 
 
 def _write_daily(facts: DataFrame, store: str) -> None:
+    facts = facts.persist()  # all three tables come from them
     for name, df in rollups.daily_tables(facts).items():
         overwrite_partitions(df, f"{store}/{name}", DAILY_PARTITIONS)
+    facts.unpersist()
 
 
 def daily_rollup_job(
@@ -163,7 +164,7 @@ def daily_rollup_job(
         day = processing_date(F.lit(t).cast("long"), F.col("timezone"))
     days = F.broadcast(inp.agencies.select("agency", day.alias("day")))
     if fact_store:
-        stored = spark.read.parquet(f"{fact_store.rstrip('/')}/stop_delays")
+        stored = read_facts(spark, fact_store)
         if processing_day is not None:
             stored = stored.filter(F.col("day") == F.lit(processing_day).cast("date"))
         source = stored.select(*delays.FACT_COLUMNS)
@@ -191,7 +192,7 @@ def publish_timetable(spark: SparkSession, root: str, store: str | None = None)
     inp = Inputs(spark, root)
     overwrite_partitions(inp.stop_times, f"{store}/stop_times", ["agency"])
     overwrite_partitions(timetable.timetable_rejects(inp.tables.stop_times()), f"{store}/timetable_rejects", ["agency"])
-    return spark.read.parquet(f"{store}/stop_times").select(*timetable.STOP_TIME_KEY, "service_seconds", "arrival_time")
+    return read_store(spark, f"{store}/stop_times", inp.stop_times.schema).select(*timetable.STOP_TIME_KEY, "service_seconds", "arrival_time")
 
 
 def quarantine_messages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -199,7 +200,7 @@ def quarantine_messages(spark: SparkSession, root: str, store: str | None = None
     store = _store(spark, "message_rejects", store)
     rejects = messages.message_rejects(Inputs(spark, root).messages)
     overwrite_partitions(rejects, f"{store}/message_rejects", ["topic"])
-    return spark.read.parquet(f"{store}/message_rejects").select("topic", "partition", "offset", "reason", "value")
+    return read_store(spark, f"{store}/message_rejects", rejects.schema).select("topic", "partition", "offset", "reason", "value")
 
 
 def quarantine_unscheduled(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -207,7 +208,7 @@ def quarantine_unscheduled(spark: SparkSession, root: str, store: str | None = N
     store = _store(spark, "unscheduled_arrivals", store)
     rejects = delays.unscheduled_arrivals(Inputs(spark, root).scheduled)
     overwrite_partitions(rejects, f"{store}/unscheduled_arrivals", ["agency", "day"])
-    out = spark.read.parquet(f"{store}/unscheduled_arrivals")
+    out = read_store(spark, f"{store}/unscheduled_arrivals", rejects.schema)
     for row in out.groupBy("agency").count().collect():
         log.warning("unscheduled arrivals: agency=%s count=%d", row["agency"], row["count"])
     return out.select(*delays.ARRIVAL_COLUMNS)
@@ -219,7 +220,7 @@ def save_high_water_marks(spark: SparkSession, root: str, store: str | None = No
     inp = Inputs(spark, root)
     marks = offsets.high_water_marks(inp.messages, saved_marks(spark, inp, store))
     offsets.as_marks(marks, F.current_timestamp()).write.mode("append").parquet(f"{store}/offset_marks")
-    saved = spark.read.schema(MARK_SCHEMA).parquet(f"{store}/offset_marks")
+    saved = read_store(spark, f"{store}/offset_marks", MARK_SCHEMA)
     return saved.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
 
 
@@ -229,7 +230,7 @@ def publish_canonical_json(spark: SparkSession, root: str, store: str | None = N
     p = Inputs(spark, root).pings
     out = p.select(*messages.RECORD_KEY, messages.canonical_json(p).alias("value"))
     overwrite_partitions(out, f"{store}/messages", ["topic"])
-    return spark.read.parquet(f"{store}/messages").select(*messages.RECORD_KEY, "value")
+    return read_store(spark, f"{store}/messages", out.schema).select(*messages.RECORD_KEY, "value")
 
 
 # Reference statement (DuckDB) for one run of the daily job with its default

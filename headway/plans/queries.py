@@ -257,13 +257,14 @@ def report_date_range(spark: SparkSession, root: str, as_of: int | None = None,
 def stop_reports_all_dates(spark: SparkSession, root: str, daily_store: str | None = None) -> DataFrame:
     """The stop heat map for every reportable end date, in one pass."""
     inp = Inputs(spark, root, daily_store)
-    return reports.stop_report(inp.stop_daily, inp.stops, windowed=reports.all_windows(inp.stop_daily))
+    daily = checkpointed(inp.stop_daily)
+    return reports.stop_report(daily, inp.stops, windowed=reports.all_windows(daily))
 
 
 def route_extremes_all_dates(spark: SparkSession, root: str, daily_store: str | None = None) -> DataFrame:
     """The route extremes for every reportable end date, in one pass."""
     inp = Inputs(spark, root, daily_store)
-    return reports.route_report(reports.all_windows(inp.route_daily), inp.representative)
+    return reports.route_report(reports.all_windows(checkpointed(inp.route_daily)), inp.representative)
 
 
 # Read positions ------------------------------------------------------------------
@@ -330,17 +331,15 @@ def latest_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _active_state(inp: Inputs, as_of) -> DataFrame:
-    """Vehicle states still live at ``as_of``.
+    """Vehicle states still live at ``as_of``, by default the newest fix time of the valid pings.
 
-    Without an instant, the newest fix time of the valid pings is used; the
-    gate is then checkpointed once so that finding that instant and building
-    the state read the same stored gate rows (every valid ping is a gate row).
+    The gate decides on each ping by earlier ones alone, so later pings are left
+    out before it runs.
     """
-    gate = _gate(inp)
     if as_of is None:
-        gate = checkpointed(gate)
-        as_of = gate.agg(F.max("timestamp")).first()[0]
-    return tracking.active(tracking.fleet_state(gate, as_of=as_of), as_of)
+        as_of = inp.newest_ping()
+    known = inp.valid_pings.filter(F.col("timestamp") <= F.lit(as_of))
+    return tracking.active(tracking.fleet_state(tracking.movement_gate(known), as_of=as_of), as_of)
 
 
 def active_vehicles(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:

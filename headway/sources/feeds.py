@@ -68,26 +68,21 @@ DECODED_SCHEMA = T.StructType(
 
 _PANDAS_TYPES = {T.StringType: "object", T.IntegerType: "Int32", T.LongType: "Int64", T.DoubleType: "float64"}
 
-_FEED_CLASS = None
-
 
 def feed_message_class():
-    """The ``FeedMessage`` class, built once per process from ``GTFS_RT_MESSAGES``."""
-    global _FEED_CLASS
-    if _FEED_CLASS is None:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-
-        fdp = descriptor_pb2.FileDescriptorProto(name="headway_gtfs_rt.proto", package="headway_rt", syntax="proto2")
-        for name, fields in GTFS_RT_MESSAGES:
-            m = fdp.message_type.add(name=name)
-            for fname, number, label, ftype, tname in fields:
-                f = m.field.add(name=fname, number=number, label=label, type=ftype)
-                if tname:
-                    f.type_name = f".headway_rt.{tname}"
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(fdp)
-        _FEED_CLASS = message_factory.GetMessageClass(pool.FindMessageTypeByName("headway_rt.FeedMessage"))
-    return _FEED_CLASS
+    """The ``FeedMessage`` class, built from ``GTFS_RT_MESSAGES``."""
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+    fdp = descriptor_pb2.FileDescriptorProto(name="headway_gtfs_rt.proto", package="headway_rt", syntax="proto2")
+    for name, fields in GTFS_RT_MESSAGES:
+        m = fdp.message_type.add(name=name)
+        for fname, number, label, ftype, tname in fields:
+            f = m.field.add(name=fname, number=number, label=label, type=ftype)
+            if tname:
+                f.type_name = f".headway_rt.{tname}"
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fdp)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("headway_rt.FeedMessage"))
 
 
 def _opt(msg, field: str, cast=None):
@@ -97,15 +92,15 @@ def _opt(msg, field: str, cast=None):
     return cast(v) if cast else v
 
 
-def decode_file(path: str, content: bytes) -> list[dict]:
+def decode_file(feed_class, path: str, content: bytes) -> list[dict]:
     """Rows of one poll: one per vehicle entity, or one marker row when it does not parse."""
-    feed = feed_message_class()()
+    feed = feed_class()
     try:
         feed.ParseFromString(content)
         if not feed.IsInitialized():
             raise ValueError("missing required fields")
     except Exception as e:  # a cut-short or corrupt file is rejected whole
-        return [{"path": path, "error": f"{type(e).__name__}: {e}"[:200]}]
+        return [{"path": path, "error": f"{type(e).__name__}: {e}"}]
     feed_ts = _opt(feed.header, "timestamp", int)
     rows = []
     for i, ent in enumerate(feed.entity):
@@ -133,14 +128,13 @@ def decode_file(path: str, content: bytes) -> list[dict]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in DECODED_SCHEMA.fields]
+    feed_class = feed_message_class()
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_file(path, bytes(content)))
-        out = pd.DataFrame(rows, columns=cols)
-        for f in DECODED_SCHEMA.fields:
-            out[f.name] = out[f.name].astype(_PANDAS_TYPES[type(f.dataType)])
-        yield out
+            out = pd.DataFrame(decode_file(feed_class, path, bytes(content)), columns=cols)
+            for f in DECODED_SCHEMA.fields:
+                out[f.name] = out[f.name].astype(_PANDAS_TYPES[type(f.dataType)])
+            yield out
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -190,7 +184,7 @@ def feed_to_log(spark: SparkSession, root: str, store: str | None = None) -> Dat
     entities, store = _decoded_store(spark, root, store, "feed_to_log")
     out = entities.select("path", "entity_index", "topic", canonical_json(entities).alias("value"))
     (
-        out.repartition("topic").sortWithinPartitions("path", "entity_index")
+        out.repartition("topic", "path").sortWithinPartitions("topic", "path", "entity_index")
         .write.mode("append").partitionBy("topic").parquet(f"{store}/log")
     )
     return out

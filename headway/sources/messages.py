@@ -62,10 +62,18 @@ MESSAGE_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
+# The text is parsed as the first of two fields: were anything to follow its value, the second would not be found.
+WRAPPED_SCHEMA = T.StructType(
+    [T.StructField("m", MESSAGE_SCHEMA), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())]
+)
+STRICT_JSON = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
 PING_COLUMNS = [
     "entity_id", "trip_id", "route_id", "direction_id", "lat", "lon", "bearing",
     "odometer", "speed", "timestamp", "stop_id", "current_status",
@@ -89,21 +97,22 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Columns named in ``keep`` are carried through unchanged.
     """
     text = F.col("value").cast("string")
-    m = F.from_json(text, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    wrapped = F.concat(F.lit('{"m":'), text, F.lit(',"end":1}'))
+    m = F.from_json(wrapped, WRAPPED_SCHEMA, STRICT_JSON)
     # The one-element ``inline`` makes the parsed struct a generator output:
     # filters on its fields then run after the single parse instead of being
     # pushed below it, which would repeat the parse once per field they read.
     decoded = messages.select(
         *RECORD_KEY, *keep, "value", text.alias("_text"), F.inline(F.array(F.struct(m.alias("_m"))))
     )
-    v = F.col("_m.vehicle")
+    v = F.col("_m.m.vehicle")
     # The corrupt-record column is also set for valid JSON with an unexpected
     # type somewhere; only then is the text parsed again to tell the two apart.
     bad_json = (
         F.col("value").isNull()
         | ~F.is_valid_utf8(F.col("_text"))
-        | F.col("_m").isNull()
-        | (F.col(f"_m.{CORRUPT}").isNotNull() & F.try_parse_json(F.col("_text")).isNull())
+        | F.col("_m.end").isNull()
+        | (F.col(f"_m.{CORRUPT}").isNotNull() & F.try_parse_json(F.concat(F.lit('{"m":'), F.col("_text"), F.lit(',"end":1}'))).isNull())
     )
     ts = _digits(v.getField("timestamp"), "long")
     vid = v.getField("vehicle").getField("id")
@@ -120,7 +129,7 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         *keep,
         "value",
         reason.alias("reason"),
-        F.col("_m.id").alias("entity_id"),
+        F.col("_m.m.id").alias("entity_id"),
         trip.getField("tripId").alias("trip_id"),
         trip.getField("routeId").alias("route_id"),
         trip.getField("directionId").alias("direction_id"),

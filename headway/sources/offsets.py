@@ -8,7 +8,7 @@ and every operator here is an aggregate or an equi-join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,33 @@ def resume_positions(messages: DataFrame, marks: DataFrame, job_type: str = JOB_
 
 def unprocessed(messages: DataFrame, starts: DataFrame, distinct: bool = True) -> DataFrame:
     """Records at or after their partition's start offset; copies appear once."""
-    s = starts.select(*PARTITION_KEY, "start_offset")
-    out = messages.join(s, PARTITION_KEY).filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    s = starts.select(*PARTITION_KEY, "start_offset")  # one row per partition of the log
+    out = messages.join(F.broadcast(s), PARTITION_KEY).filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
     if distinct:
         out = out.dropDuplicates(["topic", "partition", "offset"])
     return out.select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 
 
+def unread_ranges(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Start and end offset of what each partition of the log holds unread; the end is not included."""
+    ends = messages.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_end"))
+    return resume_positions(messages, marks).join(ends, PARTITION_KEY).select(
+        *PARTITION_KEY, "start_offset", F.greatest("_end", "start_offset").alias("end_offset")
+    )
+
+
+def in_ranges(ranges: list) -> Column:
+    """Whether a record lies in one of the collected ranges, as a filter that the scan can use."""
+    terms = [
+        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+        & (F.col("offset") >= r["start_offset"]) & (F.col("offset") < r["end_offset"])
+        for r in ranges
+    ] or [F.lit(False)]
+    while len(terms) > 1:  # in pairs, so that the expression stays shallow
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) // 2 * 2 :]
+    return terms[0]
+
+
 def high_water_marks(messages: DataFrame, marks: DataFrame, job_type: str = JOB_TYPE) -> DataFrame:
     """Next read position per partition: one past the newest record, never below a save."""
     read = messages.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_read"))

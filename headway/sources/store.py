@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,12 +40,12 @@ def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by the given columns, replacing only the partitions it holds.
 
-    Rows are spread over tasks by the partition columns (no single-task write),
-    and reruns that produce the same partitions replace them instead of
-    appending a second copy.
+    Small partitions are gathered in one task each and large ones split over
+    several, by their measured size.  Reruns that produce the same partitions
+    replace them instead of appending a second copy.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -52,6 +53,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def read_store(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with its declared schema; empty when no run has written a row of it."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
     spark = df.sparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.clock import CLOCK_PATTERN, clock_text, service_seconds
 from headway.functions.labels import css_color, hex_color, hex_to_rgb
-from headway.functions.text import blank_to_null, decimal_number, integer_text, is_integer_text
+from headway.functions.text import blank_to_null, decimal_number, integer_text, is_integer_text, trimmed
 
 STOP_TIME_KEY = ["agency", "trip_id", "stop_id", "stop_sequence"]
 
@@ -40,7 +40,7 @@ def typed_stop_times(stop_times: DataFrame) -> DataFrame:
 
 def timetable_rejects(stop_times: DataFrame) -> DataFrame:
     """Timetable rows that cannot give a scheduled arrival, each with its reason."""
-    arrival = F.trim(F.col("arrival_time"))
+    arrival = trimmed("arrival_time")
     seq_ok = is_integer_text("stop_sequence") & integer_text("stop_sequence", "int").isNotNull()
     reason = (
         F.when(~seq_ok | F.col("stop_sequence").isNull(), F.lit("bad_sequence"))
@@ -96,7 +96,8 @@ def typed_stops(stops: DataFrame) -> DataFrame:
 
 
 def shape_points(shapes: DataFrame) -> DataFrame:
-    """Distinct typed shape points; rows with a non-numeric field are left out."""
+    """Distinct typed shape points; the fields of a row are null together where one is not numeric."""
+    numeric = F.col("seq").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     return (
         shapes.select(
             "agency", "shape_id",
@@ -104,7 +105,7 @@ def shape_points(shapes: DataFrame) -> DataFrame:
             decimal_number("shape_pt_lat").alias("lat"),
             decimal_number("shape_pt_lon").alias("lon"),
         )
-        .dropna(subset=["seq", "lat", "lon"])
+        .select("agency", "shape_id", *[F.when(numeric, F.col(c)).alias(c) for c in ("seq", "lat", "lon")])
         .distinct()
     )
 

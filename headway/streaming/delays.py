@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headway.operators import delays
 from headway.plans.inputs import Inputs
 from headway.sources import messages
-from headway.sources.store import overwrite_partitions, run_dir
+from headway.sources.store import overwrite_partitions, read_store, run_dir
 from headway.streaming.sources import table_stream
 
 FACT_PARTITIONS = ["agency", "day", "run_id"]
@@ -67,4 +67,4 @@ def streaming_stop_delays(
     """Stream the log into the fact store; return the settled facts over all of it."""
     store = store.rstrip("/") if store else run_dir(spark, "streaming_stop_delays")
     run_stop_delays(spark, table_stream(spark, root, max_files_per_trigger), root, store)
-    return delays.dedupe_facts(spark.read.parquet(f"{store}/stop_delays"))
+    return delays.dedupe_facts(read_store(spark, f"{store}/stop_delays", delays.STORED_FACT_SCHEMA))

@@ -9,11 +9,14 @@ accepted pings older than B.
 When a micro-batch brings pings, the gate is re-run only from the latest
 track start S* at or before the oldest new ping: track starts and decisions
 before S* depend on earlier pings only (see ``headway.operators.tracking``),
-so the buffer is exactly what a run over the whole table would give, as long
-as no ping arrives more than the horizon late.  A ping older than B is
-counted as stale.  The state row of every vehicle touched by a micro-batch
-is published to a changelog table, partitioned by batch id and replaced on
-replay; readers take the newest version per vehicle.
+so the buffer is exactly what a run over the whole table would give.  A ping
+older than B can't be gated from the buffer.  It marks its vehicle, and the
+states of marked vehicles are taken from the log itself whenever they change,
+so a ping may arrive any time late; only vehicles with such pings pay for it.
+
+The state row of every vehicle touched by a micro-batch is published to a
+changelog table, partitioned by batch id and replaced on replay; readers take the
+newest version per vehicle.
 
 Spark's state store versions the state with the checkpoint, so a restart or a
 replayed micro-batch leaves the state unchanged.
@@ -22,7 +25,7 @@ replayed micro-batch leaves the state unchanged.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from headway.operators import pings as ping_ops
 from headway.operators import tracking
 from headway.sources import messages
-from headway.sources.store import overwrite_partitions, run_dir
+from headway.sources.store import overwrite_partitions, read_store, run_dir
 from headway.streaming.sources import table_stream
 
 HORIZON_S = 12 * 3600
@@ -102,7 +105,8 @@ def regate(pdf: pd.DataFrame, ttl_s: int = tracking.TTL_S) -> pd.DataFrame:
     ts = np.unique(pdf["timestamp"].to_numpy(dtype="int64"))
     starts = tracking.chain_starts(ts, ttl_s)
     idx = np.searchsorted(starts, pdf["timestamp"].to_numpy(dtype="int64"), side="right") - 1
-    return tracking.fold_tracks(pdf.assign(track_start=starts[idx]))
+    tracked = pdf.assign(track_start=starts[idx]).sort_values(["track_start", *tracking.GATE_ORDER], kind="mergesort")
+    return tracking.fold_tracks(tracked)[0]
 
 
 def _named_newest(acc: pd.DataFrame, col: str):
@@ -207,9 +211,25 @@ def tracked_states(records: DataFrame, agencies: DataFrame, horizon_s: int = HOR
     )
 
 
-def publish_states(states: DataFrame, batch_id: int, store: str) -> None:
+def publish_states(states: DataFrame, batch_id: int, log: Callable[[], DataFrame], agencies: DataFrame, store: str) -> None:
     """Append one micro-batch's changed states to the changelog (replaced on replay)."""
-    overwrite_partitions(states.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{store}/changelog", ["batch_id"])
+    states = states.persist()
+    late = states.filter("late_pings > 0").select("agency", "vehicle_id", "late_pings")
+    if not late.isEmpty():
+        pings = ping_ops.valid_pings(messages.parse_position_messages(log(), agencies, distinct=False))
+        gated = tracking.movement_gate(pings.join(late, tracking.VEHICLE, "left_semi"))
+        mended = tracking.fleet_state(gated).join(late, tracking.VEHICLE).select(*states.columns)
+        changed = states.filter("late_pings = 0").unionByName(mended)
+    else:
+        changed = states
+    overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{store}/changelog", ["batch_id"])
+    states.unpersist()
+
+
+def read_changelog(spark: SparkSession, store: str) -> DataFrame:
+    """All published states (none before the first micro-batch)."""
+    schema = T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return read_store(spark, f"{store.rstrip('/')}/changelog", schema)
 
 
 def current_states(changelog: DataFrame) -> DataFrame:
@@ -220,10 +240,13 @@ def current_states(changelog: DataFrame) -> DataFrame:
     )
 
 
-def run_tracking(spark: SparkSession, records: DataFrame, agencies: DataFrame, store: str,
+def run_tracking(spark: SparkSession, records: DataFrame, log: Callable[[], DataFrame], agencies: DataFrame, store: str,
                  checkpoint: str | None = None, horizon_s: int = HORIZON_S, trigger: dict | None = None):
     """Track the stream, publishing changed states per micro-batch.
 
+    ``log`` gives the records so far as a table; it is read only for vehicles with
+    pings that came more than ``horizon_s`` late.
+
     With the default trigger every available record is processed and the call
     returns when done; pass e.g. ``{"processingTime": "10 seconds"}`` to keep
     it running, in which case the started query is returned.
@@ -231,7 +254,7 @@ def run_tracking(spark: SparkSession, records: DataFrame, agencies: DataFrame, s
     q = (
         tracked_states(records, agencies, horizon_s)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: publish_states(df, bid, store))
+        .foreachBatch(lambda df, bid: publish_states(df, bid, log, agencies, store))
         .option("checkpointLocation", checkpoint or f"{store}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -247,14 +270,33 @@ def live_fleet_tracking(spark: SparkSession, root: str, store: str | None = None
     from headway.sources.tables import Tables
 
     store = store.rstrip("/") if store else run_dir(spark, "live_fleet_tracking")
-    agencies = Tables(spark, root).agencies()
-    run_tracking(spark, table_stream(spark, root, max_files_per_trigger), agencies, store)
-    return current_states(spark.read.parquet(f"{store}/changelog"))
+    tables = Tables(spark, root)
+    run_tracking(spark, table_stream(spark, root, max_files_per_trigger), tables.position_messages, tables.agencies(), store)
+    return current_states(read_changelog(spark, store))
 
 
 def live_state_changelog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The changelog of vehicle states published per micro-batch of the live stream."""
     store = store.rstrip("/") if store else run_dir(spark, "live_state_changelog")
     live_fleet_tracking(spark, root, store)
-    log = spark.read.parquet(f"{store}/changelog")
-    return log.select("batch_id", *STATE_COLUMNS, "late_pings")
+    return read_changelog(spark, store).select("batch_id", *STATE_COLUMNS, "late_pings")
+
+
+def live_view_from_states(spark: SparkSession, root: str, store: str | None = None, as_of: int | None = None) -> DataFrame:
+    """The live fleet view as a polling map needs it: from stored states, without reading the log.
+
+    ``store`` is where a stream publishes its states; without one, the log is
+    streamed into a new store first.  ``as_of`` defaults to each agency's newest
+    accepted ping.
+    """
+    from headway.plans.inputs import Inputs
+
+    if store is None:
+        store = run_dir(spark, "live_view_from_states")
+        live_fleet_tracking(spark, root, store)
+    inp = Inputs(spark, root)
+    states = current_states(read_changelog(spark, store))
+    newest = states.groupBy("agency").agg(F.max("last_timestamp").alias("_newest"))  # one row per agency
+    at = F.col("_newest") if as_of is None else F.lit(as_of)
+    live = tracking.active(states.join(F.broadcast(newest), "agency"), at).drop("_newest")
+    return tracking.live_view(live, inp.catalogue, inp.agencies)

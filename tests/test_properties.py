@@ -29,6 +29,7 @@ def test_gate_matches_rules(spark, pts, limit):
     data.append(data[0])  # a record stored twice
     valid = spark.createDataFrame(data, VALID)
     want = brute_force_gate(rows(valid.dropDuplicates(["topic", "partition", "offset"])))
-    got = {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["track_start"])
-           for r in rows(tracking.movement_gate(valid, max_group_rows=limit))}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)  # tracks run on from batch to batch
+    got = {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["track_start"]) for r in rows(tracking.movement_gate(valid))}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == want

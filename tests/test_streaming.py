@@ -45,8 +45,8 @@ def test_stream_fleet_equals_batch(spark, sf001, workdir):
     _log_in_receipt_order(spark, sf001, workdir + "/log")
     store = workdir + "/fl"
     agencies = Tables(spark, sf001).agencies()
-    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 2), agencies, store)
-    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 2), agencies, store)
+    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 2), Tables(spark, sf001).position_messages, agencies, store)
+    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 2), Tables(spark, sf001).position_messages, agencies, store)
     got = fleet.current_states(spark.read.parquet(store + "/changelog"))
     want = q.live_fleet_state(spark, sf001)
     key = ("agency", "vehicle_id")

@@ -70,12 +70,8 @@ def test_gate_equals_brute_force(spark, sf01):
     want = brute_force_gate(rows(valid))
     got = {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["track_start"]) for r in rows(q.movement_gate(spark, sf01))}
     assert got == want
-    small_groups = tracking.movement_gate(valid, max_group_rows=50)
-    got2 = {(r["topic"], r["partition"], r["offset"]): (r["reason"], r["track_start"]) for r in rows(small_groups)}
-    assert got2 == want
     starts = {(r["agency"], r["vehicle_id"], r["track_start"]) for r in rows(tracking.track_starts(valid))}
-    small = {(r["agency"], r["vehicle_id"], r["track_start"]) for r in rows(tracking.track_starts(valid, max_group_seconds=10))}
-    assert starts == small == {(a, v, s) for (a, v, s) in
+    assert starts == {(a, v, s) for (a, v, s) in
                                {(p["agency"], p["vehicle_id"], t[1]) for p in rows(valid)
                                 for t in [want[(p["topic"], p["partition"], p["offset"])]]}}
 
