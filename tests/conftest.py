@@ -69,6 +69,11 @@ def workdir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def close(rows_):
+    """Rows with floats that compare within rounding: Spark adds them up in no fixed order."""
+    return [{k: pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for k, v in r.items()} for r in rows_]
+
+
 def rows(df, *order):
     """Collected rows as dicts, sorted by the given columns."""
     out = [r.asDict(recursive=True) for r in df.collect()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headway.plans import jobs
 from headway.plans import queries as q
 from headway.sources import offsets
-from tests.conftest import rows
+from tests.conftest import close, rows
 
 MSG = "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
 MARK = "topic string, job_type string, partition int, next_offset long, saved_at timestamp"
@@ -72,7 +72,7 @@ def test_daily_rollup_replaces_date(spark, sf001, workdir):
 def test_backfill_equals_daily_runs(spark, sf001, workdir):
     bf = jobs.rollup_backfill(spark, sf001, store=workdir + "/bf")
     key = ("agency", "date")
-    assert rows(bf, *key) == rows(q.agency_daily_delay(spark, sf001), *key)
+    assert rows(bf, *key) == close(rows(q.agency_daily_delay(spark, sf001), *key))
     n = bf.count()
     again = jobs.rollup_backfill(spark, sf001, store=workdir + "/bf")
     assert again.count() == n
@@ -91,7 +91,7 @@ def test_reports_from_stored_daily_tables(spark, sf001, workdir):
     e = dt.date(2026, 3, 10)
     for fn, key in [(q.stop_delay_report, ("agency", "stop_id")), (q.route_delay_report, ("agency", "list", "rank")),
                     (q.agency_delay_report, ("agency", "date"))]:
-        assert rows(fn(spark, sf001, end_date=e, daily_store=store), *key) == rows(fn(spark, sf001, end_date=e), *key)
+        assert rows(fn(spark, sf001, end_date=e, daily_store=store), *key) == close(rows(fn(spark, sf001, end_date=e), *key))
     plan = q.stop_period_delay(spark, sf001, end_date=e, daily_store=store)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:200]
     assert rows(q.oldest_report_date(spark, sf001, daily_store=store), "agency") == rows(q.oldest_report_date(spark, sf001), "agency")
