@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import catalogue as cat
-from headway.operators import delays, pings, reports, rollups, tracking
+from headway.operators import delays, monitoring, pings, reports, rollups, tracking
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.messages import PING_COLUMNS, RECORD_KEY
@@ -267,6 +267,36 @@ def route_extremes_all_dates(spark: SparkSession, root: str, daily_store: str |
     return reports.route_report(reports.all_windows(checkpointed(inp.route_daily)), inp.representative)
 
 
+# Feed and service quality ----------------------------------------------------------
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How long after their fix time records arrive, per agency and hour."""
+    inp = Inputs(spark, root)
+    return monitoring.feed_freshness(inp.messages, inp.agencies)
+
+
+def late_record_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How far each log partition runs behind the newest fix time it has held."""
+    return monitoring.late_record_profile(Inputs(spark, root).valid_pings)
+
+
+def route_on_time_share(spark: SparkSession, root: str, band: tuple[float, float] = monitoring.ON_TIME) -> DataFrame:
+    """Share of on-time arrivals per route and day."""
+    return monitoring.route_on_time_share(Inputs(spark, root).facts, band)
+
+
+def stop_headway_regularity(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between consecutive trips per stop, route and day, to find bunching."""
+    return monitoring.stop_headway_regularity(Inputs(spark, root).arrivals)
+
+
+def timetable_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where arrivals fail to find their timetable row, the usual sign of an outdated timetable."""
+    inp = Inputs(spark, root)
+    return monitoring.timetable_match_audit(inp.arrivals, inp.stop_times)
+
+
 # Read positions ------------------------------------------------------------------
 
 
