@@ -6,16 +6,22 @@ Documents whose fingerprints differ in at most ``max_bits`` bits are linked, and
 linked documents form groups.
 
 Equal fingerprints are merged first, so a text copied a million times is one
-point.  A vantage-point tree grown on a bounded sample deals the points to
-shards: a point goes to the side of each vantage point that holds it, and also
-to the other side if it lies within ``max_bits`` of the boundary, where a partner
-may live.  By the triangle inequality every close pair then meets in a shard.
+point.  Distances over all 64 bits lie close together, so a tree over them would
+copy most points to both sides of every boundary.  The bits are therefore cut into
+blocks, one more than ``max_bits``: a close pair agrees fully on one of them.  A
+vantage-point tree per block, grown on a bounded sample, deals the points to shards
+by their distances within the block, where a close pair is never parted.  Points that
+agree on the whole block are divided by all bits, and those within ``max_bits`` of
+a boundary then go to both sides, as the triangle inequality asks.
+
 Each shard searches its own tree and returns a spanning forest instead of all
 pairs, and the forests are joined into groups by star contraction on Spark.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,12 +31,18 @@ from pyspark.sql import functions as F
 from headway.llm.words import NOT_SPACE, add_columns, split_words
 from headway.sources.store import checkpointed
 
-#: Points that a shard holds of its own, on average, and the most shards there are.
-SHARD_POINTS, MOST_SHARDS = 100_000, 4096
+#: Points that a shard holds of its own, on average, and the most shards there are of a block.
+SHARD_POINTS, MOST_SHARDS = 50_000, 1 << 14
 #: Points sampled for each shard to place the vantage points.
 SAMPLE_PER_SHARD = 64
 #: Below so many points a tree's leaf compares all of them.
 LEAF = 64
+#: Most blocks that the bits are cut into.
+MOST_BLOCKS = 8
+#: A boundary is of use if neither side gets a larger share of the points.
+LARGEST_SIDE = 0.95
+#: Close pairs that are held before they are merged into groups.
+HELD_PAIRS = 1 << 22
 
 
 def text_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -72,108 +84,150 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 3
     return add_columns(docs, text, "fingerprint long", lambda t: [text_fingerprints(t, shingle_words)])
 
 
-def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+def distance(a: np.ndarray, b: np.ndarray, mask: np.uint64) -> np.ndarray:
+    """Bits of ``mask`` in which fingerprints differ."""
+    return np.bitwise_count((a ^ b) & mask).view(np.int8)
+
+
+def measures(max_bits: int) -> list[list[tuple[np.uint64, int]]]:
+    """For each block of bits: its mask and how far apart a close pair can be within it, then the same for all bits.
+
+    Of ``n`` blocks one holds at most ``max_bits // n`` of the differing bits.
+    """
+    n = min(max_bits + 1, MOST_BLOCKS)
+    edges = [64 * k // n for k in range(n + 1)]
+    masks = [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:], strict=False)]
+    return [[(mask, max_bits // n), (np.uint64(2**64 - 1), max_bits)] for mask in masks]
+
+
+@dataclass(frozen=True)
+class Boundary:
+    """A sphere around a vantage point; points within ``reach`` of it may have a partner on the other side."""
 
+    point: np.uint64
+    mask: np.uint64
+    radius: int
+    reach: int
 
-def vantage_point(points: np.ndarray) -> tuple[np.uint64, int] | None:
-    """Of a few points, the one whose distances spread most, and their median; None if none divides the points."""
-    best = None
-    for candidate in points[:: max(1, len(points) // 8)][:8]:
-        d = distance(points, candidate)
-        radius = int(np.median(d))
-        if 0 < np.count_nonzero(d <= radius) < len(points) and (best is None or d.std() > best[0]):
-            best = (d.std(), candidate, radius)
-    return best and best[1:]
+    def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which points lie inside, which may have a partner inside, and which may have one outside."""
+        d = distance(points, self.point, self.mask)
+        return d <= self.radius, d <= self.radius + self.reach, d > self.radius - self.reach
 
 
-def grow(sample: np.ndarray, depth: int):
-    """A tree of (vantage point, radius, inner, outer) down to ``depth``; None is a leaf."""
-    found = vantage_point(sample) if depth and len(sample) > 1 else None
+def boundary(points: np.ndarray, ways: list[tuple[np.uint64, int]]) -> Boundary | None:
+    """Of spheres around a few points, the one that divides all best; None if none does.
+
+    ``ways`` are tried in turn, each a mask and the reach of a close pair under it.
+    """
+    for mask, reach in ways:
+        tried = []
+        for point in points[:: max(1, len(points) // 8)][:8]:
+            sphere = Boundary(point, mask, int(np.median(distance(points, point, mask))), reach)
+            tried.append((max(map(np.count_nonzero, sphere.sides(points)[1:])), sphere))
+        size, best = min(tried, key=lambda t: t[0])
+        if size <= LARGEST_SIDE * len(points):
+            return best
+    return None
+
+
+def grow(sample: np.ndarray, ways: list[tuple[np.uint64, int]]):
+    """A tree of (boundary, inner, outer) whose leaves, None, hold a shard's share of the sample each."""
+    found = boundary(sample, ways) if len(sample) > SAMPLE_PER_SHARD else None
     if found is None:
         return None
-    point, radius = found
-    inner = distance(sample, point) <= radius
-    return point, radius, grow(sample[inner], depth - 1), grow(sample[~inner], depth - 1)
+    inner = found.sides(sample)[0]
+    return found, grow(sample[inner], ways), grow(sample[~inner], ways)
 
 
-def route(tree, points: np.ndarray, reach: int):
-    """(index of point, shard, whether the point belongs there) for every shard within ``reach``."""
+def route(tree, points: np.ndarray):
+    """(index of point, leaf, whether the point belongs there) for every leaf where a point may have a partner."""
     stack = [(tree, 1, np.arange(len(points)), np.ones(len(points), bool))]
     while stack:
-        node, shard, at, own = stack.pop()
-        if not len(at):
-            continue
+        node, leaf, at, own = stack.pop()
         if node is None:
-            yield at, shard, own
-            continue
-        point, radius, inner, outer = node
-        d = distance(points[at], point).astype(np.int64)
-        near, far = d <= radius + reach, d > radius - reach
-        stack.append((inner, 2 * shard, at[near], (own & (d <= radius))[near]))
-        stack.append((outer, 2 * shard + 1, at[far], (own & (d > radius))[far]))
+            yield at, np.full(len(at), leaf), own
+        elif len(at):
+            sphere, inner, outer = node
+            inside, near, far = sphere.sides(points[at])
+            stack.append((inner, 2 * leaf, at[near], (own & inside)[near]))
+            stack.append((outer, 2 * leaf + 1, at[far], (own & ~inside)[far]))
+
 
+def close_pairs(members: np.ndarray, queries: np.ndarray, ways: list[tuple[np.uint64, int]]):
+    """Index pairs (member, query) that are close by all bits, by a vantage-point tree over the members.
 
-def close_pairs(members: np.ndarray, queries: np.ndarray, reach: int):
-    """Index pairs (member, query) at most ``reach`` bits apart, by a vantage-point tree over the members."""
+    Pairs that are further apart than the first of ``ways`` allows may be left out.
+    """
+    every, reach = ways[-1]
     stack = [(np.arange(len(members)), np.arange(len(queries)))]
     while stack:
         m, q = stack.pop()
         if not len(m) or not len(q):
             continue
-        found = vantage_point(members[m]) if len(m) > LEAF else None
+        found = boundary(members[m], ways) if len(m) > LEAF else None
         if found is None:
             step = max(1, (1 << 20) // len(m))
             for k in range(0, len(q), step):
-                i, j = np.nonzero(distance(members[m][:, None], queries[q[k : k + step]][None, :]) <= reach)
+                i, j = np.nonzero(distance(members[m][:, None], queries[q[k : k + step]][None, :], every) <= reach)
                 yield m[i], q[k + j]
             continue
-        point, radius = found
-        inner = distance(members[m], point) <= radius
-        d = distance(queries[q], point).astype(np.int64)
-        stack += [(m[inner], q[d <= radius + reach]), (m[~inner], q[d > radius - reach])]
+        inside = found.sides(members[m])[0]
+        _, near, far = found.sides(queries[q])
+        stack += [(m[inside], q[near]), (m[~inside], q[far])]
 
 
-def forest(members: np.ndarray, queries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+def merged(label: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Each point's label, the smallest point of its group, after groups that ``pairs`` link have become one."""
+    a, b = (label[np.concatenate(side)] for side in zip(*pairs, strict=True))
+    a, b = a[a != b], b[a != b]
+    top = np.arange(len(label))
+    while True:
+        before, low = top.copy(), np.minimum(top[a], top[b])
+        for side in (a, b):
+            np.minimum.at(top, top[side], low)
+            np.minimum.at(top, side, low)
+        top = top[top]
+        if np.array_equal(before, top):
+            return top[label]
+
+
+def forest(members: np.ndarray, queries: np.ndarray, ways: list[tuple[np.uint64, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Links (point, smallest point of its local group) that connect all close pairs of a shard."""
     points, at = np.unique(np.concatenate([members, queries]), return_inverse=True)
-    label = np.arange(len(points))
-    links = [(at[: len(members)][i], at[len(members) :][j]) for i, j in close_pairs(members, queries, reach)]
-    if links:
-        a, b = (np.concatenate(x) for x in zip(*links, strict=True))
-        a, b = a[a != b], b[a != b]
-        while True:
-            low = np.minimum(label[a], label[b])
-            before = label.copy()
-            for side in (a, b):
-                np.minimum.at(label, label[side], low)
-                np.minimum.at(label, side, low)
-            label = label[label]
-            if np.array_equal(before, label):
-                break
+    label, held, size = np.arange(len(points)), [], 0
+    for i, j in close_pairs(members, queries, ways):
+        held.append((at[: len(members)][i], at[len(members) :][j]))
+        size += len(i)
+        if size >= HELD_PAIRS:
+            label, held, size = merged(label, held), [], 0
+    if held:
+        label = merged(label, held)
     moved = label != np.arange(len(points))
     return points[moved], points[label[moved]]
 
 
 def close_links(points: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values at most ``max_bits`` apart."""
-    shards = min(MOST_SHARDS, 1 << max(0, int(np.ceil(np.log2(max(1, points.count()) / SHARD_POINTS)))))
-    order = F.xxhash64("fingerprint")
-    sample = [r[0] for r in points.orderBy(order, "fingerprint").limit(SAMPLE_PER_SHARD * shards).collect()]
-    tree = grow(np.array(sample, np.int64).view(np.uint64), int(np.log2(shards)))
+    shards = min(MOST_SHARDS, 1 + points.count() // SHARD_POINTS)
+    drawn = points.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE_PER_SHARD * shards)
+    sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    blocks = measures(max_bits)
+    trees = [grow(sample, ways) for ways in blocks]
 
     def deal(batches):
         for batch in batches:
             own = batch.column(0).to_numpy().view(np.uint64)
-            for at, shard, home in route(tree, own, max_bits):
+            for block, tree in enumerate(trees):
+                at, leaf, home = (np.concatenate(x) for x in zip(*route(tree, own), strict=True)) if len(own) else (np.zeros(0, np.int64),) * 3
+                shard = leaf * len(trees) + block
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), shard, np.int64)), pa.array(own[at].view(np.int64)), pa.array(home)],
-                    ["shard", "fingerprint", "home"],
+                    [pa.array(shard), pa.array(own[at].view(np.int64)), pa.array(home.astype(bool))], ["shard", "fingerprint", "home"]
                 )
 
     def link(table: pa.Table) -> pa.Table:
         points, home = table["fingerprint"].to_numpy().view(np.uint64), table["home"].to_numpy()
-        a, b = forest(points[home], points, max_bits)
+        a, b = forest(points[home], points, blocks[table["shard"][0].as_py() % len(blocks)])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     dealt = points.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long, home boolean")
@@ -224,7 +278,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group left, that of the smallest key; rows with a null key stay."""
-    groups = near_duplicates(docs, key, text, shingle_words, max_bits)
-    copies = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(copies, key, "left_anti").select(*docs.columns).dropDuplicates([key, text])
+    """``docs`` with one document of each group left, that of the smallest key.
+
+    Rows are told apart by key and text, so rows of one key with different texts are
+    judged each by its own group.  Rows with a null key stay.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    groups = near_duplicates(docs.select(row.alias("__row"), text), "__row", text, shingle_words, max_bits)
+    copies = groups.filter(~F.col("__row.unnamed") & (F.col("__row") != F.col("component_id"))).select("__row").distinct()
+    return docs.withColumn("__row", row).join(copies, "__row", "left_anti").dropDuplicates(["__row"]).select(*docs.columns)

@@ -102,6 +102,27 @@ def test_one_document_of_each_group_stays(spark):
     assert {r["doc_id"] for r in rows(simhash.without_near_duplicates(docs))} == {2, 7, None}
 
 
+def test_repeated_keys_are_judged_by_their_own_texts(spark):
+    first, second = (" ".join(f"{c}{n}" for n in range(400)) for c in "vw")
+    docs = spark.createDataFrame([(5, first), (5, second), (3, second), (6, first), (6, first + " end"), (5, first)], DOCS)
+    assert sorted((r["doc_id"], r["text"]) for r in rows(simhash.without_near_duplicates(docs))) == [(3, second), (5, first)]
+
+
+@pytest.mark.parametrize("reach", [0, 2, 9])
+def test_a_shard_finds_every_close_pair_in_some_block(monkeypatch, reach):
+    monkeypatch.setattr(simhash, "HELD_PAIRS", 50)
+    random.seed(reach)
+    centre = random.getrandbits(64)  # one crowd of near copies, and values that agree on a third of the bits
+    points = {centre ^ sum(1 << b for b in random.sample(range(64), random.randint(0, 5))) for _ in range(300)}
+    points |= {centre & ((1 << 22) - 1) | random.getrandbits(42) << 22 for _ in range(300)}
+    points = sorted(points)
+    values, pairs = np.array(points, np.uint64), []
+    for ways in simhash.measures(reach):
+        low, high = simhash.forest(values, values, ways)
+        pairs.append((np.searchsorted(values, low), np.searchsorted(values, high)))
+    assert simhash.merged(np.arange(len(points)), pairs).tolist() == grouped(points, reach)
+
+
 # Benchmark passages ---------------------------------------------------------------
 
 
