@@ -68,7 +68,7 @@ def local_date(epoch: Column | str, tz: Column | str) -> Column:
     return F.to_date(local_time(epoch, tz))
 
 
-def _instant_on(day: Column, seconds: Column, tz: Column) -> Column:
+def instant_on(day: Column, seconds: Column, tz: Column) -> Column:
     """Epoch second of a wall-clock time on a local date in a zone.
 
     A wall time inside a skipped hour moves forward by the gap.
@@ -96,7 +96,7 @@ def nearest_delay(
     e, d, s, z = _col(epoch).cast("long"), _col(day), _col(seconds), _col(tz)
     candidates = []
     for offset in (-1, 0, 1):
-        delta = e - _instant_on(F.date_add(d, offset), s, z)
+        delta = e - instant_on(F.date_add(d, offset), s, z)
         candidates.append(
             F.struct(F.abs(delta).alias("size"), F.lit(offset).alias("offset"), delta.alias("delta"))
         )

@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from headway.operators import delays, rollups
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.offsets import MARK_SCHEMA, PARTITION_KEY
-from headway.sources.store import overwrite_partitions, read_store, run_dir
+from headway.sources.store import checkpointed, exists, overwrite_partitions, read_store, run_dir
+from headway.sources.tables import read_csv_table
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +89,15 @@ def hourly_stop_delays(
     inp = Inputs(spark, root)
     log_records = records if records is not None else inp.messages
     ranges = offsets.unread_ranges(log_records, saved_marks(spark, inp, store)).collect()
+    rid = _store_facts(inp, log_records, ranges, store)
+    _save_positions(spark, ranges, store)
+    return read_facts(spark, store).filter(F.col("run_id") == rid).select(*delays.FACT_COLUMNS)
+
+
+def _store_facts(inp: Inputs, records: DataFrame, ranges: list, store: str) -> str:
+    """Store the facts and unscheduled arrivals of the records in ``ranges``; return the run's id."""
     rid = run_id(ranges)
-    unread = log_records.filter(offsets.in_ranges(ranges))
+    unread = records.filter(offsets.in_ranges(ranges))
     pings = messages.parse_position_messages(unread, inp.agencies, distinct=False)
     scheduled = delays.scheduled_arrivals(delays.first_arrivals(pings), inp.stop_times).persist()
     tag = F.lit(rid).alias("run_id")
@@ -97,11 +106,92 @@ def hourly_stop_delays(
         delays.unscheduled_arrivals(scheduled).select("*", tag), f"{store}/unscheduled_arrivals", FACT_PARTITIONS
     )
     scheduled.unpersist()
+    return rid
+
+
+def _save_positions(spark: SparkSession, ranges: list, store: str) -> None:
+    """Append the end of every range that held something to the saved read positions."""
     read = [(r["topic"], r["partition"], r["end_offset"]) for r in ranges if r["end_offset"] > r["start_offset"]]
     if read:
         done = spark.createDataFrame(read, "topic string, partition int, next_offset bigint")
         offsets.as_marks(done, F.current_timestamp()).write.mode("append").parquet(f"{store}/offset_marks")
-    return read_facts(spark, store).filter(F.col("run_id") == rid).select(*delays.FACT_COLUMNS)
+
+
+def delay_catch_up(spark: SparkSession, root: str, runs: int = 4, store: str | None = None) -> DataFrame:
+    """Work off the unread log in ``runs`` incremental runs of bounded size; return their facts with ``run``.
+
+    Every partition's unread span is fixed first and cut into equal parts, one for
+    each run.  A run saves its read positions once its facts are stored, so after a
+    stop at most one run's work is done again, and replaces its own facts.
+    """
+    store = _store(spark, "delay_catch_up", store)
+    inp = Inputs(spark, root)
+    spans = offsets.unread_ranges(inp.messages, saved_marks(spark, inp, store)).collect()
+    numbers = []
+    for n in range(runs):
+        ranges = offsets.part_of(spans, n, runs)
+        if any(r["end_offset"] > r["start_offset"] for r in ranges):
+            numbers.append((_store_facts(inp, inp.messages, ranges, store), n + 1))
+            _save_positions(spark, ranges, store)
+    made = F.broadcast(spark.createDataFrame(numbers, "run_id string, run int"))
+    return read_facts(spark, store).join(made, "run_id").select("run", *delays.FACT_COLUMNS)
+
+
+def rollup_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Read what is new in the log and bring the daily tables up to date for the agency days it touches.
+
+    A store without daily tables is first filled from the records before the read
+    positions.  Touched dates are computed anew from all stored facts, of which only
+    their partitions are read.  Positions are saved last: a run that stops
+    earlier is done again in full.  Returns the touched agency days, with their trips and
+    mean delay before and after.
+    """
+    store = _store(spark, "rollup_refresh", store)
+    inp = Inputs(spark, root)
+    ranges = offsets.unread_ranges(inp.messages, saved_marks(spark, inp, store)).collect()
+    if not exists(spark, f"{store}/{DAILY_TABLES[-1]}"):
+        past = [r.asDict() | {"start_offset": 0, "end_offset": r["start_offset"]} for r in ranges]
+        _store_facts(inp, inp.messages, past, store)
+        _write_daily(delays.dedupe_facts(read_facts(spark, store)), store)
+    rid = _store_facts(inp, inp.messages, ranges, store)
+    facts = read_facts(spark, store)
+    touched = checkpointed(facts.filter(F.col("run_id") == rid).select("agency", "day").distinct())
+    dates = touched.withColumnRenamed("day", "date")
+    daily = read_daily(spark, store, "agency_mean_delay")
+    before = checkpointed(dates.join(daily, DAILY_PARTITIONS, "left").select(
+        *DAILY_PARTITIONS, F.col("total_trips").alias("old_trips"), F.col("mean_delay").alias("old_mean_delay")
+    ))
+    _write_daily(delays.dedupe_facts(facts.join(F.broadcast(touched), ["agency", "day"], "left_semi")), store)
+    _save_positions(spark, ranges, store)
+    after = read_daily(spark, store, "agency_mean_delay")
+    return before.join(after, DAILY_PARTITIONS).select(
+        *DAILY_PARTITIONS, "old_trips", "old_mean_delay", "total_trips", "mean_delay", "std_delay"
+    )
+
+
+def import_timetable(spark: SparkSession, folders: dict[str, str], store: str | None = None) -> DataFrame:
+    """Read agencies' published timetable files; return every scheduled stop with its trip, route and stop names.
+
+    ``folders`` has the folder of each agency's ``trips.txt``, ``routes.txt``,
+    ``stops.txt`` and ``stop_times.txt``.  An empty field is null.  Rows without a
+    trip or stop id are left out.  The typed timetable is stored for the delay jobs.
+    """
+    store = _store(spark, "import_timetable", store)
+
+    def read(name: str) -> DataFrame:
+        files = [read_csv_table(spark, f"{folder.rstrip('/')}/{name}.txt", name, agency) for agency, folder in folders.items()]
+        table = reduce(DataFrame.unionByName, files)
+        return table.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in table.columns])
+
+    typed = timetable.typed_stop_times(read("stop_times").filter("trip_id is not null and stop_id is not null"))
+    overwrite_partitions(typed, f"{store}/stop_times", ["agency"])
+    calls = read_store(spark, f"{store}/stop_times", typed.schema)
+    trips = timetable.typed_trips(read("trips")).select("agency", "trip_id", "route_id", "trip_headsign")
+    routes = read("routes").select("agency", "route_id", "route_short_name")
+    named = calls.join(trips, ["agency", "trip_id"], "left").join(routes, ["agency", "route_id"], "left")
+    return named.join(timetable.typed_stops(read("stops")), ["agency", "stop_id"], "left").select(
+        *timetable.STOP_TIME_KEY, "arrival_time", "route_id", "trip_headsign", "route_short_name", "stop_name", "stop_lat", "stop_lon"
+    )
 
 
 def hourly_batches(inp: Inputs) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import catalogue as cat
-from headway.operators import delays, monitoring, pings, reports, rollups, tracking
+from headway.operators import delays, monitoring, pings, reports, rollups, service, tracking
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.messages import PING_COLUMNS, RECORD_KEY
@@ -297,6 +297,28 @@ def timetable_match_audit(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.timetable_match_audit(inp.arrivals, inp.stop_times)
 
 
+def segment_run_times(spark: SparkSession, root: str) -> DataFrame:
+    """Observed against scheduled time between stops by hour of day, to mend the timetable."""
+    return service.segment_run_times(Inputs(spark, root).facts)
+
+
+def expected_arrivals(spark: SparkSession, root: str, as_of: list[int] | None = None) -> DataFrame:
+    """Arrival boards at the instants ``as_of``, by default noon of every day with facts in each agency's zone."""
+    inp = Inputs(spark, root)
+    facts = checkpointed(inp.facts) if as_of is None else inp.facts  # read again for the days they cover
+    if as_of is None:
+        instants = service.noons(facts, inp.agencies)
+    else:
+        instants = inp.agencies.select("agency", F.explode(F.lit(as_of).cast("array<bigint>")).alias("as_of"))
+    return service.expected_arrivals(facts, inp.stop_times, instants)
+
+
+def route_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """How far vehicles stray from their trip's path, to find detours and wrong assignments."""
+    inp = Inputs(spark, root)
+    return service.route_deviation(inp.valid_pings, inp.agencies, inp.trips, inp.routes, inp.shape_paths)
+
+
 # Read positions ------------------------------------------------------------------
 
 

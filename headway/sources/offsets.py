@@ -70,6 +70,15 @@ def unread_ranges(messages: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def part_of(spans: list, n: int, parts: int) -> list[dict]:
+    """The ``n``-th (from 0) of equal parts of every collected span of offsets; short spans leave some parts empty."""
+
+    def cut(r, k):  # a part begins at the first offset that is not below its share
+        return r["start_offset"] - (r["start_offset"] - r["end_offset"]) * k // parts
+
+    return [{"topic": r["topic"], "partition": r["partition"], "start_offset": cut(r, n), "end_offset": cut(r, n + 1)} for r in spans]
+
+
 def in_ranges(ranges: list) -> Column:
     """Whether a record lies in one of the collected ranges, as a filter that the scan can use."""
     terms = [

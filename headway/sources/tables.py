@@ -92,11 +92,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, agency: str) -> Da
     """A GTFS text file read by header, every column a string, tagged with its agency.
 
     Columns are bound by name (an explicit CSV schema would bind by position),
-    doubled quotes are unescaped, and columns the file lacks are null.
+    doubled quotes are unescaped, and columns the file lacks are null.  Quoted fields
+    may hold line breaks, so one task reads a file.
     """
     from pyspark.sql import functions as F
 
-    raw = spark.read.options(header=True, escape='"', multiLine=False).csv(path)
+    raw = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     cols = []
     for field in SCHEMAS[name].fields:
         if field.name == "agency":

@@ -115,3 +115,41 @@ def test_jobs_take_records_and_fact_store(spark, sf001, workdir):
     want = rollups.stop_daily_delay(rollups.route_stop_daily_stats(stored)).select(
         "agency", "stop_id", "date", "total_trips", "mean_delay")
     assert rows(from_store, "agency", "stop_id") == rows(want, "agency", "stop_id")
+
+
+def test_parts_of_spans():
+    spans = [{"topic": "t", "partition": n, "start_offset": 7, "end_offset": 7 + n} for n in (0, 1, 3, 10, 11)]
+    for r, *parts in zip(spans, *[offsets.part_of(spans, n, 4) for n in range(4)], strict=True):
+        size = r["end_offset"] - 7
+        for n, part in enumerate(parts):
+            assert list(range(part["start_offset"], part["end_offset"])) == [7 + o for o in range(size) if 4 * o // size == n]
+
+
+def test_catch_up_equals_one_run(spark, sf001, workdir):
+    key = ("agency", "day", "trip_id", "stop_id", "stop_sequence")
+    made = jobs.delay_catch_up(spark, sf001, store=workdir + "/parts")
+    assert {r["run"] for r in made.select("run").distinct().collect()} == {1, 2, 3, 4}
+    whole = jobs.hourly_stop_delays(spark, sf001, workdir + "/whole")
+    assert rows(jobs.delays.dedupe_facts(made.drop("run")), *key) == rows(whole, *key)
+    saved = spark.read.parquet(workdir + "/parts/offset_marks").groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+    assert rows(saved, "topic", "partition") == rows(q.high_water_marks(spark, sf001), "topic", "partition")
+    assert jobs.delay_catch_up(spark, sf001, store=workdir + "/parts").count() == 0
+
+
+def test_refresh_equals_backfill(spark, sf001, workdir):
+    store, key = workdir + "/live", ("agency", "date")
+    touched = rows(jobs.rollup_refresh(spark, sf001, store), *key)
+    whole = {(r["agency"], r["date"]): r for r in rows(jobs.rollup_backfill(spark, sf001, workdir + "/all"))}
+    assert touched and len(touched) < len(whole)
+    assert any(r["old_trips"] is None for r in touched) and any(r["old_trips"] for r in touched)
+    for r in touched:
+        want = whole[r["agency"], r["date"]]
+        assert [{c: r[c] for c in ("total_trips", "mean_delay", "std_delay")}] == close([{c: want[c] for c in ("total_trips", "mean_delay", "std_delay")}])
+
+    def tables(folder):
+        daily = {t: jobs.read_daily(spark, folder, t) for t in jobs.DAILY_TABLES}
+        return {t: rows(d, *[c for c in d.columns if c.endswith("_id")], *key) for t, d in daily.items()}
+
+    first = tables(store)
+    assert first == {t: close(r) for t, r in tables(workdir + "/all").items()}
+    assert jobs.rollup_refresh(spark, sf001, store).count() == 0 and tables(store) == first
