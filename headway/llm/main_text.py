@@ -7,8 +7,10 @@ The sum of a node's children's densities is largest where much prose lies side b
 side, and that node leads to the article: the path from it up to the body is followed
 as long as the nodes on it are no less dense than the body itself.
 
-Parts that are never prose (menus, forms, scripts and the like, by element, role or
-class) are left out before the densities are taken.
+Scripts and the like are left out before the densities are taken.  So are menus,
+forms, comments and other parts that an element, role, class or id tells to lie beside
+the article, unless they turn out to lie around it: a layout may be named for its
+sidebar, and a form may span the page.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from headway.llm.words import add_columns
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is not part of an article.
-DROPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas nav footer aside form button select "
-    "textarea label dialog menu".split()
-)
+#: Elements whose text is never part of an article.
+DROPPED = frozenset("title script style noscript template iframe object svg canvas button select textarea label".split())
+#: Elements that lie beside an article, or around it on some pages.
+BESIDE = frozenset("head nav footer aside form dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption "
@@ -40,15 +42,23 @@ NOT_PROSE = re.compile(
     r"notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names and elements of parts with prose of their own, which may be longer than a short article.
+OWN_PROSE = re.compile(r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|footer|notice|replies)(?:$|[\s_-])", re.IGNORECASE)
+OWN_PROSE_TAGS = frozenset("nav footer aside header dialog menu".split())
+#: How many times the prose outside all parts one must hold to be taken for the page's text, and one with prose of its own.
+AROUND, AROUND_OWN = 1, 10
 
 
 class Node:
-    """An element: its text pieces and children in page order, and totals over all it holds."""
+    """An element: its text pieces and children in page order, and totals over all it holds.
+
+    ``beside`` tells that it seems to lie beside the article, ``names`` by which class, id and role.
+    """
 
-    __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "parts", "tag", "tags")
+    __slots__ = ("beside", "chars", "children", "density", "dropped", "link_chars", "link_tags", "names", "parent", "parts", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, beside: bool = False, names: str = ""):
+        self.tag, self.parent, self.dropped, self.beside, self.names = tag, parent, dropped, beside, names
         self.parts, self.children = [], []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -66,13 +76,14 @@ class TreeBuilder(HTMLParser):
             return
         if tag in BLOCKS:  # a paragraph, and what is open inside it, ends where the next block begins
             node = self.at
-            while node.parent and node.tag not in BLOCKS and node.tag not in DROPPED:
+            while node.parent and node.tag not in BLOCKS and node.tag not in DROPPED and node.tag not in BESIDE:
                 node = node.parent
             if node.tag == "p" or node.tag == tag == "li":
                 self.at = node.parent
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        dropped = tag in DROPPED or tag == "header" and not self.inside("article", "main") or bool(names) and tag not in ("article", "main") and bool(NOT_PROSE.search(names))
-        node = Node(tag, self.at, dropped)
+        told_by = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id repeats its words
+        names = " ".join(v for k, v in attrs if v and k in told_by)
+        beside = tag in BESIDE or tag == "header" and not self.inside("article", "main") or bool(names) and tag != "main" and bool(NOT_PROSE.search(names))
+        node = Node(tag, self.at, tag in DROPPED, beside and tag != "article", names if beside else "")
         self.at.parts.append(node)
         self.at.children.append(node)
         if tag not in VOID:
@@ -100,6 +111,53 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def drop_parts_beside(root: Node) -> None:
+    """Drops the parts that lie beside the article and keeps those around it.
+
+    Around it lie parts that hold a main or article element.  Where no such element
+    tells, it is the part with more prose than all that lies outside such parts.  What
+    is kept is judged by the same rule inside.  Prose is text outside links.
+    """
+    nodes = in_page_order(root)
+    prose, holds = {}, {}
+
+    def own_prose(node):
+        return node.tag in OWN_PROSE_TAGS or bool(OWN_PROSE.search(node.names))
+
+    for node in reversed(nodes):
+        kids = [c for c in node.children if not c.dropped]
+        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        prose[node] = 0 if node.tag == "a" else own + sum(prose[c] for c in kids)
+        # An article named as a comment or teaser is none.
+        holds[node] = prose[node] > 0 and (node.tag == "main" or node.tag == "article" and not node.names) or any(holds[c] for c in kids)
+    pages = [(root, "")]
+    while pages:
+        page, within = pages.pop()
+        parts, inside, told = [], 0, False
+        stack = [(c, within) for c in page.children if not c.dropped]
+        while stack:
+            node, within = stack.pop()
+            if node.beside:
+                parts.append((node, within))
+                inside += prose[node]
+            else:
+                if node.tag in ("article", "main") and within != "article" and holds[node]:
+                    within, told = node.tag, True
+                stack.extend((c, within) for c in node.children if not c.dropped)
+        around, rest = [], []
+        for part in parts:
+            (around if holds[part[0]] and part[1] != "article" else rest).append(part)
+        told = told or bool(around)
+        outside = prose[page] - inside + sum(prose[n] for n, _ in around)
+        others = [p for p in rest if (p[1] or not told) and prose[p[0]] > outside * (AROUND_OWN if own_prose(p[0]) else AROUND)]
+        if others:
+            around.append(max(others, key=lambda p: (not own_prose(p[0]), prose[p[0]])))
+        kept = {n for n, _ in around}
+        for node, _ in parts:
+            node.dropped = node not in kept
+        pages.extend(around)
+
+
 def in_page_order(root: Node) -> list[Node]:
     """All nodes that may hold prose, parents before children."""
     found, stack = [], [root]
@@ -182,6 +240,7 @@ def extract(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    drop_parts_beside(builder.root)
     nodes = in_page_order(builder.root)
     measure(nodes)
     return "\n\n".join(blocks(article(nodes)))

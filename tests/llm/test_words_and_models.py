@@ -279,6 +279,16 @@ def test_main_text(spark):
     assert main_text.extract(f"<body><div class='menu'>x</div><div>{sections}</div></body>").count("More.") == 3
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form action='/page'", "div id='social-app'", "head"])
+def test_parts_around_the_article_stay(wrapper):
+    prose = "".join(f"<p>{'Some words of prose. ' * 9}{n}</p>" for n in range(4))
+    body = f"<div>{prose}<h2 id='related-work'>Related work</h2>{prose}</div><div class='sidebar'>Side</div><div id='comments'>{prose * 4}Reader</div>"
+    for held in (body, f"<article>{prose}<h2 id='related-work'>Related work</h2>{prose}</article><div class='sidebar'>Side</div>"):
+        text = main_text.extract(f"<body><div class='cookies'>We use cookies</div><{wrapper}>{held}</{wrapper.split()[0]}><footer>End</footer></body>")
+        assert text.count("Some words") == 8 * 9 and "Related work" in text
+        assert not any(word in text for word in ("Side", "Reader", "cookies", "End"))
+
+
 def test_urls(spark):
     rules = [("com", "/", "allow"), ("b.com", "/x/y", "block"), ("a.b.com", "/x/", "allow"), ("org", "", "block")]
     addresses = [None, "b.com/x/y", "http://B.com/x/yz?q", "http://a.b.com/x/y/", "https://c.com", "ftp://q.org#a/b", "x://.com/", "http:///a",
