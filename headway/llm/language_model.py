@@ -13,6 +13,11 @@ as sorted hashes, to ranges of hashes where totals are summed; the totals return
 the blocks that asked, in the order asked, so that each block holds the part of the
 automaton that its texts can reach.  Frequent words are merged within a block before
 anything moves and their n-grams spread over all ranges.
+
+What a failure costs depends on how often the whole corpus has a token just once after
+contexts as frequent.  That is known only when all blocks have their totals, so texts
+are first scored without it, with a note of the arcs they took, and the rates are
+filled in at the end.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.words import MIX, NOT_SPACE, mixed, slices, split_words
+from headway.sources.store import run_dir
 
 #: Tokens of the longest n-gram, and bytes of text in a block.
 ORDER, BLOCK_BYTES = 2, 12 << 20
@@ -92,7 +98,8 @@ def score(
     null text has the end alone.  The model learns from rows where ``training``
     holds.  ``base_score`` is the log10 probability under single tokens, each
     count raised by ``ADDED``, and ``score`` that under the automaton.  Keys
-    should be distinct: rows of one key are scored in one block.
+    should be distinct: rows of one key are scored in one block.  The scores are
+    computed at once and kept in a fresh folder of the shared one.
     """
     size = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
     blocks = 1 + size // block_bytes
@@ -109,20 +116,12 @@ def score(
         for k in keys:
             held, times = np.unique(k[taught & (k > 0)], return_counts=True)
             counts[np.searchsorted(asked, held)] = times
-        # How often a token is the only one of its kind after a context, by the context's count.
-        tally = np.zeros((2, CLASSES), np.int64)
-        for short, long in zip(keys, keys[1:], strict=False):
-            at = np.flatnonzero(taught & (long > 0))
-            classes = count_class(counts[np.searchsorted(asked, short[at - 1])])
-            once = counts[np.searchsorted(asked, long[at])] == 1
-            tally += np.stack([np.bincount(classes, minlength=CLASSES), np.bincount(classes[once], minlength=CLASSES)])
         ranges = (asked >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         cut = np.searchsorted(ranges, np.arange(blocks + 1))
         return pa.table({
             "range": pa.array(range(blocks), pa.int32()), "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
             "keys": [packed(asked[a:b]) for a, b in zip(cut, cut[1:], strict=False)],
             "counts": [packed(counts[a:b]) for a, b in zip(cut, cut[1:], strict=False)],
-            "tally": [[0, 0, *tally.ravel().tolist()], *[[0] * (2 + tally.size)] * (blocks - 1)],
         })
 
     def total(table: pa.Table) -> pa.Table:
@@ -132,10 +131,10 @@ def score(
         for k, c in zip(keys, table["counts"], strict=True):
             sums[np.searchsorted(known, k)] += unpacked(c.as_py(), np.uint32)
         single = sums[known & np.uint64(3) == 0]
-        tallies = table["tally"].to_pylist()
-        tallies[0][:2] = int(single.sum()), int((single > 0).sum())
+        rest = [0] * (len(table) - 1)  # a range tells its sums to one block only
         return pa.table({
-            "block": table["block"], "range": table["range"], "tally": pa.array(tallies, pa.list_(pa.int64())),
+            "block": table["block"], "range": table["range"],
+            "tokens": pa.array([int(single.sum()), *rest], pa.int64()), "kinds": pa.array([int((single > 0).sum()), *rest], pa.int64()),
             "counts": pa.array([packed(sums[np.searchsorted(known, k)]) for k in keys], pa.binary()),
         })
 
@@ -143,55 +142,89 @@ def score(
         keys, first = block_grams(texts, order)
         asked = distinct(keys)
         counts = np.concatenate([unpacked(c.as_py(), np.int64) for c in totals.sort_by("range")["counts"]])
-        tokens, kinds, *tally = totals["all"][0].as_py()
-        followed, once = np.array(tally, float).reshape(2, CLASSES)
-        # Rates are known up to the counts that blocks reach; commoner contexts take the last one.
-        unseen = (once + 0.5) / (followed + 1)
-        last = int(np.flatnonzero(followed).max(initial=0))
-        unseen[last + 1 :] = unseen[last]
-
         seen = [np.where(k > 0, counts[np.minimum(np.searchsorted(asked, k), len(asked) - 1)], 0) for k in keys]
-        arcs, failures = [np.log10((seen[0] + ADDED) / (tokens + ADDED * (kinds + 1)))], [None]
-        for short, long in zip(seen, seen[1:], strict=False):
+        begun, ended = traverse(seen, first)
+
+        # How often a token is the only one of its kind after a context, by the context's count.
+        taught = np.repeat(texts["training"].to_numpy(), np.diff(first))
+        tally = np.zeros((2, CLASSES), np.int64)
+        weights = np.where(ended == 0, np.log10(seen[0] + ADDED), 0.0)
+        used = np.full((len(keys) - 1, len(taught)), -1, np.int16)
+        for n, (short, long) in enumerate(zip(seen, seen[1:], strict=False), 1):
             context = np.concatenate([[0], short[:-1]])
-            rate = unseen[np.minimum(count_class(context), CLASSES - 1)]
-            arcs.append(np.log10((1 - rate) * np.maximum(long, 1) / np.maximum(context, 1)))
-            failures.append(np.log10(rate))
+            classes = count_class(context)
+            learned = taught & (keys[n] > 0)
+            tally += np.stack([np.bincount(classes[learned & some], minlength=CLASSES) for some in (True, long == 1)])
+            taken, failed = ended == n, (begun >= n) & (ended < n)
+            weights[taken] += np.log10(long[taken] / context[taken])
+            used[n - 1] = np.where(taken, classes, np.where(failed, CLASSES + classes, -1))
+        alone = np.add.reduceat((ended == 0).astype(np.int64), first[:-1])
+        rates, times, at = uses(used, first)
+        rest = len(texts) - 1
+        told = [totals["tokens"].to_numpy().sum(), totals["kinds"].to_numpy().sum(), *tally.ravel()]
         return pa.table({
             "key": texts["key"], "n_tokens": np.diff(first), "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), first[:-1]),
-            "train_tokens": np.full(len(texts), tokens), "base_score": np.add.reduceat(arcs[0], first[:-1]),
-            "score": traverse(arcs, failures, seen, first),
+            "base": np.add.reduceat(np.log10(seen[0] + ADDED), first[:-1]), "weight": np.add.reduceat(weights, first[:-1]), "alone": alone,
+            "rates": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(rates, pa.int32())),
+            "times": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(times, pa.int32())),
+            "told": pa.array([list(map(int, told)), *[None] * rest], pa.list_(pa.int64())),
         })
 
-    counted = dealt.groupBy("block").applyInArrow(count, "range int, block int, keys binary, counts binary, tally array<long>")
-    totals = counted.groupBy("range").applyInArrow(total, "block int, range int, tally array<long>, counts binary").repartition(blocks, "block")
-    every = totals.agg(F.array(*[F.sum(F.col("tally")[n]) for n in range(2 + 2 * CLASSES)]).alias("all"))
-    model = totals.select("block", "range", "counts").join(F.broadcast(every))
+    counted = dealt.groupBy("block").applyInArrow(count, "range int, block int, keys binary, counts binary")
+    totals = counted.groupBy("range").applyInArrow(total, "block int, range int, tokens long, kinds long, counts binary")
     kind = docs.schema[key].dataType.simpleString()
-    fields = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(run, fields).withColumnRenamed("key", key)
-
-
-def traverse(arcs: list[np.ndarray], failures: list, seen: list[np.ndarray], first: np.ndarray) -> np.ndarray:
+    fields = f"key {kind}, n_tokens long, n_known long, base double, weight double, alone long, rates array<int>, times array<int>, told array<long>"
+    path = run_dir(docs.sparkSession, "word_model")
+    dealt.groupBy("block").cogroup(totals.repartition(blocks, "block").groupBy("block")).applyInArrow(run, fields).write.parquet(path)
+    scored = docs.sparkSession.read.schema(fields).parquet(path)
+
+    sums = scored.filter("told is not null").agg(*[F.sum(F.col("told")[n]) for n in range(2 + 2 * CLASSES)]).first()
+    tokens, kinds, *tally = (x or 0 for x in sums)
+    followed, once = np.array(tally, float).reshape(2, CLASSES)
+    unseen = (once + 0.5) / (followed + 1)
+    costs = F.array(*[F.lit(float(x)) for x in np.log10(np.concatenate([1 - unseen, unseen]))])
+    spent = F.zip_with("rates", "times", lambda rate, times: F.get(costs, rate) * times)
+    whole = F.lit(float(np.log10(tokens + ADDED * (kinds + 1))))
+    return scored.select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("weight") - F.col("alone") * whole + F.aggregate(spent, F.lit(0.0), lambda a, b: a + b)).alias("score"),
+    )
+
+
+def uses(used: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rates each text uses and how often, and where each text's begin; -1 in ``used`` stands for none."""
+    width, rates, times, sizes = 2 * CLASSES, [], [], []
+    for a in range(0, len(first) - 1, 4096):  # a full table of all texts would outgrow short ones
+        at = first[a : a + 4097]
+        text = np.repeat(np.arange(len(at) - 1), np.diff(at)) * width
+        table = np.zeros((len(at) - 1) * width, np.int64)
+        for row in used[:, at[0] : at[-1]]:
+            table += np.bincount((text + row)[row >= 0], minlength=len(table))
+        held = np.flatnonzero(table)
+        rates.append(held % width)
+        times.append(table[held])
+        sizes.append(np.bincount(held // width, minlength=len(at) - 1))
+    return np.concatenate(rates), np.concatenate(times), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+
+def traverse(seen: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs all texts through the automaton together, one token at a time.
 
-    ``arcs[n]`` and ``failures[n]`` are the weights at each token after a context
-    of ``n`` tokens, and ``seen[n]`` how often that context and the token occurred.
+    ``seen[n]`` is how often each token occurred after the ``n`` before it.  The
+    results are the length of the context in which each token is met, and of the one
+    that an arc reads it from after any failures.
     """
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")  # longest first: texts still being read stay in front
-    begin, state, out = first[:-1][order], np.zeros(len(order), np.int64), np.zeros(len(order))
+    begin, state = first[:-1][order], np.zeros(len(order), np.int8)
+    begun, ended = np.zeros((2, first[-1]), np.int8)
     live = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
     for step, some in enumerate(live.tolist()):
-        at, context, sums = begin[:some] + step, state[:some], out[:some]
-        for n in range(len(arcs) - 1, 0, -1):
-            here = context == n
-            missing = here & (seen[n][at] == 0)
-            sums += np.where(missing, failures[n][at], np.where(here, arcs[n][at], 0))
-            context -= missing
-        alone = context == 0
-        sums += np.where(alone, arcs[0][at], 0)
-        np.minimum(context + (~alone | (seen[0][at] > 0)), len(arcs) - 1, out=context)
-    scores = np.empty(len(order))
-    scores[order] = out
-    return scores
+        at, context = begin[:some] + step, state[:some]
+        begun[at] = context
+        for n in range(len(seen) - 1, 0, -1):
+            context -= (context == n) & (seen[n][at] == 0)
+        ended[at] = context
+        np.minimum(context + ((context > 0) | (seen[0][at] > 0)), len(seen) - 1, out=context)
+    return begun, ended

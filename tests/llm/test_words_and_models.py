@@ -173,6 +173,13 @@ def test_word_model(spark, order):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_word_model_scores_do_not_depend_on_blocks(spark, order):
+    docs = spark.createDataFrame(list(enumerate(made_up(80, 9, "the cat sat on mats and other things"))), DOCS)
+    one, many = (rows(language_model.score(docs, F.col("doc_id") % 5 != 0, order=order, block_bytes=b), "doc_id") for b in (1 << 20, 200))
+    assert [r["score"] for r in many] == pytest.approx([r["score"] for r in one])
+
+
 def test_word_model_learns_order(spark):
     docs = spark.createDataFrame([(n, "to be or not to be that is") for n in range(40)], DOCS)
     r = language_model.score(docs, F.col("doc_id") > 0).filter("doc_id = 0").first()
