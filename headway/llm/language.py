@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from headway.llm.words import add_columns, text_bytes
 
-#: Bytes of sample text for all languages together, shared evenly.
-SAMPLE_BYTES = 60_000
+#: Bytes of sample text for each language, shared evenly by its documents.
+SAMPLE_BYTES = 15_000
 #: Documents of each language that the sample is drawn from.
 SAMPLE_ROWS = 50
 #: Phrases end at every so many bytes, so that long documents are parsed in pieces side by side.
@@ -103,24 +103,36 @@ class CrossParser:
         return needed, sizes
 
 
+def even_slices(texts: list[bytes], most_bytes: int) -> list[bytes]:
+    """The middle of each text, all equally long but for texts that are shorter, ``most_bytes`` together at most."""
+    left, share = most_bytes, 0
+    for n, size in enumerate(sorted(map(len, texts))):  # what short texts leave over goes to the longer ones
+        share = left // (len(texts) - n)
+        if size > share:
+            break
+        left -= size
+        share = size
+    return [t[(start := max(0, len(t) - share) // 2) : start + share] for t in texts]
+
+
 def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> CrossParser:
     """Automata of every value of ``lang``, from a bounded sample of its documents.
 
-    ``SAMPLE_ROWS`` documents of each language are drawn by a hash of ``key`` and
-    joined up to an even share of ``sample_bytes``.  Rows with a null language,
-    key or text are left out.
+    ``SAMPLE_ROWS`` documents of each language are drawn by a hash of ``key``, and equal
+    slices of them make up its ``sample_bytes``, so no single document stands for a
+    language.  Rows with a null language, key or text are left out.
     """
     known = docs.filter(F.col(lang).isNotNull() & F.col(key).isNotNull() & F.col(text).isNotNull())
     drawn = W.partitionBy(lang).orderBy(F.xxhash64(key), key)
     keys = known.select(key, lang).withColumn("__n", F.row_number().over(drawn)).filter(F.col("__n") <= SAMPLE_ROWS)
     chosen = known.select(key, text).join(F.broadcast(keys), key)
-    rows = chosen.select(lang, "__n", F.substring(text, 1, sample_bytes)).collect()
+    middle = F.greatest(F.lit(1), F.floor((F.length(text) - sample_bytes) / 2)).cast("int")
+    rows = chosen.select(lang, "__n", F.substr(text, middle, F.lit(sample_bytes))).collect()
     texts: dict[str, list] = {}
     for language, _, sample in sorted(map(tuple, rows)):
-        texts.setdefault(language, []).append(sample)
+        texts.setdefault(language, []).append(sample.encode())
 
-    share = sample_bytes // max(1, len(texts))
-    folded = [FOLD[np.frombuffer("\n".join(t).encode()[:share], np.uint8)] for t in texts.values()]
+    folded = [FOLD[np.frombuffer(b"\n".join(even_slices(t, sample_bytes)), np.uint8)] for t in texts.values()]
     used = np.unique(np.concatenate([*folded, [32]]))
     automata = [suffix_automaton(t.tobytes()) for t in folded]
     starts = np.cumsum([0, *map(len, automata)])

@@ -214,6 +214,24 @@ def test_languages(spark):
     assert {told[900]["lang_pred"], told[901]["lang_pred"]} == {"und"}
 
 
+def test_one_long_document_does_not_stand_for_its_language(spark):
+    """Made-up languages; the document of one that is drawn first is long and written in the other."""
+    random.seed(10)
+    syllables = {"xx": "ka lo mi tu".split(), "yy": "ber sch ung en".split()}
+    data = [(n, " ".join("".join(random.choices(syllables[lang], k=3)) for _ in range(60)), lang) for n in range(40) for lang in [("yy", "xx")[n % 2]]]
+    docs = spark.createDataFrame(data, DOCS + ", lang string")
+    first = docs.filter("lang = 'xx'").orderBy(F.xxhash64("doc_id")).first()["doc_id"]
+    wrong = " ".join("".join(random.choices(syllables["yy"], k=3)) for _ in range(9000))
+    mislabelled = docs.withColumn("text", F.when(F.col("doc_id") == first, wrong).otherwise(F.col("text")))
+    told = rows(language.with_language(docs, language.learn(mislabelled)))
+    assert all(r["lang_pred"] == r["lang"] for r in told)
+
+
+def test_slices_are_even():
+    assert list(map(len, language.even_slices([b"a" * 90, b"b", b"c" * 40, b""], 61))) == [30, 1, 30, 0]
+    assert language.even_slices([b"abc", b"de"], 9) == [b"abc", b"de"] and language.even_slices([], 9) == []
+
+
 def test_automaton_reads_exactly_the_substrings():
     random.seed(8)
     text = bytes(random.choices(b"abc", k=50))
