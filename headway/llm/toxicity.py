@@ -1,7 +1,8 @@
 """Toxicity of documents by a factorization machine over hashed terms.
 
 A document's terms are its words and their first few bytes, so inflected forms
-of an insult share a term.  Terms are known by 64-bit hashes; the model keeps the
+of an insult share a term.  Many scripts put no spaces between words, so every few
+neighbouring characters beyond ASCII are a term too.  Terms are known by 64-bit hashes; the model keeps the
 fixed number of them that tell toxic documents apart best.  Besides a weight, each
 term has a short vector, and the product of two terms' vectors is added for every
 pair in a document: an insult next to the name of a group can count for more than
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.words import LETTER_OR_DIGIT, add_columns, mixed, split_words
+from headway.llm.words import LETTER_OR_DIGIT, Words, add_columns, mixed, split_words
 
 #: Most terms that a model keeps, the documents a term must occur in, and the length of its vector.
 MOST_TERMS, LEAST_DOCUMENTS, FACTORS = 4096, 5, 4
 #: Leading bytes of a word that make further terms.
 PREFIXES = (4, 5, 6)
+#: Neighbouring characters beyond ASCII that make further terms.
+CHARACTERS = (1, 2, 3)
 #: Most labelled documents that a model is fitted on.
 SAMPLE_ROWS = 8_000
 #: Score from which a document counts as toxic.
@@ -34,24 +37,37 @@ THRESHOLD = 0.7
 SIEVE_BITS = 22
 
 
+def characters_beyond_ascii(words: Words, size: int) -> Words:
+    """Every ``size`` neighbouring characters beyond ASCII, as words that overlap."""
+    starts = np.flatnonzero(words.data >= 0xC0)
+    lead = words.data[starts]
+    ends = starts + 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    run = np.cumsum(np.concatenate([[0], starts[1:] != ends[:-1]]))[: len(starts)]
+    whole = np.flatnonzero(run[size - 1 :] == run[: max(0, len(run) - size + 1)])
+    starts, ends = starts[whole], ends[whole + size - 1]
+    return Words(words.data, words.offsets, starts, ends, np.searchsorted(starts, words.offsets))
+
+
 def hashed_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct terms of each text, and where each text's begin (the last entry ends the last text).
 
     Terms are hashes; with ``known``, sorted hashes, they are places in it, and others are left out.
     """
     words = split_words(texts, LETTER_OR_DIGIT)
-    text, terms = words.text_of, []
+    found = [(words.text_of, h) for h in words.hashes(*PREFIXES)]
+    if (words.data >= 0xC0).any():
+        found += [(few.text_of, few.hashes()[0]) for few in (characters_beyond_ascii(words, n) for n in CHARACTERS)]
+    terms = []
     if known is not None:
         sieve = np.zeros(1 << SIEVE_BITS, bool)
         sieve[known >> np.uint64(64 - SIEVE_BITS)] = True
-    for kind, h in enumerate(words.hashes(*PREFIXES)):
+    for kind, (of, h) in enumerate(found):
         h = mixed(h + np.uint64(kind))
-        of = text
         if known is not None:
             maybe = np.flatnonzero(sieve[h >> np.uint64(64 - SIEVE_BITS)])
             place = np.searchsorted(known, h[maybe])
             held = known[np.minimum(place, len(known) - 1)] == h[maybe]
-            h, of = place[held].astype(np.uint64), text[maybe[held]]
+            h, of = place[held].astype(np.uint64), of[maybe[held]]
         terms.append((of, h))
     of, h = (np.concatenate(x) for x in zip(*terms, strict=True))
     order = np.lexsort((h, of))

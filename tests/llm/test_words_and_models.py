@@ -201,6 +201,25 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert sum(r["predicted"] == r["toxic"] for r in held) > 0.95 * len(held)
 
 
+def test_toxicity_sees_terms_inside_text_without_spaces():
+    """Made-up strings of characters; two of them stand for an insult."""
+    random.seed(11)
+    others = [chr(c) for c in range(0x4E00, 0x4F00)]
+    texts = ["".join(random.choices(others, k=30)) + "龘龖" * (n % 2) + "".join(random.choices(others, k=30)) for n in range(400)]
+    terms, documents = np.unique(toxicity.hashed_terms(pa.array(texts[:300]))[0], return_counts=True)
+    known = terms[documents >= toxicity.LEAST_DOCUMENTS]
+    labels = np.arange(400) % 2
+    model = toxicity.fit(known, *toxicity.hashed_terms(pa.array(texts[:300]), known), labels[:300].astype(float))
+    scores = model.margin(*toxicity.hashed_terms(pa.array(texts[300:]), known))
+    assert ((scores > 0) == labels[300:]).mean() > 0.95
+
+
+def test_characters_beyond_ascii_are_taken_at_every_position():
+    found = toxicity.characters_beyond_ascii(words.split_words(pa.array(["a中文字b é", None, "ไทย😀"]), words.LETTER_OR_DIGIT), 2)
+    assert [bytes(found.data[a:b]).decode() for a, b in zip(found.starts, found.ends, strict=True)] == ["中文", "文字", "ไท", "ทย", "ย😀"]
+    assert found.counts.tolist() == [2, 0, 3]
+
+
 def test_languages(spark):
     """Made-up languages that share no syllables."""
     random.seed(7)
