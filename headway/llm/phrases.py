@@ -6,8 +6,9 @@ help to compress each other share many phrases.  The set of phrases is kept as a
 MinHash signature, and the share of equal places in two signatures estimates how
 many phrases two texts have in common.
 
-Symbols are words, long ones in pieces, so that a parse falls into step again soon
-after an edit; white space only parts them.
+Symbols are words; white space only parts them.  Long words, and text in scripts that
+put no spaces between words, are cut after certain characters, wherever these stand, so
+that a parse falls into step again soon after an edit.
 
 Phrases are hashed by Python's own string hash, which Spark seeds alike in all of
 its workers: fingerprints compare within one Python version.
@@ -26,7 +27,10 @@ from headway.llm.words import add_columns
 
 #: Places of a signature, and hexadecimal digits of each.
 PLACES, DIGITS = 64, 4
-SYMBOL = re.compile(r"\S{1,12}")
+#: Characters that end a piece: about one in four, and all beyond the first 65,536.
+ENDS = "".join(re.escape(chr(c)) for c in range(0x24, 0x10000, 4) if not chr(c).isspace() and not 0xD800 <= c < 0xE000) + "\U00010000-\U0010FFFF"
+#: A whole word of up to 12 characters in a script below Thai, or a piece.
+SYMBOL = re.compile(rf"(?<!\S)[^\s\u0E00-\U0010FFFF]{{1,12}}(?!\S)|[^\s{ENDS}]+[{ENDS}]?|[{ENDS}]")
 
 
 def parse(text: str) -> set[str]:

@@ -303,6 +303,20 @@ def test_phrase_fingerprints(spark):
     assert same == 1 and 0.3 < near < 1 and far < 0.1
 
 
+@pytest.mark.parametrize("letters", ["".join(map(chr, range(0x4E00, 0x5600))), "".join(map(chr, range(0x0E01, 0x0E2F))), "ACGT"])
+def test_an_inserted_character_changes_few_phrases_of_text_without_spaces(letters):
+    random.seed(12)
+    text = "".join(random.choices(letters, k=3000))
+    first, second = phrases.parse(text), phrases.parse(text[:40] + letters[1] + text[40:])
+    assert len(first & second) > 0.9 * len(first | second)
+
+
+def test_symbols_hold_all_but_white_space():
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10100)])) + " internationalisation of short words\u3000中文 😀😀"
+    assert "".join(phrases.SYMBOL.findall(text)) == re.sub(r"\s", "", text)
+    assert phrases.SYMBOL.findall(" of short, words") == ["of", "short,", "words"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>x="<p>no</p>"</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
 <div id="page"><article><h1>A &amp; B</h1><p>First   long paragraph of the
