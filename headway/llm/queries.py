@@ -7,10 +7,13 @@ so the other fold shows how well they do on texts they have not seen.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontaminate, language, language_model, main_text, packing, simhash, toxicity
+from headway.llm import alignment, decontaminate, language, language_model, main_text, packing, personal, simhash, toxicity
+from headway.sources.store import run_dir
 from headway.sources.tables import table_path
 
 
@@ -69,3 +72,38 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(table(spark, root, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def span_text(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, and how much of the kinds that need no announcement."""
+    found = personal.with_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+
+    def of(*kinds):
+        return F.filter("personal", lambda s: s["kind"].isin(*kinds))
+
+    plain = of(*personal.PLAIN_KINDS)
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in personal.PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_text(plain), 256).alias("base_sha256"), span_text(F.col("personal")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match up in each document.
+
+    ``tokenizers`` is the folder of both vocabularies, named by TOKENIZER_DIR unless given.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = alignment.load(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = F.transform("groups", lambda g: F.concat(F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ",")))
+    aligned = alignment.align(table(spark, root, "documents").select("doc_id", "text"), pair).select(
+        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "links",
+        F.when(F.size("groups") > 0, F.sha2(F.array_join(groups, ";"), 256)).otherwise("").alias("groups_sha256"),
+    )
+    path = run_dir(spark, "aligned")
+    aligned.write.parquet(path)
+    counted = alignment.with_link_counts(spark.read.parquet(path), pair)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -7,7 +7,7 @@ operations per batch instead of a loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,6 +101,17 @@ def slices(batch, column: str, most_bytes: int) -> Iterator:
         row = end
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, as Spark's expressions take it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def other_columns(df: DataFrame, replaced: Iterable[str]) -> list[str]:
+    """The columns of ``df`` that none of ``replaced`` names; Spark tells names apart without regard to case."""
+    gone = {n.lower() for n in replaced}
+    return [n for n in df.columns if n.lower() not in gone]
+
+
 def add_columns(
     docs: DataFrame,
     text: str,
@@ -111,13 +122,13 @@ def add_columns(
     """``docs`` with the columns that ``compute`` makes of runs of texts.
 
     ``fields`` declares the new columns; ``compute`` gets an Arrow array of
-    texts and returns one array for each.  Input columns with their names are
-    replaced.  Memory is bounded by ``most_bytes`` and the longest text.
+    texts and returns one array for each.  Input columns with their names, in
+    whatever case, are replaced.  Memory is bounded by ``most_bytes`` and the longest text.
     """
     new = T.StructType.fromDDL(fields)
-    kept = [f for f in docs.schema.fields if f.name not in new.names]
-    names = [f.name for f in kept]
-    needed = docs.select(*[f"`{n}`" for n in names], docs[text].alias("__text"))
+    names = other_columns(docs, new.names)
+    kept = [docs.schema[n] for n in names]
+    needed = docs.select(*[quoted(n) for n in names], docs[text].alias("__text"))
 
     def run(batches):
         for batch in batches:
