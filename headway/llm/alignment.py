@@ -14,13 +14,15 @@ counts fit on one machine.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -29,7 +31,9 @@ from tokenizers import Tokenizer
 from headway.llm.words import add_columns, other_columns, quoted
 
 #: What ``align`` adds to a table.
-COLUMNS = "n_a long, n_b long, groups array<struct<a:array<int>,b:array<int>>>, links array<int>"
+COLUMNS = "n_a long, n_b long, n_groups long, groups string, links array<int>"
+#: Text that is tokenized at a time; tokenizers need some hundred bytes for each of it.
+SLICE_BYTES = 256 << 10
 
 
 def byte_letters() -> dict[str, int]:
@@ -47,6 +51,7 @@ class ByteLevel:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks keep all cores busy as it is
         made = Tokenizer.from_str(self.definition)
         made.encode_special_tokens = True
         return made
@@ -125,10 +130,15 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of_a, np.arange(len(of_a)) - np.repeat(np.cumsum(count) - count - first, count)
 
 
-def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values, pa.int32()))
 
 
+def joined(values: np.ndarray | pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+    """The values between each two offsets as one string."""
+    return pc.binary_join(lists(values, offsets).cast(pa.list_(pa.string())), separator)
+
+
 def offsets_of(groups: np.ndarray, n: int) -> np.ndarray:
     """Where each of ``n`` groups begins in an ascending array of group numbers, and where the last ends."""
     return np.searchsorted(groups, np.arange(n + 1))
@@ -137,11 +147,13 @@ def offsets_of(groups: np.ndarray, n: int) -> np.ndarray:
 def align(docs: DataFrame, tokenizers: tuple[ByteLevel, Pieces], text: str = "text") -> DataFrame:
     """``docs`` with the tokens of each text by two tokenizers, in groups that cover the same bytes.
 
-    ``groups`` holds the token ids of both sides, ``links`` the place of each link in
-    ``possible_links``, ``n_a`` and ``n_b`` the numbers of tokens.  A space is put before
-    each text, and strings of special tokens are plain text.  Texts that are null or
-    empty, or that a tokenizer does not give back byte for byte, have no tokens.  All
-    rows are kept; input columns with the names of the new ones are replaced.
+    ``groups`` holds their ids in order, written like ``1,2|3;4|5,6``: those of both sides
+    apart by ``|``, groups by ``;`` (``read_groups`` takes it to arrays).  ``links`` holds the
+    place of each link in ``possible_links``; ``n_a``, ``n_b`` and ``n_groups`` are numbers of
+    tokens and groups.  A space is put before each text, and strings of special tokens
+    are plain text.  Texts that are null or empty, or that a tokenizer does not give back
+    byte for byte, have no tokens.  All rows are kept; input columns with the names of the
+    new ones are replaced.
     """
     first, second = tokenizers
     bytes_a, bytes_b = first.token_bytes(), second.token_bytes()
@@ -171,12 +183,18 @@ def align(docs: DataFrame, tokenizers: tuple[ByteLevel, Pieces], text: str = "te
         with_a, with_b = with_a[together], with_b[together]
 
         text_a = np.repeat(np.arange(len(texts)), count[0])
-        group_text = text_a[offsets_of(group_a, n_groups)[:-1]]
-        groups = pa.StructArray.from_arrays([lists(a, offsets_of(group_a, n_groups)), lists(b, offsets_of(group_b, n_groups))], ["a", "b"])
+        each = pc.binary_join_element_wise(joined(a, offsets_of(group_a, n_groups), ","), joined(b, offsets_of(group_b, n_groups), ","), "|")
+        first_group = offsets_of(text_a[offsets_of(group_a, n_groups)[:-1]], len(texts))
         links = np.searchsorted(known, a[with_a] * len(bytes_b) + b[with_b])
-        return [*count, lists(groups, offsets_of(group_text, len(texts))), lists(links, offsets_of(text_a[with_a], len(texts)))]
+        return [*count, np.diff(first_group), joined(each, first_group, ";"), lists(links, offsets_of(text_a[with_a], len(texts)))]
+
+    return add_columns(docs, text, COLUMNS, compute, SLICE_BYTES)
+
 
-    return add_columns(docs, text, COLUMNS, compute)
+def read_groups(groups: Column) -> Column:
+    """``groups`` as an array of ``(a, b)``, each an array of token ids."""
+    told = F.filter(F.split(groups, ";"), lambda g: g != "")
+    return F.transform(told, lambda g: F.struct(*[F.split(F.substring_index(g, "|", n), ",").cast("array<int>").alias(side) for side, n in (("a", 1), ("b", -1))]))
 
 
 def with_link_counts(aligned: DataFrame, tokenizers: tuple[ByteLevel, Pieces]) -> DataFrame:

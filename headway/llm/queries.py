@@ -98,10 +98,8 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     pair = alignment.load(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    groups = F.transform("groups", lambda g: F.concat(F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ",")))
     aligned = alignment.align(table(spark, root, "documents").select("doc_id", "text"), pair).select(
-        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "links",
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(groups, ";"), 256)).otherwise("").alias("groups_sha256"),
+        "doc_id", "n_a", "n_b", "n_groups", "links", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     )
     path = run_dir(spark, "aligned")
     aligned.write.parquet(path)

@@ -78,11 +78,11 @@ def tokenizers():
     return alignment.load(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
 
 
-def restated(text, tokenizers):
+def restated(text, tokenizers, vocabularies):
     """Tokens of both sides between the offsets at which both end, by sets of offsets."""
     sides = []
-    for t in tokenizers:
-        names, at, ends = t.token_bytes(), 0, {}
+    for t, names in zip(tokenizers, vocabularies):
+        at, ends = 0, {}
         ids = t.encode([text])[0] if text else []
         for n, i in enumerate(ids):
             at += len(names[i])
@@ -105,11 +105,12 @@ def test_aligned_tokens(spark, tokenizers, workdir):
     aligned = alignment.align(docs.withColumnRenamed("N_A", "doc_id"), tokenizers)
     aligned.write.parquet(f"{workdir}/aligned")
     aligned = spark.read.parquet(f"{workdir}/aligned")
-    got, counted = rows(aligned, "doc_id"), rows(alignment.with_link_counts(aligned, tokenizers), "doc_id")
+    got, counted = rows(aligned.withColumn("groups", alignment.read_groups(aligned["groups"])), "doc_id"), rows(alignment.with_link_counts(aligned, tokenizers), "doc_id")
 
-    groups = [restated(t, tokenizers) for t in texts]
+    vocabularies = [t.token_bytes() for t in tokenizers]
+    groups = [restated(t, tokenizers, vocabularies) for t in texts]
     assert [[(g["a"], g["b"]) for g in r["groups"]] for r in got] == groups
-    assert [(r["n_a"], r["n_b"]) for r in got] == [tuple(sum(len(g[side]) for g in told) for side in (0, 1)) for told in groups]
+    assert [(r["n_a"], r["n_b"], r["n_groups"]) for r in got] == [(*(sum(len(g[side]) for g in told) for side in (0, 1)), len(told)) for told in groups]
     count = collections.Counter((a[-1], b[-1]) for told in groups for a, b in told)
     highest = collections.Counter()
     for (_, b), n in count.items():
