@@ -14,7 +14,7 @@ counts fit on one machine.
 
 from __future__ import annotations
 
-import os
+import json
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -22,18 +22,20 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from headway.llm.words import add_columns, other_columns, quoted
+from headway.llm.words import add_columns, other_columns, quoted, slices
 
 #: What ``align`` adds to a table.
 COLUMNS = "n_a long, n_b long, n_groups long, groups string, links array<int>"
 #: Text that is tokenized at a time; tokenizers need some hundred bytes for each of it.
 SLICE_BYTES = 256 << 10
+#: How byte-level tokenizers split a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,29 +47,24 @@ def byte_letters() -> dict[str, int]:
 
 @dataclass
 class ByteLevel:
-    """A byte-level BPE tokenizer, from the text of its JSON file."""
+    """A byte-level BPE tokenizer whose tokens are numbered in the order of their merges, from the text of its JSON file."""
 
     definition: str
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks keep all cores busy as it is
-        made = Tokenizer.from_str(self.definition)
-        made.encode_special_tokens = True
-        return made
+    def tokenizer(self) -> tiktoken.Encoding:
+        ranks = {token: n for n, token in enumerate(self.token_bytes())}
+        return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def token_bytes(self) -> list[bytes]:
-        letters, vocabulary = byte_letters(), self.tokenizer.get_vocab()
-        found = [b""] * (1 + max(vocabulary.values()))
-        for token, n in vocabulary.items():
-            found[n] = bytes(letters[c] for c in token)
-        return found
+        letters, vocabulary = byte_letters(), json.loads(self.definition)["model"]["vocab"]
+        return [bytes(letters[c] for c in token) for token in sorted(vocabulary, key=vocabulary.get)]
 
     def __reduce__(self):  # tasks make their own tokenizer
         return ByteLevel, (self.definition,)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        return [self.tokenizer.encode_ordinary(" " + t) for t in texts]
 
 
 @dataclass
@@ -218,7 +215,7 @@ def with_link_counts(aligned: DataFrame, tokenizers: tuple[ByteLevel, Pieces]) -
     names = other_columns(aligned, ["links", *new.names])
 
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "links", 4 << 20) for b in batches):
             links = batch.column("links")
             at = links.offsets.to_numpy()
             values = links.values.to_numpy()[at[0] : at[-1]]

@@ -91,8 +91,10 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
 
 
 def slices(batch, column: str, most_bytes: int) -> Iterator:
-    """The batch or table in runs of rows with at most so many bytes of text, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+    """The batch or table in runs of rows with at most so many bytes of text, or numbers of four bytes, or one row."""
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(sizes, 0)
     total = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False) if isinstance(sizes, pa.Array) else sizes.to_numpy())])
     row = 0
     while row < batch.num_rows:

@@ -122,6 +122,17 @@ def test_aligned_tokens(spark, tokenizers, workdir):
     assert alignment.with_link_counts(aligned.limit(0), tokenizers).count() == 0
 
 
+def test_byte_level_tokens_are_those_of_the_defining_library(tokenizers):
+    from tokenizers import Tokenizer
+
+    random.seed(7)
+    parts = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "a", "don't", "'LL", "'s", "١٢", "½", "é", "e\u0301", "中文", "ß", "_", "...", "😀", "\0", "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 20))) for _ in range(5000)] + ["ab" * 50_000, "中" * 50_000]
+    other = Tokenizer.from_str(tokenizers[0].definition)
+    other.encode_special_tokens = True
+    assert tokenizers[0].encode(texts) == [e.ids for e in other.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+
+
 def test_groups_break_where_both_sides_end():
     order, group = alignment.coalesced(np.array([0, 3, 5, 0, 2, 5]), np.array([3, 5, 9, 2, 5, 9]))
     assert order.tolist() == [0, 3, 4, 1, 2, 5] and group.tolist() == [0, 0, 0, 0, 1, 1]
