@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import catalogue, delays, pings, rollups
 from headway.sources import messages, timetable
+from headway.sources.store import read_store
 from headway.sources.tables import Tables
 
 
@@ -19,11 +20,12 @@ class Inputs:
     together with whatever query uses it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, daily_store: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, daily_store: str | None = None, timetable_store: str | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self.daily_store = daily_store.rstrip("/") if daily_store else None
+        self.timetable_store = timetable_store.rstrip("/") if timetable_store else None
 
     def _stored_daily(self, table: str) -> DataFrame:
         """A daily table written by the rollup jobs (partitioned by agency and date)."""
@@ -62,7 +64,9 @@ class Inputs:
     # timetable and catalogue ---------------------------------------------------
     @cached_property
     def stop_times(self) -> DataFrame:
-        return timetable.typed_stop_times(self.tables.stop_times())
+        """The typed timetable: that of the root's table, or one that was imported into a store."""
+        typed = timetable.typed_stop_times(self.tables.stop_times())
+        return read_store(self.spark, f"{self.timetable_store}/stop_times", typed.schema) if self.timetable_store else typed
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -6,13 +6,15 @@ Without a store it writes to a fresh folder under the session's shared folder.
 
 Idempotence comes from the layout, not from bookkeeping on the driver:
 
-* delay facts are partitioned by ``agency``, ``day`` and ``run_id``, where the
-  run id is a hash of the run's start positions.  A run repeated after a stop
-  (before its positions were saved) starts from the same positions, gets the
-  same id and replaces its own partitions;
-* daily tables are partitioned by ``agency`` and ``date`` and written with
-  dynamic partition overwrite, so a rerun replaces its dates and leaves the
-  others untouched;
+* before a run reads anything, the ranges of offsets it will read are saved as a
+  plan.  After a stop the next run resumes that plan.  Delay facts are partitioned
+  by ``agency``, ``day`` and ``run_id``, a hash of the run's ranges, so what is done
+  again replaces itself;
+* merging puts the runs of an agency day into one copy, and a published list tells
+  readers which copy counts;
+* a run of a daily job writes all three tables beside what is there.  A published list
+  names the version of every agency day, so all tables change together, only for
+  the dates of the run, and a stop leaves readers on the old version;
 * read positions are appended only after the facts are stored, and a saved
   position never goes below the one it resumes from.
 """
@@ -22,6 +24,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,9 @@ from headway.operators import delays, rollups
 from headway.plans.inputs import Inputs
 from headway.sources import messages, offsets, timetable
 from headway.sources.offsets import MARK_SCHEMA, PARTITION_KEY
-from headway.sources.store import checkpointed, exists, overwrite_partitions, read_store, run_dir
+from headway.sources.store import checkpointed, overwrite_partitions, read_store, run_dir
 from headway.sources.tables import read_csv_table
+from headway.sources.versions import publish, published
 
 log = logging.getLogger(__name__)
 
@@ -47,16 +51,38 @@ DAILY_SCHEMAS = {
 }
 
 
+#: Which version of its daily rows counts for each agency day, and the fact runs that they were made from.
+DAILY_VERSIONS = "agency string, date date, version string, runs array<string>"
+#: Fact runs that were merged, and the run that holds their facts now.
+MERGED_RUNS = "agency string, day date, run_id string, merged_into string"
+MERGED = "merged-"
+#: Offset ranges of the runs planned last.  ``facts_from`` is the offset from which on the store has facts of a partition.
+RUN_PLAN = "run int, topic string, partition int, start_offset long, end_offset long, facts_from long"
+
+
 def read_daily(spark: SparkSession, store: str, table: str) -> DataFrame:
     """A stored daily table (empty when nothing was written yet)."""
-    return read_store(spark, f"{store}/{table}", DAILY_SCHEMAS[table])
+    current = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).select("version", *DAILY_PARTITIONS)
+    stored = read_store(spark, f"{store}/{table}", f"{DAILY_SCHEMAS[table]}, version string")
+    return stored.join(current, ["version", *DAILY_PARTITIONS]).select(*[c for c in stored.columns if c != "version"])
 
 
-def read_facts(spark: SparkSession, store: str) -> DataFrame:
-    """The stored delay facts of all runs (empty when nothing was written yet)."""
+def read_runs(spark: SparkSession, store: str) -> DataFrame:
+    """The delay facts that runs stored, whether or not they were merged since, and all merged copies."""
     return read_store(spark, f"{store.rstrip('/')}/stop_delays", delays.STORED_FACT_SCHEMA)
 
 
+def read_facts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored delay facts that count: merged runs from their merged copy (empty when nothing was written yet)."""
+    store, stored = store.rstrip("/"), read_runs(spark, store)
+    merges = published(spark, f"{store}/merged_runs", MERGED_RUNS)
+    gone = merges.select(*FACT_PARTITIONS)
+    copies = merges.select("agency", "day", F.col("merged_into").alias("run_id")).distinct()
+    is_copy = F.startswith("run_id", F.lit(MERGED))
+    listed = stored.filter(is_copy).join(copies, FACT_PARTITIONS, "left_semi")  # a merge that stopped half-way is not
+    return stored.filter(~is_copy).unionByName(listed).join(gone, FACT_PARTITIONS, "left_anti").select(*stored.columns)
+
+
 def _store(spark: SparkSession, job: str, store: str | None) -> str:
     return store.rstrip("/") if store else run_dir(spark, job)
 
@@ -67,13 +93,43 @@ def saved_marks(spark: SparkSession, inp: Inputs, store: str) -> DataFrame:
 
 
 def run_id(ranges: list) -> str:
-    """Stable id of a run: a hash of every partition's start position."""
-    starts = sorted([r["topic"], r["partition"], r["start_offset"]] for r in ranges)
-    return hashlib.sha256(json.dumps(starts).encode()).hexdigest()[:16]
+    """Stable id of a run: a hash of the ranges that it reads."""
+    told = sorted([r["topic"], r["partition"], r["start_offset"], r["end_offset"]] for r in ranges)
+    return hashlib.sha256(json.dumps(told).encode()).hexdigest()[:16]
+
+
+def planned_runs(spark: SparkSession, inp: Inputs, records: DataFrame, store: str, runs: int = 1) -> tuple[list[list[dict]], list[list[dict]]]:
+    """The ranges of every planned run, and of those still to do.
+
+    A plan that a stop left unfinished is resumed as it is.  Otherwise what is unread
+    is cut into ``runs`` parts, and these are saved before any of them is read.
+    """
+    marks = saved_marks(spark, inp, store)
+    saved = {(r["topic"], r["partition"]): r["next_offset"] for r in offsets.saved_positions(marks).collect()}
+    plan = [r.asDict() for r in published(spark, f"{store}/run_plan", RUN_PLAN).collect()]
+
+    def to_do(ranges):
+        return any(r["end_offset"] > max(r["start_offset"], saved.get((r["topic"], r["partition"]), 0)) for r in ranges)
+
+    if not to_do(plan):
+        known = {(r["topic"], r["partition"]): r["facts_from"] for r in plan}
+        spans = offsets.unread_ranges(records, marks).collect()
+        plan = [
+            r | {"run": n + 1, "facts_from": known.get((r["topic"], r["partition"]), s["start_offset"])}
+            for n in range(runs) for r, s in zip(offsets.part_of(spans, n, runs), spans)
+        ]
+        _save_plan(spark, plan, store)
+    numbered = [[r for r in plan if r["run"] == n] for n in sorted({r["run"] for r in plan})]
+    return numbered, [ranges for ranges in numbered if to_do(ranges)]
+
+
+def _save_plan(spark: SparkSession, plan: list[dict], store: str) -> None:
+    names = [part.split()[0] for part in RUN_PLAN.split(", ")]
+    publish(spark.createDataFrame([tuple(r[n] for n in names) for r in plan], RUN_PLAN), f"{store}/run_plan")
 
 
 def hourly_stop_delays(
-    spark: SparkSession, root: str, store: str | None = None, records: DataFrame | None = None
+    spark: SparkSession, root: str, store: str | None = None, records: DataFrame | None = None, timetable_store: str | None = None
 ) -> DataFrame:
     """Incremental delay job: facts from unread records, then the read positions saved.
 
@@ -83,22 +139,33 @@ def hourly_stop_delays(
     (partitioned by agency, day, run_id) and ``unscheduled_arrivals`` under the
     store, then appends to ``offset_marks``.  Returns this run's facts.
     ``records`` replaces the root's log table, e.g. with a bounded Kafka read
-    starting at ``starting_offsets_json`` of the resume positions.
+    starting at ``starting_offsets_json`` of the resume positions, and
+    ``timetable_store`` its timetable with one that ``import_timetable`` stored.
     """
     store = _store(spark, "hourly_stop_delays", store)
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, timetable_store=timetable_store)
     log_records = records if records is not None else inp.messages
-    ranges = offsets.unread_ranges(log_records, saved_marks(spark, inp, store)).collect()
-    rid = _store_facts(inp, log_records, ranges, store)
-    _save_positions(spark, ranges, store)
-    return read_facts(spark, store).filter(F.col("run_id") == rid).select(*delays.FACT_COLUMNS)
+    _, left = planned_runs(spark, inp, log_records, store)
+    done = [_run(inp, log_records, ranges, store) for ranges in left]
+    return read_runs(spark, store).filter(F.col("run_id").isin(done)).select(*delays.FACT_COLUMNS)
+
+
+def _run(inp: Inputs, records: DataFrame, ranges: list, store: str) -> str:
+    """One planned run: its facts stored, then its read positions saved."""
+    rid = _store_facts(inp, records, ranges, store)
+    _save_positions(inp.spark, ranges, store)
+    return rid
 
 
 def _store_facts(inp: Inputs, records: DataFrame, ranges: list, store: str) -> str:
     """Store the facts and unscheduled arrivals of the records in ``ranges``; return the run's id."""
-    rid = run_id(ranges)
     unread = records.filter(offsets.in_ranges(ranges))
-    pings = messages.parse_position_messages(unread, inp.agencies, distinct=False)
+    store_run(inp, messages.parse_position_messages(unread, inp.agencies, distinct=False), run_id(ranges), store)
+    return run_id(ranges)
+
+
+def store_run(inp: Inputs, pings: DataFrame, rid: str, store: str) -> None:
+    """Store the facts and unscheduled arrivals of a run's pings, in place of what the run stored before."""
     scheduled = delays.scheduled_arrivals(delays.first_arrivals(pings), inp.stop_times).persist()
     tag = F.lit(rid).alias("run_id")
     overwrite_partitions(delays.delay_facts(scheduled).select("*", tag), f"{store}/stop_delays", FACT_PARTITIONS)
@@ -106,7 +173,6 @@ def _store_facts(inp: Inputs, records: DataFrame, ranges: list, store: str) -> s
         delays.unscheduled_arrivals(scheduled).select("*", tag), f"{store}/unscheduled_arrivals", FACT_PARTITIONS
     )
     scheduled.unpersist()
-    return rid
 
 
 def _save_positions(spark: SparkSession, ranges: list, store: str) -> None:
@@ -120,55 +186,91 @@ def _save_positions(spark: SparkSession, ranges: list, store: str) -> None:
 def delay_catch_up(spark: SparkSession, root: str, runs: int = 4, store: str | None = None) -> DataFrame:
     """Work off the unread log in ``runs`` incremental runs of bounded size; return their facts with ``run``.
 
-    Every partition's unread span is fixed first and cut into equal parts, one for
-    each run.  A run saves its read positions once its facts are stored, so after a
-    stop at most one run's work is done again, and replaces its own facts.
+    Every partition's unread span is cut into equal parts, one for each run, and the
+    parts are saved before the first run.  A run saves its read positions once its facts
+    are stored.  After a stop, a further call goes on with the run that was not finished
+    and returns what an undisturbed call would have.
     """
     store = _store(spark, "delay_catch_up", store)
     inp = Inputs(spark, root)
-    spans = offsets.unread_ranges(inp.messages, saved_marks(spark, inp, store)).collect()
-    numbers = []
-    for n in range(runs):
-        ranges = offsets.part_of(spans, n, runs)
-        if any(r["end_offset"] > r["start_offset"] for r in ranges):
-            numbers.append((_store_facts(inp, inp.messages, ranges, store), n + 1))
-            _save_positions(spark, ranges, store)
-    made = F.broadcast(spark.createDataFrame(numbers, "run_id string, run int"))
-    return read_facts(spark, store).join(made, "run_id").select("run", *delays.FACT_COLUMNS)
+    planned, left = planned_runs(spark, inp, inp.messages, store, runs)
+    for ranges in left:
+        _run(inp, inp.messages, ranges, store)
+    numbers = [(run_id(ranges), ranges[0]["run"]) for ranges in planned] if left else []
+    made = F.broadcast(spark.createDataFrame(numbers, "run_id string, run int"))  # one row per run
+    return read_runs(spark, store).join(made, "run_id").select("run", *delays.FACT_COLUMNS)
+
+
+def merge_runs(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the runs of every agency day into one copy with one fact per key.
+
+    Returns ``runs``, ``stored_facts`` and ``merged_facts`` per agency day: how many
+    copies there were, their facts, and those left.  Readers see the runs until all
+    merged copies are complete, and then only those.  Days with one copy are left alone.
+    """
+    facts = read_facts(spark, store)
+    day = ["agency", "day"]
+    held = checkpointed(facts.groupBy(*day).agg(
+        F.sort_array(F.collect_set("run_id")).alias("ids"), F.count(F.lit(1)).alias("stored_facts")
+    ))
+    several = held.filter(F.size("ids") > 1).select(*day, "ids", F.concat(F.lit(MERGED), F.sha2(F.array_join("ids", ","), 256)).alias("merged_into"))
+    merged = delays.dedupe_facts(facts.join(several, day, "left_semi")).join(several.drop("ids"), day)
+    overwrite_partitions(merged.withColumnRenamed("merged_into", "run_id"), f"{store}/stop_delays", FACT_PARTITIONS)
+    merges = published(spark, f"{store}/merged_runs", MERGED_RUNS)
+    publish(merges.unionByName(several.select(*day, F.explode("ids").alias("run_id"), "merged_into")), f"{store}/merged_runs")
+    left = read_facts(spark, store).groupBy(*day).agg(F.count(F.lit(1)).alias("merged_facts"))
+    return held.join(left, day).select(*day, F.size("ids").cast("long").alias("runs"), "stored_facts", "merged_facts")
+
+
+def delay_store_compaction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge a fact store's many runs; without a store, the one that hourly runs over the whole log leave."""
+    if store is None:
+        store = run_dir(spark, "delay_store_compaction")
+        hourly = hourly_batches(Inputs(spark, root)).withColumn("run_id", F.date_format("batch", "yyyyMMddHH")).drop("batch")
+        overwrite_partitions(hourly, f"{store}/stop_delays", FACT_PARTITIONS)
+    return merge_runs(spark, store.rstrip("/"))
 
 
 def rollup_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Read what is new in the log and bring the daily tables up to date for the agency days it touches.
 
-    A store without daily tables is first filled from the records before the read
-    positions.  Touched dates are computed anew from all stored facts, of which only
-    their partitions are read.  Positions are saved last: a run that stops
-    earlier is done again in full.  Returns the touched agency days, with their trips and
-    mean delay before and after.
+    Facts of records from before the store's first run are added first.  Then every
+    agency day is computed anew, from all its stored facts, that has facts of a run
+    which its daily rows were not made from, whichever job stored them.  Returns these
+    agency days, with their trips and mean delay before and after.
     """
     store = _store(spark, "rollup_refresh", store)
     inp = Inputs(spark, root)
-    ranges = offsets.unread_ranges(inp.messages, saved_marks(spark, inp, store)).collect()
-    if not exists(spark, f"{store}/{DAILY_TABLES[-1]}"):
-        past = [r.asDict() | {"start_offset": 0, "end_offset": r["start_offset"]} for r in ranges]
-        _store_facts(inp, inp.messages, past, store)
-        _write_daily(delays.dedupe_facts(read_facts(spark, store)), store)
-    rid = _store_facts(inp, inp.messages, ranges, store)
-    facts = read_facts(spark, store)
-    touched = checkpointed(facts.filter(F.col("run_id") == rid).select("agency", "day").distinct())
-    dates = touched.withColumnRenamed("day", "date")
-    daily = read_daily(spark, store, "agency_mean_delay")
-    before = checkpointed(dates.join(daily, DAILY_PARTITIONS, "left").select(
+    planned, left = planned_runs(spark, inp, inp.messages, store)
+    past = [r | {"start_offset": 0, "end_offset": r["facts_from"]} for r in planned[0]] if planned else []
+    if any(r["end_offset"] for r in past):
+        rid = _store_facts(inp, inp.messages, past, store)
+        known = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).withColumnRenamed("date", "day")
+        facts = read_facts(spark, store).filter(F.col("run_id") == rid).join(known, ["agency", "day"], "left_anti")
+        _write_daily(delays.dedupe_facts(facts), store, _runs_of_days(facts))
+        _save_plan(spark, [r | {"facts_from": 0} for ranges in planned for r in ranges], store)
+    for ranges in left:
+        _run(inp, inp.messages, ranges, store)
+
+    facts = read_runs(spark, store).filter(~F.startswith("run_id", F.lit(MERGED)))
+    used = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).select(*DAILY_PARTITIONS, F.col("runs").alias("used"))
+    runs = checkpointed(_runs_of_days(facts).join(used, DAILY_PARTITIONS, "left").filter(~F.col("runs").eqNullSafe(F.col("used"))).drop("used"))
+    before = checkpointed(runs.join(read_daily(spark, store, "agency_mean_delay"), DAILY_PARTITIONS, "left").select(
         *DAILY_PARTITIONS, F.col("total_trips").alias("old_trips"), F.col("mean_delay").alias("old_mean_delay")
     ))
-    _write_daily(delays.dedupe_facts(facts.join(F.broadcast(touched), ["agency", "day"], "left_semi")), store)
-    _save_positions(spark, ranges, store)
+    touched = runs.select("agency", F.col("date").alias("day"))
+    _write_daily(delays.dedupe_facts(read_facts(spark, store).join(touched, ["agency", "day"], "left_semi")), store, runs)
     after = read_daily(spark, store, "agency_mean_delay")
     return before.join(after, DAILY_PARTITIONS).select(
         *DAILY_PARTITIONS, "old_trips", "old_mean_delay", "total_trips", "mean_delay", "std_delay"
     )
 
 
+def _runs_of_days(facts: DataFrame) -> DataFrame:
+    """The runs that stored facts of each agency day."""
+    return facts.groupBy("agency", F.col("day").alias("date")).agg(F.sort_array(F.collect_set("run_id")).alias("runs"))
+
+
 def import_timetable(spark: SparkSession, folders: dict[str, str], store: str | None = None) -> DataFrame:
     """Read agencies' published timetable files; return every scheduled stop with its trip, route and stop names.
 
@@ -224,10 +326,19 @@ def deduped_delay_facts(
     return delays.dedupe_facts(facts, first_day, last_day)
 
 
-def _write_daily(facts: DataFrame, store: str) -> None:
+def _write_daily(facts: DataFrame, store: str, runs: DataFrame | None = None) -> None:
+    """Replace the daily rows of all agency days with facts, in all three tables at once.
+
+    ``runs`` tells the fact runs that the facts of each day come from, if they are known.
+    """
+    version = F.lit(f"v{uuid.uuid4().hex}").alias("version")
     facts = facts.persist()  # all three tables come from them
     for name, df in rollups.daily_tables(facts).items():
-        overwrite_partitions(df, f"{store}/{name}", DAILY_PARTITIONS)
+        overwrite_partitions(df.select("*", version), f"{store}/{name}", ["version", *DAILY_PARTITIONS])
+    days = facts.select("agency", F.col("day").alias("date")).distinct()
+    made = days.join(runs, DAILY_PARTITIONS, "left") if runs is not None else days.select("*", F.lit(None).cast("array<string>").alias("runs"))
+    others = published(facts.sparkSession, f"{store}/daily_versions", DAILY_VERSIONS).join(days, DAILY_PARTITIONS, "left_anti")
+    publish(others.unionByName(made.select("*", version)), f"{store}/daily_versions")
     facts.unpersist()
 
 

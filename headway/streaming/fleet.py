@@ -15,8 +15,10 @@ states of marked vehicles are taken from the log itself whenever they change,
 so a ping may arrive any time late; only vehicles with such pings pay for it.
 
 The state row of every vehicle touched by a micro-batch is published to a
-changelog table, partitioned by batch id and replaced on replay; readers take the
-newest version per vehicle.
+changelog table, partitioned by batch id.  The state table that a live map polls is
+a snapshot of all vehicles with the few batches since on top; a pointer, replaced
+once a batch is complete, names both.  A poll thus reads as much after ten
+thousand micro-batches as after ten, and never half a batch.
 
 Spark's state store versions the state with the checkpoint, so a restart or a
 replayed micro-batch leaves the state unchanged.
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,10 +41,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from headway.operators import pings as ping_ops
 from headway.operators import tracking
 from headway.sources import messages
-from headway.sources.store import overwrite_partitions, read_store, run_dir
+from headway.sources.store import read_store, run_dir
+from headway.sources.versions import pointer, set_pointer
 from headway.streaming.sources import table_stream
 
 HORIZON_S = 12 * 3600
+#: Micro-batches that may lie on top of a snapshot of all vehicles before a new one is made.
+MOST_CHANGES = 16
 
 _BUFFER_COLUMNS = [f.name for f in tracking.GATE_SCHEMA.fields]
 
@@ -212,7 +218,11 @@ def tracked_states(records: DataFrame, agencies: DataFrame, horizon_s: int = HOR
 
 
 def publish_states(states: DataFrame, batch_id: int, log: Callable[[], DataFrame], agencies: DataFrame, store: str) -> None:
-    """Append one micro-batch's changed states to the changelog (replaced on replay)."""
+    """Add one micro-batch's changed states to the changelog and the state table; a replayed batch changes nothing."""
+    spark = states.sparkSession
+    head = pointer(spark, f"{store}/states") or {"snapshot": None, "changes": [], "last": -1}
+    if batch_id <= head["last"]:
+        return
     states = states.persist()
     late = states.filter("late_pings > 0").select("agency", "vehicle_id", "late_pings")
     if not late.isEmpty():
@@ -222,8 +232,33 @@ def publish_states(states: DataFrame, batch_id: int, log: Callable[[], DataFrame
         changed = states.filter("late_pings = 0").unionByName(mended)
     else:
         changed = states
-    overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{store}/changelog", ["batch_id"])
+    changed.write.mode("overwrite").parquet(f"{store}/changelog/batch_id={batch_id}")
     states.unpersist()
+    head = {"snapshot": head["snapshot"], "changes": [*head["changes"], batch_id], "last": batch_id}
+    if len(head["changes"]) > MOST_CHANGES:
+        _read_states(spark, store, head).write.mode("overwrite").parquet(f"{store}/states/{batch_id}")
+        head = {"snapshot": batch_id, "changes": [], "last": batch_id}
+    set_pointer(spark, f"{store}/states", head)
+
+
+def _read_states(spark: SparkSession, store: str, head: dict) -> DataFrame:
+    """The newest state of each vehicle in a snapshot and the changes since."""
+    schema = T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    changes = [f"{store}/changelog/batch_id={n}" for n in head["changes"]]
+    parts = [spark.read.schema(schema).option("basePath", f"{store}/changelog").parquet(*changes)] if changes else []
+    if head["snapshot"] is not None:
+        snapshot = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{store}/states/{head['snapshot']}")
+        parts.append(snapshot.withColumn("batch_id", F.lit(-1).cast("long")))
+    newest = F.max_by(F.struct(*OUTPUT_SCHEMA.names[2:]), F.col("batch_id"))
+    return reduce(DataFrame.unionByName, parts).groupBy(*tracking.VEHICLE).agg(newest.alias("s")).select(*tracking.VEHICLE, "s.*")
+
+
+def vehicle_states(spark: SparkSession, store: str) -> DataFrame:
+    """The stored state of each vehicle, as of the newest complete micro-batch (none before the first)."""
+    store = store.rstrip("/")
+    head = pointer(spark, f"{store}/states")
+    states = _read_states(spark, store, head) if head else spark.createDataFrame([], OUTPUT_SCHEMA)
+    return states.select(*STATE_COLUMNS)
 
 
 def read_changelog(spark: SparkSession, store: str) -> DataFrame:
@@ -272,7 +307,7 @@ def live_fleet_tracking(spark: SparkSession, root: str, store: str | None = None
     store = store.rstrip("/") if store else run_dir(spark, "live_fleet_tracking")
     tables = Tables(spark, root)
     run_tracking(spark, table_stream(spark, root, max_files_per_trigger), tables.position_messages, tables.agencies(), store)
-    return current_states(read_changelog(spark, store))
+    return vehicle_states(spark, store)
 
 
 def live_state_changelog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -295,7 +330,7 @@ def live_view_from_states(spark: SparkSession, root: str, store: str | None = No
         store = run_dir(spark, "live_view_from_states")
         live_fleet_tracking(spark, root, store)
     inp = Inputs(spark, root)
-    states = current_states(read_changelog(spark, store))
+    states = vehicle_states(spark, store)
     newest = states.groupBy("agency").agg(F.max("last_timestamp").alias("_newest"))  # one row per agency
     at = F.col("_newest") if as_of is None else F.lit(as_of)
     live = tracking.active(states.join(F.broadcast(newest), "agency"), at).drop("_newest")

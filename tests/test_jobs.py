@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from headway.plans import jobs
 from headway.plans import queries as q
 from headway.sources import offsets
+from headway.sources.tables import Tables
 from tests.conftest import close, rows
 
 MSG = "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
@@ -153,3 +155,91 @@ def test_refresh_equals_backfill(spark, sf001, workdir):
     first = tables(store)
     assert first == {t: close(r) for t, r in tables(workdir + "/all").items()}
     assert jobs.rollup_refresh(spark, sf001, store).count() == 0 and tables(store) == first
+
+
+def stopped(*args):
+    raise InterruptedError
+
+
+def test_catch_up_goes_on_after_a_stop(spark, sf001, workdir, monkeypatch):
+    key = ("run", "agency", "day", "trip_id", "stop_id", "stop_sequence")
+    whole = rows(jobs.delay_catch_up(spark, sf001, store=workdir + "/whole"), *key)
+    with monkeypatch.context() as m:  # the first run stores its facts, but not its positions
+        m.setattr(jobs, "_save_positions", stopped)
+        with pytest.raises(InterruptedError):
+            jobs.delay_catch_up(spark, sf001, store=workdir + "/parts")
+    assert rows(jobs.delay_catch_up(spark, sf001, store=workdir + "/parts"), *key) == whole
+    assert jobs.read_facts(spark, workdir + "/parts").count() == len(whole)
+    assert jobs.delay_catch_up(spark, sf001, store=workdir + "/parts").count() == 0
+
+
+def daily_tables(spark, store):
+    daily = {t: jobs.read_daily(spark, store, t) for t in jobs.DAILY_TABLES}
+    return {t: rows(d, *[c for c in d.columns if c.endswith("_id")], "agency", "date") for t, d in daily.items()}
+
+
+def test_refresh_covers_all_jobs_of_a_store(spark, sf001, workdir):
+    store = workdir + "/one"
+    hourly = jobs.hourly_stop_delays(spark, sf001, store).select("agency", "day").distinct().count()
+    jobs.daily_rollup_job(spark, sf001, store=store)
+    jobs.delay_catch_up(spark, sf001, runs=8, store=store)
+    jobs.merge_runs(spark, store)
+    assert jobs.rollup_refresh(spark, sf001, store).count() >= hourly > 0
+    jobs.rollup_backfill(spark, sf001, workdir + "/all")
+    assert daily_tables(spark, store) == {t: close(r) for t, r in daily_tables(spark, workdir + "/all").items()}
+    assert jobs.rollup_refresh(spark, sf001, store).count() == 0
+
+
+def test_a_stop_between_daily_tables_shows_the_old_version(spark, sf001, workdir, monkeypatch):
+    store = workdir + "/daily"
+    jobs.rollup_backfill(spark, sf001, store)
+    before, write, calls = daily_tables(spark, store), jobs.overwrite_partitions, []
+
+    def once(*args):
+        calls.append(args) or len(calls) < 2 or stopped()
+        write(*args)
+
+    facts = q.stop_delay_facts(spark, sf001).withColumn("delay_seconds", F.lit(7.0))
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "overwrite_partitions", once)
+        with pytest.raises(InterruptedError):
+            jobs._write_daily(facts, store)
+    assert daily_tables(spark, store) == before
+    jobs._write_daily(facts, store)
+    assert {r["mean_delay"] for t in daily_tables(spark, store).values() for r in t} == {7.0}
+
+
+def test_merged_runs(spark, sf001, workdir, monkeypatch):
+    store, key = workdir + "/facts", ("agency", "day", "trip_id", "stop_id", "stop_sequence")
+    jobs.overwrite_partitions(jobs.hourly_batches(jobs.Inputs(spark, sf001)).withColumnRenamed("batch", "run_id").withColumn("run_id", F.date_format("run_id", "yyyyMMddHH")), store + "/stop_delays", jobs.FACT_PARTITIONS)
+    facts = jobs.read_facts(spark, store)
+    stored = facts.count()
+    with monkeypatch.context() as m:  # merged copies are there, but not yet published
+        m.setattr(jobs, "publish", stopped)
+        with pytest.raises(InterruptedError):
+            jobs.merge_runs(spark, store)
+    assert jobs.read_facts(spark, store).count() == stored
+    told = rows(jobs.merge_runs(spark, store))
+    want = rows(q.stop_delay_facts(spark, sf001), *key)
+    assert rows(jobs.read_facts(spark, store).select(*jobs.delays.FACT_COLUMNS), *key) == want
+    assert sum(r["stored_facts"] for r in told) == stored and sum(r["merged_facts"] for r in told) == len(want)
+    assert all(r["runs"] == 1 and r["stored_facts"] == r["merged_facts"] for r in rows(jobs.merge_runs(spark, store)))
+    assert jobs.read_facts(spark, store).count() == len(want)
+    # facts of a later run are merged in
+    facts.limit(5).withColumn("run_id", F.lit("later")).transform(lambda d: jobs.overwrite_partitions(d, store + "/stop_delays", jobs.FACT_PARTITIONS) or d)
+    assert sum(r["runs"] > 1 for r in rows(jobs.merge_runs(spark, store))) > 0
+    assert rows(jobs.read_facts(spark, store).select(*jobs.delays.FACT_COLUMNS), *key) == want
+
+
+def test_hourly_run_with_an_imported_timetable(spark, sf001, workdir):
+    key = ("agency", "day", "trip_id", "stop_id", "stop_sequence")
+    tables = Tables(spark, sf001)
+    folders = {}
+    for name in ("trips", "routes", "stops", "stop_times"):
+        table = getattr(tables, name)()
+        for agency in sorted(r[0] for r in table.select("agency").distinct().collect()):
+            folders[agency] = f"{workdir}/{agency}"
+            table.filter(F.col("agency") == agency).drop("agency").write.csv(f"{workdir}/{agency}/{name}.txt", header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    jobs.import_timetable(spark, folders, workdir + "/timetable")
+    got = jobs.hourly_stop_delays(spark, sf001, workdir + "/a", timetable_store=workdir + "/timetable")
+    assert rows(got, *key) == rows(jobs.hourly_stop_delays(spark, sf001, workdir + "/b"), *key)

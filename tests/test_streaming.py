@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from headway.operators import delays
 from headway.plans import queries as q
 from headway.sources.tables import Tables
+from headway.sources.versions import pointer
 from headway.streaming import delays as stream_delays
 from headway.streaming import fleet
 from headway.streaming.sources import log_files_stream
@@ -51,3 +52,24 @@ def test_stream_fleet_equals_batch(spark, sf001, workdir):
     want = q.live_fleet_state(spark, sf001)
     key = ("agency", "vehicle_id")
     assert rows(got.select(*want.columns), *key) == rows(want, *key)
+
+
+def test_state_table_stays_small_and_whole(spark, sf001, workdir, monkeypatch):
+    monkeypatch.setattr(fleet, "MOST_CHANGES", 3)
+    _log_in_receipt_order(spark, sf001, workdir + "/log", pieces=9)
+    store, tables = workdir + "/fl", Tables(spark, sf001)
+    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 1), tables.position_messages, tables.agencies(), store)
+    want, key = rows(q.live_fleet_state(spark, sf001), "agency", "vehicle_id"), ("agency", "vehicle_id")
+    assert rows(fleet.vehicle_states(spark, store), *key) == want
+    head = pointer(spark, store + "/states")
+    assert head["last"] == 8 and head["snapshot"] == 7 and head["changes"] == [8]
+    assert not any("changelog/batch_id=" + str(n) in f for f in fleet.vehicle_states(spark, store).inputFiles() for n in range(8))
+
+    states = fleet.vehicle_states(spark, store).withColumn("late_pings", F.lit(0).cast("long"))
+    moved = states.withColumn("lat", F.lit(0.0))
+    fleet.publish_states(moved, 8, tables.position_messages, tables.agencies(), store)  # replayed: already published
+    assert rows(fleet.vehicle_states(spark, store), *key) == want
+    moved.limit(1).write.parquet(store + "/changelog/batch_id=9")  # stopped before the pointer was replaced
+    assert rows(fleet.vehicle_states(spark, store), *key) == want
+    fleet.publish_states(moved, 9, tables.position_messages, tables.agencies(), store)
+    assert {r["lat"] for r in rows(fleet.vehicle_states(spark, store))} == {0.0}
