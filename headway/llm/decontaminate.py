@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.words import LETTER_OR_DIGIT, Words, add_columns, split_words
+from headway.llm.words import LETTER_OR_DIGIT, Words, add_columns, other_columns, quoted, split_words
 from headway.sources.store import checkpointed
 
 #: Consecutive words of an item that count as a copied passage.
@@ -194,7 +194,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
     spans = F.concat(*[f"__spans{n}" for n in range(len(parts))])
     hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["begin"], s["end"] - 1))))
     items = F.array_sort(F.array_distinct(F.concat(*[f"__items{n}" for n in range(len(parts))])))
-    kept = [f"`{c}`" for c in docs.columns if c not in ("n_words", "n_hit", "items")]
+    kept = [quoted(c) for c in other_columns(docs, ("n_words", "n_hit", "items"))]
     return found.select(*kept, "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("items"))
 
 
@@ -223,4 +223,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text",
             left = np.array(sorted(changed), np.int64)
         return [pa.array(out, pa.string())]
 
-    return add_columns(docs, text, f"`{text}` string", cut).select(*docs.columns)
+    return add_columns(docs, text, f"`{text}` string", cut).select(*map(quoted, docs.columns))

@@ -120,12 +120,12 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
 
     ``SAMPLE_ROWS`` documents of each language are drawn by a hash of ``key``, and equal
     slices of them make up its ``sample_bytes``, so no single document stands for a
-    language.  Rows with a null language, key or text are left out.
+    language.  Rows with a null language, key or text are left out; repeated ones count once.
     """
     known = docs.filter(F.col(lang).isNotNull() & F.col(key).isNotNull() & F.col(text).isNotNull())
     drawn = W.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    keys = known.select(key, lang).withColumn("__n", F.row_number().over(drawn)).filter(F.col("__n") <= SAMPLE_ROWS)
-    chosen = known.select(key, text).join(F.broadcast(keys), key)
+    keys = known.select(key, lang).distinct().withColumn("__n", F.row_number().over(drawn)).filter(F.col("__n") <= SAMPLE_ROWS)
+    chosen = known.select(key, text).join(F.broadcast(keys), key).dropDuplicates([lang, "__n"])
     middle = F.greatest(F.lit(1), F.floor((F.length(text) - sample_bytes) / 2)).cast("int")
     rows = chosen.select(lang, "__n", F.substr(text, middle, F.lit(sample_bytes))).collect()
     texts: dict[str, list] = {}

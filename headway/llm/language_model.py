@@ -1,11 +1,15 @@
 """Log-probabilities of documents under a word model learned from the corpus.
 
 The model is a weighted backoff automaton.  A state is the context read so far, up
-to ``order - 1`` tokens that occur in the training texts.  An arc reads the next
-token at its share of what followed the context there; a failure arc charges for a
-token that never followed and moves on to the next shorter context, down to the
-single words.  A text is scored in one pass from left to right that carries the
-state.
+to ``order - 1`` tokens that occur in the training texts.  An arc reads a token that
+followed the context there; a failure arc charges for one that never did and moves on to
+the next shorter context, down to the single words.  A text is scored in one pass from
+left to right that carries the state.
+
+To the counts of what followed a context, further ones are added, which the next shorter
+context deals out; their number grows with the context's own count, as the variety of
+what follows it does.  The weights of a state's arcs, and of all that its failure arc
+leads to, thus sum to 1.
 
 Counts cover the whole corpus and no machine holds them all.  Documents are dealt
 to blocks of bounded size.  Each block counts its distinct n-grams and sends them,
@@ -13,11 +17,6 @@ as sorted hashes, to ranges of hashes where totals are summed; the totals return
 the blocks that asked, in the order asked, so that each block holds the part of the
 automaton that its texts can reach.  Frequent words are merged within a block before
 anything moves and their n-grams spread over all ranges.
-
-What a failure costs depends on how often the whole corpus has a token just once after
-contexts as frequent.  That is known only when all blocks have their totals, so texts
-are first scored without it, with a note of the arcs they took, and the rates are
-filled in at the end.
 """
 
 from __future__ import annotations
@@ -30,14 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.words import MIX, NOT_SPACE, mixed, slices, split_words
-from headway.sources.store import run_dir
 
 #: Tokens of the longest n-gram, and bytes of text in a block.
-ORDER, BLOCK_BYTES = 2, 12 << 20
+ORDER, BLOCK_BYTES = 3, 12 << 20
 #: Added to every count of a single token.
 ADDED = 0.1
-#: Contexts are classed by the bits of their count when rates of unseen tokens are taken.
-CLASSES = 40
+#: A context that occurred c times gets ``PRIOR * c ** GROWTH`` further counts from the next shorter one.
+PRIOR, GROWTH = 4.0, 0.75
 #: Hash of the token that ends every text.
 END = np.uint64(1)
 
@@ -85,10 +83,6 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def count_class(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts.astype(float))[1]
-
-
 def score(
     docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", order: int = ORDER, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -98,8 +92,7 @@ def score(
     null text has the end alone.  The model learns from rows where ``training``
     holds.  ``base_score`` is the log10 probability under single tokens, each
     count raised by ``ADDED``, and ``score`` that under the automaton.  Keys
-    should be distinct: rows of one key are scored in one block.  The scores are
-    computed at once and kept in a fresh folder of the shared one.
+    should be distinct: rows of one key are scored in one block.
     """
     size = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
     blocks = 1 + size // block_bytes
@@ -131,10 +124,9 @@ def score(
         for k, c in zip(keys, table["counts"], strict=True):
             sums[np.searchsorted(known, k)] += unpacked(c.as_py(), np.uint32)
         single = sums[known & np.uint64(3) == 0]
-        rest = [0] * (len(table) - 1)  # a range tells its sums to one block only
         return pa.table({
             "block": table["block"], "range": table["range"],
-            "tokens": pa.array([int(single.sum()), *rest], pa.int64()), "kinds": pa.array([int((single > 0).sum()), *rest], pa.int64()),
+            "tokens": pa.array([int(single.sum())] * len(table), pa.int64()), "kinds": pa.array([int((single > 0).sum())] * len(table), pa.int64()),
             "counts": pa.array([packed(sums[np.searchsorted(known, k)]) for k in keys], pa.binary()),
         })
 
@@ -143,69 +135,37 @@ def score(
         asked = distinct(keys)
         counts = np.concatenate([unpacked(c.as_py(), np.int64) for c in totals.sort_by("range")["counts"]])
         seen = [np.where(k > 0, counts[np.minimum(np.searchsorted(asked, k), len(asked) - 1)], 0) for k in keys]
-        begun, ended = traverse(seen, first)
-
-        # How often a token is the only one of its kind after a context, by the context's count.
-        taught = np.repeat(texts["training"].to_numpy(), np.diff(first))
-        tally = np.zeros((2, CLASSES), np.int64)
-        weights = np.where(ended == 0, np.log10(seen[0] + ADDED), 0.0)
-        used = np.full((len(keys) - 1, len(taught)), -1, np.int16)
-        for n, (short, long) in enumerate(zip(seen, seen[1:], strict=False), 1):
-            context = np.concatenate([[0], short[:-1]])
-            classes = count_class(context)
-            learned = taught & (keys[n] > 0)
-            tally += np.stack([np.bincount(classes[learned & some], minlength=CLASSES) for some in (True, long == 1)])
-            taken, failed = ended == n, (begun >= n) & (ended < n)
-            weights[taken] += np.log10(long[taken] / context[taken])
-            used[n - 1] = np.where(taken, classes, np.where(failed, CLASSES + classes, -1))
-        alone = np.add.reduceat((ended == 0).astype(np.int64), first[:-1])
-        rates, times, at = uses(used, first)
-        rest = len(texts) - 1
-        told = [totals["tokens"].to_numpy().sum(), totals["kinds"].to_numpy().sum(), *tally.ravel()]
+        tokens, kinds = (int(totals[c].to_numpy().sum()) for c in ("tokens", "kinds"))
+        base = (seen[0] + ADDED) / (tokens + ADDED * (kinds + 1))
+        scores = np.log10(automaton_weights(seen, first, base))
         return pa.table({
             "key": texts["key"], "n_tokens": np.diff(first), "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), first[:-1]),
-            "base": np.add.reduceat(np.log10(seen[0] + ADDED), first[:-1]), "weight": np.add.reduceat(weights, first[:-1]), "alone": alone,
-            "rates": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(rates, pa.int32())),
-            "times": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(times, pa.int32())),
-            "told": pa.array([list(map(int, told)), *[None] * rest], pa.list_(pa.int64())),
+            "train_tokens": np.full(len(texts), tokens), "base_score": np.add.reduceat(np.log10(base), first[:-1]),
+            "score": np.add.reduceat(scores, first[:-1]),
         })
 
     counted = dealt.groupBy("block").applyInArrow(count, "range int, block int, keys binary, counts binary")
     totals = counted.groupBy("range").applyInArrow(total, "block int, range int, tokens long, kinds long, counts binary")
     kind = docs.schema[key].dataType.simpleString()
-    fields = f"key {kind}, n_tokens long, n_known long, base double, weight double, alone long, rates array<int>, times array<int>, told array<long>"
-    path = run_dir(docs.sparkSession, "word_model")
-    dealt.groupBy("block").cogroup(totals.repartition(blocks, "block").groupBy("block")).applyInArrow(run, fields).write.parquet(path)
-    scored = docs.sparkSession.read.schema(fields).parquet(path)
-
-    sums = scored.filter("told is not null").agg(*[F.sum(F.col("told")[n]) for n in range(2 + 2 * CLASSES)]).first()
-    tokens, kinds, *tally = (x or 0 for x in sums)
-    followed, once = np.array(tally, float).reshape(2, CLASSES)
-    unseen = (once + 0.5) / (followed + 1)
-    costs = F.array(*[F.lit(float(x)) for x in np.log10(np.concatenate([1 - unseen, unseen]))])
-    spent = F.zip_with("rates", "times", lambda rate, times: F.get(costs, rate) * times)
-    whole = F.lit(float(np.log10(tokens + ADDED * (kinds + 1))))
-    return scored.select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("weight") - F.col("alone") * whole + F.aggregate(spent, F.lit(0.0), lambda a, b: a + b)).alias("score"),
-    )
-
-
-def uses(used: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which rates each text uses and how often, and where each text's begin; -1 in ``used`` stands for none."""
-    width, rates, times, sizes = 2 * CLASSES, [], [], []
-    for a in range(0, len(first) - 1, 4096):  # a full table of all texts would outgrow short ones
-        at = first[a : a + 4097]
-        text = np.repeat(np.arange(len(at) - 1), np.diff(at)) * width
-        table = np.zeros((len(at) - 1) * width, np.int64)
-        for row in used[:, at[0] : at[-1]]:
-            table += np.bincount((text + row)[row >= 0], minlength=len(table))
-        held = np.flatnonzero(table)
-        rates.append(held % width)
-        times.append(table[held])
-        sizes.append(np.bincount(held // width, minlength=len(at) - 1))
-    return np.concatenate(rates), np.concatenate(times), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    fields = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scored = dealt.groupBy("block").cogroup(totals.repartition(blocks, "block").groupBy("block")).applyInArrow(run, fields)
+    return scored.withColumnRenamed("key", key)
+
+
+def automaton_weights(seen: list[np.ndarray], first: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """The weight at which the automaton reads each token: its arc, and the failures before it.
+
+    ``seen[n]`` is how often each token occurred after the ``n`` before it, ``base`` its
+    weight without context.
+    """
+    begun, ended = traverse(seen, first)
+    weights, failures = base, np.ones(len(base))
+    for n, (short, long) in enumerate(zip(seen, seen[1:], strict=False), 1):
+        context = np.maximum(np.concatenate([[0], short[:-1]]), 1)  # how often the n tokens before occurred, each time with a token after them
+        added = PRIOR * context**GROWTH
+        weights = np.where(ended >= n, (long + added * weights) / (context + added), weights)
+        failures = np.where((begun >= n) & (ended < n), failures * added / (context + added), failures)
+    return weights * failures
 
 
 def traverse(seen: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

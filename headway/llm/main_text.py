@@ -4,8 +4,9 @@ A page is parsed into its element tree.  Every node has a text density, its
 characters for each tag below it, adjusted for links: characters that lie inside
 anchors count against it, the more so where the page as a whole has few links.
 The sum of a node's children's densities is largest where much prose lies side by
-side, and that node leads to the article: the path from it up to the body is followed
-as long as the nodes on it are no less dense than the body itself.
+side, and that node leads to the article.  On the path from it up to the body, nodes no
+less dense than the body are taken whole.  Of the others, what lies beside the path
+joins the article if it is prose of its own: a heading, a first paragraph, a further section.
 
 Scripts and the like are left out before the densities are taken.  So are menus,
 forms, comments and other parts that an element, role, class or id tells to lie beside
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ DROPPED = frozenset("title script style noscript template iframe object svg canv
 #: Elements that lie beside an article, or around it on some pages.
 BESIDE = frozenset("head nav footer aside form dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text.
+PROSE = HEADINGS | frozenset("p blockquote pre li dd td figcaption".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption "
@@ -55,10 +59,11 @@ class Node:
     ``beside`` tells that it seems to lie beside the article, ``names`` by which class, id and role.
     """
 
-    __slots__ = ("beside", "chars", "children", "density", "dropped", "link_chars", "link_tags", "names", "parent", "parts", "tag", "tags")
+    __slots__ = ("beside", "block", "chars", "children", "density", "dropped", "link_chars", "link_tags", "names", "parent", "parts", "tag", "tags")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False, beside: bool = False, names: str = ""):
         self.tag, self.parent, self.dropped, self.beside, self.names = tag, parent, dropped, beside, names
+        self.block = self if parent is None or tag in BLOCKS or tag in DROPPED or tag in BESIDE else parent.block  # the nearest that is one
         self.parts, self.children = [], []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -70,30 +75,31 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.open = Counter()  # elements around the place reached, by tag
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:  # a paragraph, and what is open inside it, ends where the next block begins
-            node = self.at
-            while node.parent and node.tag not in BLOCKS and node.tag not in DROPPED and node.tag not in BESIDE:
-                node = node.parent
+            node = self.at.block
             if node.tag == "p" or node.tag == tag == "li":
-                self.at = node.parent
+                self.close_to(node)
         told_by = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id repeats its words
         names = " ".join(v for k, v in attrs if v and k in told_by)
-        beside = tag in BESIDE or tag == "header" and not self.inside("article", "main") or bool(names) and tag != "main" and bool(NOT_PROSE.search(names))
+        apart = tag == "header" and not self.open["article"] and not self.open["main"]
+        beside = tag in BESIDE or apart or bool(names) and tag != "main" and bool(NOT_PROSE.search(names))
         node = Node(tag, self.at, tag in DROPPED, beside and tag != "article", names if beside else "")
         self.at.parts.append(node)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
-    def inside(self, *tags: str) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
+    def close_to(self, node: Node) -> None:
+        """Ends an open element and all inside it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -101,11 +107,11 @@ class TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.close_to(node)
 
     def handle_data(self, data):
         self.at.parts.append(data)
@@ -189,18 +195,44 @@ def measure(nodes: list[Node]) -> None:
             node.density = node.chars / tags * math.log(node.chars / links * tags / max(node.link_tags, 1) + 1) / math.log(base + 1)
 
 
+def is_prose(node: Node) -> bool:
+    """Whether a part beside the path to the article belongs to it: text that is set in blocks or inline, not mostly links."""
+    if node.chars < 2 * node.link_chars or not node.chars:
+        return False
+    return node.tag in PROSE or node.tag not in BLOCKS or any(n.tag in PROSE for n in in_page_order(node))
+
+
 def article(nodes: list[Node]) -> Node:
-    """The subtree that holds the article.
+    """The subtree that holds the article, parts that do not belong to it dropped.
 
-    From the node with the largest sum of child densities, the path leads up to
-    the body; nodes on it are taken in as long as they are no less dense than the
-    body, so that an article cut into sections stays whole.
+    The path to it begins at the node with the largest sum of child densities.  A main
+    element on the path is the article; an article element is joined by others as dense
+    as the body and by the page's title.
     """
     found = max(nodes, key=lambda n: sum(c.density for c in n.children))
-    threshold = nodes[0].density
-    while found.tag not in ("article", "main") and found.parent and found.parent.parent and found.parent.density >= threshold:
-        found = found.parent
-    return found
+    threshold, path = nodes[0].density, [found]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    mains, articles = ([n for n in path if n.tag == tag] for tag in ("main", "article"))
+    if mains:
+        return mains[-1]
+    start = articles[-1] if articles else found
+    for node, parent in zip(path[path.index(start) :], path[path.index(start) + 1 :]):
+        if not articles and parent.parent and parent.density >= threshold:
+            continue
+        for child, after in zip(parent.children, [*parent.children[1:], None]):
+            if child is node:
+                continue
+            if child.tag in HEADINGS:  # the title of a part that goes, goes with it
+                joins = not (after and after.dropped) and (not articles or child.tag == "h1")
+            elif articles:
+                joins = any(n.tag == "article" and n.density >= threshold for n in in_page_order(child))
+            else:
+                joins = is_prose(child)
+            child.dropped = child.dropped or not joins
+        if articles:
+            parent.parts = [part for part in parent.parts if isinstance(part, Node)]
+    return path[-1]
 
 
 def blocks(node: Node) -> list[str]:

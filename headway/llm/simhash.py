@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.words import NOT_SPACE, add_columns, split_words
+from headway.llm.words import NOT_SPACE, add_columns, quoted, split_words
 from headway.sources.store import checkpointed
 
 #: Points that a shard holds of its own, on average, and the most shards there are of a block.
@@ -286,4 +286,6 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     groups = near_duplicates(docs.select(row.alias("__row"), text), "__row", text, shingle_words, max_bits)
     copies = groups.filter(~F.col("__row.unnamed") & (F.col("__row") != F.col("component_id"))).select("__row").distinct()
-    return docs.withColumn("__row", row).join(copies, "__row", "left_anti").dropDuplicates(["__row"]).select(*docs.columns)
+    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())  # so that unnamed rows are no copies of each other
+    left = docs.withColumn("__row", row).withColumn("__own", own).join(copies, "__row", "left_anti")
+    return left.dropDuplicates(["__row", "__own"]).select(*map(quoted, docs.columns))

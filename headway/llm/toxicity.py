@@ -158,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     best = seen.join(F.broadcast(total)).select("term", apart.alias("apart")).orderBy(F.desc("apart"), "term").limit(MOST_TERMS)
     known = np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
-    rows = terms_of(known).toArrow().sort_by(key)
+    rows = terms_of(known).dropDuplicates([key]).toArrow().sort_by(key)
     lists = rows["terms"].combine_chunks()
     first = np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
     return fit(known, lists.flatten().to_numpy(), first, rows["__label"].to_numpy().astype(float))

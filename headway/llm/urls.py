@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.words import other_columns, quoted
+
 #: Verdict for a URL that no rule fits.
 DEFAULT_VERDICT = "allow"
 #: Hexadecimal digits of a digest that the join compares.
@@ -68,8 +70,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     Equal addresses are judged once, and a rule list too large to broadcast is
     joined by shuffling.
     """
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*[f"`{c}`" for c in kept], host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    kept = [quoted(c) for c in other_columns(pages, ("host", "path", "rule", "verdict"))]
+    judged = pages.select(F.struct(*kept).alias("kept") if kept else F.lit(None).alias("kept"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
 
     listed = rules.select(
         lower_ascii(F.col("host")).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path"), F.col("verdict").alias("rule_verdict")
@@ -90,6 +92,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     order = F.struct(F.length(rule).alias("n"), F.length("rule_host").alias("h"), F.col("rule_verdict").alias("verdict"), rule.alias("rule"))
     best = fits.groupBy("host", "path").agg(F.max(order).alias("best"))
     return judged.join(best, ["host", "path"], "left").select(
-        *[f"`{c}`" for c in kept], "host", "path", F.col("best.rule").alias("rule"),
+        *[F.col(f"kept.{c}") for c in kept], "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"),
     )

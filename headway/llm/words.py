@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes with A-Z lower-cased.
@@ -130,13 +131,13 @@ def add_columns(
     new = T.StructType.fromDDL(fields)
     names = other_columns(docs, new.names)
     kept = [docs.schema[n] for n in names]
-    needed = docs.select(*[quoted(n) for n in names], docs[text].alias("__text"))
+    needed = docs.select(*[F.col(quoted(n)).alias(f"__{at}") for at, n in enumerate(names)], docs[text].alias("__text"))
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, "__text", most_bytes):
                 made = compute(part.column("__text"))
-                columns = [part.column(n) for n in names] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
+                columns = [part.column(at) for at in range(len(names))] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
                 yield pa.RecordBatch.from_arrays(columns, names + new.names)
 
     return needed.mapInArrow(run, T.StructType(kept + new.fields))

@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +42,33 @@ OPERATORS = {
     "simhash": simhash.near_duplicates,
     "model": lambda d: language_model.score(d, F.lit(True)),
     "packing": packing.pack,
+    "urls": lambda d: urls.judge_urls(d, d.limit(1).selectExpr("'com' host", "'/' path", "'block' verdict"), "text"),
+    "main text": lambda d: main_text.with_main_text(d, "text"),
+    "chat": lambda d: chat.format_log(d.selectExpr("doc_id conv_id", "1 message", "1L seq", "'delta' kind", "text role", "text", "score OPEN")),
+    "one of each": simhash.without_near_duplicates,
 }
+#: Rows that come back where it is not one for each.
+OTHER_COUNTS = {"packing": 12, "chat": 5, "one of each": 6}  # two texts of 6001 tokens make three sequences each
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_nulls_repeats_clashing_names_and_empty_tables(spark, name):
-    data = [(1, None, 5), (2, "", 5), (3, "a b " * 3000, 5), (3, "a b " * 3000, 5), (4, "x", None)]
-    docs = spark.createDataFrame(data, "doc_id long, text string, score int")
-    assert OPERATORS[name](docs).count() == (9 if name == "packing" else 5)  # two texts of 6001 tokens make three sequences each
+    long = "a b " * 3000
+    data = [(1, None, 5), (2, "", 5), (3, long, 5), (3, long, 5), (4, "x", None), (None, "x", 5), (None, "x", 5), (None, None, None)]
+    names = "doc_id long, text string, SCORE int, best int, `Rule.x` int, N_Words int"
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in data], names)
+    made = OPERATORS[name](docs)
+    assert len(made.columns) == len({c.lower() for c in made.columns})
+    assert made.count() == OTHER_COUNTS.get(name, len(data))
     assert OPERATORS[name](docs.limit(0)).count() == 0
 
 
+def test_models_take_repeated_rows_once(spark):
+    docs = spark.createDataFrame([(n, f"word{n} other text", "x") for n in range(60)] + [(7, "word7 other text", "x")] * 500, DOCS + ", lang string")
+    once, often = (language.learn(d) for d in (docs.distinct(), docs))
+    assert (once.table == often.table).all()
+
+
 # Near duplicates -------------------------------------------------------------------
 
 
@@ -180,6 +197,30 @@ def test_word_model_scores_do_not_depend_on_blocks(spark, order):
     assert [r["score"] for r in many] == pytest.approx([r["score"] for r in one])
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_word_model_restated(spark, order):
+    texts = made_up(60, 4, "the cat sat on mats and other things")
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    tokens = [[*SPACED.findall(lower(t)), None] for t in texts]
+    taught = [t for n, t in enumerate(tokens) if n % 5]
+    counts = collections.Counter(tuple(t[a : a + n]) for t in taught for n in range(1, order + 1) for a in range(len(t) - n + 1))
+    total, kinds = sum(map(len, taught)), len({w for t in taught for w in t})
+
+    def weight(context, word):
+        if not context:
+            return (counts[(word,)] + 0.1) / (total + 0.1 * (kinds + 1))
+        c = counts[context]
+        added = language_model.PRIOR * c**language_model.GROWTH
+        return (counts[(*context, word)] + added * weight(context[1:], word)) / (c + added) if c else weight(context[1:], word)
+
+    got = rows(language_model.score(docs, F.col("doc_id") % 5 != 0, order=order, block_bytes=300), "doc_id")
+    want = [sum(math.log10(weight(tuple(t[max(0, n - order + 1) : n]), w)) for n, w in enumerate(t)) for t in tokens]
+    assert [r["score"] for r in got] == pytest.approx(want)
+    words_ = {w for t in taught for w in t} | {"never seen"}
+    for context in [c for c in counts if len(c) < order and c[-1] is not None]:
+        assert sum(weight(context, w) for w in words_) == pytest.approx(1)
+
+
 def test_word_model_learns_order(spark):
     docs = spark.createDataFrame([(n, "to be or not to be that is") for n in range(40)], DOCS)
     r = language_model.score(docs, F.col("doc_id") > 0).filter("doc_id = 0").first()
@@ -347,6 +388,52 @@ def test_parts_around_the_article_stay(wrapper):
         assert not any(word in text for word in ("Side", "Reader", "cookies", "End"))
 
 
+PROSE = [f"<p>{'Some words of prose. ' * 9}{n}</p>" for n in range(5)]
+
+
+@pytest.mark.parametrize(("body", "title"), [
+    (f"<section>{''.join(PROSE[:3])}</section><section>{''.join(PROSE[3:])}</section>", False),
+    (f"<h1>Title</h1>{PROSE[0]}<div>{''.join(PROSE[1:])}</div>", True),
+    (f"<main><article>{''.join(PROSE[:3])}</article><article>{''.join(PROSE[3:])}</article></main>", False),
+    (f"<h1>Title</h1><article>{''.join(PROSE[:3])}</article><article>{''.join(PROSE[3:])}</article>", True),
+])
+def test_all_parts_of_an_article_stay(body, title):
+    """Made-up pages whose article lies in several parts of the body."""
+    around = "<div class='menu'>Menu</div><div><a href='a'>Home</a> <a href='b'>About</a></div>"
+    text = main_text.extract(f"<body>{around}{body}<h2>Comments</h2><div id='comments'>{PROSE[0]}Reader</div><footer>End</footer></body>")
+    assert text.count("Some words") == 9 * len(PROSE) and ("Title" in text) == title
+    assert not any(word in text for word in ("Menu", "Home", "Comments", "Reader", "End"))
+
+
+def test_text_density_restated():
+    builder = main_text.TreeBuilder()
+    builder.feed(f"<div>{''.join(PROSE)}<a href='x'>A link <b>in bold</b></a></div><ul><li><a href='y'>One</a></li><li>Two</li></ul>")
+    nodes = main_text.in_page_order(builder.root)
+    main_text.measure(nodes)
+
+    def below(node):
+        return [node, *(n for c in node.children for n in below(c))]
+
+    def told(node):
+        held = below(node)
+        anchors = [n for n in held if n.tag == "a"] if node.tag != "a" else [node]
+        size = lambda some: sum(len("".join(p.split())) for n in some for p in n.parts if isinstance(p, str))
+        linked = {id(n): n for a in anchors for n in below(a)}.values()
+        return size(held), len(held) - 1, size(linked), len(linked)
+
+    chars, _, links, _ = told(builder.root)
+    for node in nodes:
+        c, t, lc, lt = told(node)
+        base = math.log(c / max(c - lc, 1) * max(lc, 1) + links / chars * c + math.e)
+        assert node.density == pytest.approx(c / max(t, 1) * math.log(c / max(lc, 1) * max(t, 1) / max(lt, 1) + 1) / math.log(base + 1))
+
+
+def test_tags_that_match_nothing_take_no_time():
+    for html in ("<b>" * 4000 + "</i>" * 100_000 + "x", "<b>" * 20_000 + "<p>x" * 20_000):
+        start = time.monotonic()
+        assert "x" in main_text.extract(html) and time.monotonic() - start < 10
+
+
 def test_urls(spark):
     rules = [("com", "/", "allow"), ("b.com", "/x/y", "block"), ("a.b.com", "/x/", "allow"), ("org", "", "block")]
     addresses = [None, "b.com/x/y", "http://B.com/x/yz?q", "http://a.b.com/x/y/", "https://c.com", "ftp://q.org#a/b", "x://.com/", "http:///a",
