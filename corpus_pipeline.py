@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the corpus has labels for; missing labels are filled in."""
+    """Documents with text in some language, missing labels filled in by the nearest that the corpus has labels for."""
     parser = language.learn(docs)
     told = language.with_language(docs, parser).filter(F.col("lang_pred") != language.UNDETERMINED)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
