@@ -36,6 +36,8 @@ ORDER, BLOCK_BYTES = 3, 12 << 20
 ADDED = 0.1
 #: A context that occurred c times gets ``PRIOR * c ** GROWTH`` further counts from the next shorter one.
 PRIOR, GROWTH = 4.0, 0.75
+#: Bits of an n-gram's key: of ten billion n-grams, fewer than one in ten million share theirs with another.
+KEY_BITS = 56
 #: Hash of the token that ends every text.
 END = np.uint64(1)
 
@@ -43,7 +45,7 @@ END = np.uint64(1)
 def grams(texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams that end at each token, for n from 1 to ``order`` (0 where a text is too short), and each text's first token.
 
-    The two lowest bits of a key tell n apart.
+    Keys have ``KEY_BITS`` bits, so that they move in seven bytes; the two lowest tell n apart.
     """
     words = split_words(texts, NOT_SPACE)
     first = words.first + np.arange(len(words.first))
@@ -57,7 +59,7 @@ def grams(texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         before = np.zeros(len(tokens), np.uint64)
         before[1:] = running[:-1]
         running = mixed(before * MIX + tokens + np.uint64(n))
-        keys.append(np.where(place >= n, running & ~np.uint64(3) | np.uint64(n), np.uint64(0)))
+        keys.append(np.where(place >= n, running >> np.uint64(8) & ~np.uint64(3) | np.uint64(n), np.uint64(0)))
     return keys, first
 
 
@@ -109,7 +111,7 @@ def score(
         for k in keys:
             held, times = np.unique(k[taught & (k > 0)], return_counts=True)
             counts[np.searchsorted(asked, held)] = times
-        ranges = (asked >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+        ranges = (asked >> np.uint64(KEY_BITS - 32)) * np.uint64(blocks) >> np.uint64(32)
         cut = np.searchsorted(ranges, np.arange(blocks + 1))
         return pa.table({
             "range": pa.array(range(blocks), pa.int32()), "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
