@@ -33,10 +33,10 @@ from pyspark.sql import functions as F
 from headway.functions.clock import processing_date
 from headway.operators import delays, rollups
 from headway.plans.inputs import Inputs
-from headway.sources import messages, offsets, timetable
+from headway.sources import log_files, messages, offsets, timetable
 from headway.sources.offsets import MARK_SCHEMA, PARTITION_KEY
 from headway.sources.store import checkpointed, overwrite_partitions, read_store, run_dir
-from headway.sources.tables import read_csv_table
+from headway.sources.tables import read_csv_table, table_path
 from headway.sources.versions import publish, published
 
 log = logging.getLogger(__name__)
@@ -98,8 +98,10 @@ def run_id(ranges: list) -> str:
     return hashlib.sha256(json.dumps(told).encode()).hexdigest()[:16]
 
 
-def planned_runs(spark: SparkSession, inp: Inputs, records: DataFrame, store: str, runs: int = 1) -> tuple[list[list[dict]], list[list[dict]]]:
-    """The ranges of every planned run, and of those still to do.
+def planned_runs(
+    spark: SparkSession, inp: Inputs, store: str, runs: int = 1, records: DataFrame | None = None
+) -> tuple[list[list[dict]], list[list[dict]]]:
+    """The ranges of every planned run, and of those still to do, over ``records`` or else the root's log.
 
     A plan that a stop left unfinished is resumed as it is.  Otherwise what is unread
     is cut into ``runs`` parts, and these are saved before any of them is read.
@@ -113,7 +115,8 @@ def planned_runs(spark: SparkSession, inp: Inputs, records: DataFrame, store: st
 
     if not to_do(plan):
         known = {(r["topic"], r["partition"]): r["facts_from"] for r in plan}
-        spans = offsets.unread_ranges(records, marks).collect()
+        held = records if records is not None else log_files.log_ends(_log_index(inp, store))
+        spans = offsets.unread_ranges(held, marks).collect()
         plan = [
             r | {"run": n + 1, "facts_from": known.get((r["topic"], r["partition"]), s["start_offset"])}
             for n in range(runs) for r, s in zip(offsets.part_of(spans, n, runs), spans)
@@ -123,6 +126,10 @@ def planned_runs(spark: SparkSession, inp: Inputs, records: DataFrame, store: st
     return numbered, [ranges for ranges in numbered if to_do(ranges)]
 
 
+def _log_index(inp: Inputs, store: str) -> DataFrame:
+    return log_files.file_index(inp.spark, table_path(inp.root, "position_messages"), store)
+
+
 def _save_plan(spark: SparkSession, plan: list[dict], store: str) -> None:
     names = [part.split()[0] for part in RUN_PLAN.split(", ")]
     publish(spark.createDataFrame([tuple(r[n] for n in names) for r in plan], RUN_PLAN), f"{store}/run_plan")
@@ -144,21 +151,22 @@ def hourly_stop_delays(
     """
     store = _store(spark, "hourly_stop_delays", store)
     inp = Inputs(spark, root, timetable_store=timetable_store)
-    log_records = records if records is not None else inp.messages
-    _, left = planned_runs(spark, inp, log_records, store)
-    done = [_run(inp, log_records, ranges, store) for ranges in left]
+    _, left = planned_runs(spark, inp, store, records=records)
+    done = [_run(inp, ranges, store, records) for ranges in left]
     return read_runs(spark, store).filter(F.col("run_id").isin(done)).select(*delays.FACT_COLUMNS)
 
 
-def _run(inp: Inputs, records: DataFrame, ranges: list, store: str) -> str:
+def _run(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> str:
     """One planned run: its facts stored, then its read positions saved."""
-    rid = _store_facts(inp, records, ranges, store)
+    rid = _store_facts(inp, ranges, store, records)
     _save_positions(inp.spark, ranges, store)
     return rid
 
 
-def _store_facts(inp: Inputs, records: DataFrame, ranges: list, store: str) -> str:
+def _store_facts(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> str:
     """Store the facts and unscheduled arrivals of the records in ``ranges``; return the run's id."""
+    if records is None:
+        records = log_files.records_in(inp.spark, _log_index(inp, store), ranges)
     unread = records.filter(offsets.in_ranges(ranges))
     store_run(inp, messages.parse_position_messages(unread, inp.agencies, distinct=False), run_id(ranges), store)
     return run_id(ranges)
@@ -193,9 +201,9 @@ def delay_catch_up(spark: SparkSession, root: str, runs: int = 4, store: str | N
     """
     store = _store(spark, "delay_catch_up", store)
     inp = Inputs(spark, root)
-    planned, left = planned_runs(spark, inp, inp.messages, store, runs)
+    planned, left = planned_runs(spark, inp, store, runs)
     for ranges in left:
-        _run(inp, inp.messages, ranges, store)
+        _run(inp, ranges, store)
     numbers = [(run_id(ranges), ranges[0]["run"]) for ranges in planned] if left else []
     made = F.broadcast(spark.createDataFrame(numbers, "run_id string, run int"))  # one row per run
     return read_runs(spark, store).join(made, "run_id").select("run", *delays.FACT_COLUMNS)
@@ -241,16 +249,16 @@ def rollup_refresh(spark: SparkSession, root: str, store: str | None = None) ->
     """
     store = _store(spark, "rollup_refresh", store)
     inp = Inputs(spark, root)
-    planned, left = planned_runs(spark, inp, inp.messages, store)
+    planned, left = planned_runs(spark, inp, store)
     past = [r | {"start_offset": 0, "end_offset": r["facts_from"]} for r in planned[0]] if planned else []
     if any(r["end_offset"] for r in past):
-        rid = _store_facts(inp, inp.messages, past, store)
+        rid = _store_facts(inp, past, store)
         known = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).withColumnRenamed("date", "day")
         facts = read_facts(spark, store).filter(F.col("run_id") == rid).join(known, ["agency", "day"], "left_anti")
         _write_daily(delays.dedupe_facts(facts), store, _runs_of_days(facts))
         _save_plan(spark, [r | {"facts_from": 0} for ranges in planned for r in ranges], store)
     for ranges in left:
-        _run(inp, inp.messages, ranges, store)
+        _run(inp, ranges, store)
 
     facts = read_runs(spark, store).filter(~F.startswith("run_id", F.lit(MERGED)))
     used = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).select(*DAILY_PARTITIONS, F.col("runs").alias("used"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headway.plans import jobs
 from headway.plans import queries as q
-from headway.sources import offsets
+from headway.sources import log_files, offsets
 from headway.sources.tables import Tables
 from tests.conftest import close, rows
 
@@ -243,3 +243,29 @@ def test_hourly_run_with_an_imported_timetable(spark, sf001, workdir):
     jobs.import_timetable(spark, folders, workdir + "/timetable")
     got = jobs.hourly_stop_delays(spark, sf001, workdir + "/a", timetable_store=workdir + "/timetable")
     assert rows(got, *key) == rows(jobs.hourly_stop_delays(spark, sf001, workdir + "/b"), *key)
+
+
+def test_runs_open_only_files_with_unread_records(spark, sf001, workdir, monkeypatch):
+    log, root, key = Tables(spark, sf001).position_messages(), workdir + "/my root", ("agency", "day", "trip_id", "stop_id", "stop_sequence")
+    Tables(spark, sf001).agencies().write.parquet(root + "/agencies.parquet")
+    Tables(spark, sf001).stop_times().write.parquet(root + "/stop_times.parquet")
+    Tables(spark, sf001).offset_marks().limit(0).write.parquet(root + "/offset_marks.parquet")
+    cut = log.select(F.percentile("offset", F.array(F.lit(0.3), F.lit(0.6)))).first()[0]
+    parts = [log.filter(c) for c in (F.col("offset") < cut[0], F.col("offset").between(cut[0], cut[1]), F.col("offset") > cut[1])]
+    opened, read = [], log_files._read
+
+    def counted(spark, *paths):
+        opened.extend(p for p in paths if "part-" in p)
+        return read(spark, *paths)
+
+    monkeypatch.setattr(log_files, "_read", counted)
+    runs = []
+    for n, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(root + "/position_messages.parquet")
+        opened.clear()
+        runs.append(jobs.hourly_stop_delays(spark, root, workdir + "/store").count())
+        assert len(opened) == 2 and len(set(opened)) == 1, n  # the new file, for its offsets and for its records
+    opened.clear()
+    assert all(runs) and jobs.hourly_stop_delays(spark, root, workdir + "/store").count() == 0 and not opened
+    facts = jobs.delays.dedupe_facts(jobs.read_facts(spark, workdir + "/store"))
+    assert rows(facts, *key) == rows(q.stop_delay_facts(spark, sf001), *key)
