@@ -215,8 +215,8 @@ def movement_gate(
     return dealt.mapInPandas(fold, GATE_SCHEMA)
 
 
-def track_summary(gate: DataFrame) -> DataFrame:
-    """One row per track: span, accepted points and rejections by reason."""
+def track_summary(gate: DataFrame, *more: Column) -> DataFrame:
+    """One row per track: span, accepted points and rejections by reason, and ``more`` aggregates of its gate rows."""
     acc = F.col("accepted")
     return gate.groupBy(*TRACK).agg(
         F.max(F.when(acc, F.col("timestamp"))).alias("last_ts"),
@@ -224,6 +224,7 @@ def track_summary(gate: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "jitter").alias("jitter"),
         F.count_if(F.col("reason") == "jump").alias("jump"),
         F.count_if(F.col("reason") == "stale").alias("stale"),
+        *more,
     )
 
 

@@ -159,16 +159,31 @@ def hourly_stop_delays(
 def _run(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> str:
     """One planned run: its facts stored, then its read positions saved."""
     rid = _store_facts(inp, ranges, store, records)
-    _save_positions(inp.spark, ranges, store)
+    save_positions(inp.spark, ranges, store)
     return rid
 
 
-def _store_facts(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> str:
-    """Store the facts and unscheduled arrivals of the records in ``ranges``; return the run's id."""
+def pings_in(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> DataFrame:
+    """The parsed pings of the records in ``ranges``, copies included."""
     if records is None:
         records = log_files.records_in(inp.spark, _log_index(inp, store), ranges)
-    unread = records.filter(offsets.in_ranges(ranges))
-    store_run(inp, messages.parse_position_messages(unread, inp.agencies, distinct=False), run_id(ranges), store)
+    return messages.parse_position_messages(records.filter(offsets.in_ranges(ranges)), inp.agencies, distinct=False)
+
+
+def earlier_ranges(planned: list[list[dict]]) -> list[dict]:
+    """The ranges before a store's first run, as long as it has not taken them in."""
+    past = [r | {"start_offset": 0, "end_offset": r["facts_from"]} for r in planned[0]] if planned else []
+    return past if any(r["end_offset"] for r in past) else []
+
+
+def earlier_ranges_done(spark: SparkSession, planned: list[list[dict]], store: str) -> None:
+    """Note that the store has taken in what lies before its first run."""
+    _save_plan(spark, [r | {"facts_from": 0} for ranges in planned for r in ranges], store)
+
+
+def _store_facts(inp: Inputs, ranges: list, store: str, records: DataFrame | None = None) -> str:
+    """Store the facts and unscheduled arrivals of the records in ``ranges``; return the run's id."""
+    store_run(inp, pings_in(inp, ranges, store, records), run_id(ranges), store)
     return run_id(ranges)
 
 
@@ -183,7 +198,7 @@ def store_run(inp: Inputs, pings: DataFrame, rid: str, store: str) -> None:
     scheduled.unpersist()
 
 
-def _save_positions(spark: SparkSession, ranges: list, store: str) -> None:
+def save_positions(spark: SparkSession, ranges: list, store: str) -> None:
     """Append the end of every range that held something to the saved read positions."""
     read = [(r["topic"], r["partition"], r["end_offset"]) for r in ranges if r["end_offset"] > r["start_offset"]]
     if read:
@@ -250,13 +265,13 @@ def rollup_refresh(spark: SparkSession, root: str, store: str | None = None) ->
     store = _store(spark, "rollup_refresh", store)
     inp = Inputs(spark, root)
     planned, left = planned_runs(spark, inp, store)
-    past = [r | {"start_offset": 0, "end_offset": r["facts_from"]} for r in planned[0]] if planned else []
-    if any(r["end_offset"] for r in past):
+    past = earlier_ranges(planned)
+    if past:
         rid = _store_facts(inp, past, store)
         known = published(spark, f"{store}/daily_versions", DAILY_VERSIONS).withColumnRenamed("date", "day")
         facts = read_facts(spark, store).filter(F.col("run_id") == rid).join(known, ["agency", "day"], "left_anti")
         _write_daily(delays.dedupe_facts(facts), store, _runs_of_days(facts))
-        _save_plan(spark, [r | {"facts_from": 0} for ranges in planned for r in ranges], store)
+        earlier_ranges_done(spark, planned, store)
     for ranges in left:
         _run(inp, ranges, store)
 

@@ -165,7 +165,7 @@ def test_catch_up_goes_on_after_a_stop(spark, sf001, workdir, monkeypatch):
     key = ("run", "agency", "day", "trip_id", "stop_id", "stop_sequence")
     whole = rows(jobs.delay_catch_up(spark, sf001, store=workdir + "/whole"), *key)
     with monkeypatch.context() as m:  # the first run stores its facts, but not its positions
-        m.setattr(jobs, "_save_positions", stopped)
+        m.setattr(jobs, "save_positions", stopped)
         with pytest.raises(InterruptedError):
             jobs.delay_catch_up(spark, sf001, store=workdir + "/parts")
     assert rows(jobs.delay_catch_up(spark, sf001, store=workdir + "/parts"), *key) == whole
