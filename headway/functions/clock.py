@@ -22,19 +22,21 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def service_seconds(text: Column | str) -> Column:
-    """Seconds past midnight of a GTFS clock, wrapped into one day.
+def clock_seconds(text: Column | str) -> Column:
+    """Seconds past the service day's midnight of a GTFS clock, as written: ``25:10:00`` gives 90600.
 
-    ``25:10:00`` and ``1:10:00`` both give 4200.  Null when the text is null,
-    empty or does not read ``H:MM:SS``.
+    Null when the text is null, empty or does not read ``H:MM:SS``.
     """
     t = trimmed(text)
-    ok = t.rlike(CLOCK_PATTERN)
-    h = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("long")
+    hours = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("long")
     m = F.regexp_extract(t, CLOCK_PATTERN, 2).cast("long")
     s = F.regexp_extract(t, CLOCK_PATTERN, 3).cast("long")
-    total = F.pmod(h * 3600 + m * 60 + s, F.lit(SECONDS_PER_DAY))
-    return F.when(ok, total.cast("int"))
+    return F.when(t.rlike(CLOCK_PATTERN), F.try_add(F.try_multiply(hours, F.lit(3600)), m * 60 + s))
+
+
+def service_seconds(text: Column | str) -> Column:
+    """Seconds past midnight of a GTFS clock, wrapped into one day: ``25:10:00`` and ``1:10:00`` both give 4200."""
+    return F.pmod(clock_seconds(text), F.lit(SECONDS_PER_DAY)).cast("int")
 
 
 def clock_text(seconds: Column | str) -> Column:

@@ -224,6 +224,30 @@ def delay_catch_up(spark: SparkSession, root: str, runs: int = 4, store: str | N
     return read_runs(spark, store).join(made, "run_id").select("run", *delays.FACT_COLUMNS)
 
 
+def resume_after_expiry(
+    spark: SparkSession, root: str, retention_s: int = 7200, as_of: int | None = None, store: str | None = None
+) -> DataFrame:
+    """Delay run after an outage that outlasted the log's retention: store what is left, and tell what was lost.
+
+    One row per topic partition.  The lost spans are kept in the table ``lost_spans``
+    of the store, for a backfill from other archives.  Read positions are saved last,
+    so a call that was stopped can be repeated.
+    """
+    store = _store(spark, "resume_after_expiry", store)
+    inp = Inputs(spark, root)
+    starts = offsets.resume_positions(inp.messages, saved_marks(spark, inp, store))
+    report = checkpointed(offsets.after_expiry(inp.messages, starts, retention_s, as_of))
+    spans = [r.asDict() for r in report.collect()]  # one per partition
+    left = [r | {"start_offset": r["resumed_at"]} for r in spans]
+    lost = report.filter("lost_records > 0").select(
+        *PARTITION_KEY, "start_offset", F.col("resumed_at").alias("end_offset"), "lost_records", "lost_from", "lost_until"
+    )
+    overwrite_partitions(lost.withColumn("run_id", F.lit(run_id(left))), f"{store}/lost_spans", ["run_id"])
+    _store_facts(inp, left, store)
+    save_positions(spark, spans, store)
+    return report.drop("end_offset")
+
+
 def merge_runs(spark: SparkSession, store: str) -> DataFrame:
     """Merge the runs of every agency day into one copy with one fact per key.
 

@@ -35,6 +35,12 @@ def timetable_rejects(spark: SparkSession, root: str) -> DataFrame:
     return timetable.timetable_rejects(Inputs(spark, root).tables.stop_times())
 
 
+def timetable_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Faults of the timetable that the delay and live jobs would stumble over: dangling ids, missing places, times that run backwards."""
+    t = Inputs(spark, root).tables
+    return timetable.timetable_problems(t.trips(), t.stop_times(), t.routes(), t.stops(), t.shapes())
+
+
 def typed_trips(spark: SparkSession, root: str) -> DataFrame:
     """One row per trip with route, service, headsign, direction and shape."""
     return Inputs(spark, root).trips

@@ -43,8 +43,9 @@ from headway.operators.rollups import (
 )
 from headway.plans.jobs import DAILY_ROLLUP_JOB_SQL
 from headway.sources.messages import MESSAGE_REJECTS_SQL, PINGS_SQL
-from headway.sources.offsets import HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL, UNPROCESSED_MESSAGES_SQL
+from headway.sources.offsets import AFTER_EXPIRY_SQL, HIGH_WATER_MARKS_SQL, RESUME_POSITIONS_SQL, UNPROCESSED_MESSAGES_SQL
 from headway.sources.timetable import (
+    TIMETABLE_PROBLEMS_SQL,
     TIMETABLE_REJECTS_SQL,
     TYPED_ROUTES_SQL,
     TYPED_STOP_TIMES_SQL,
@@ -88,6 +89,8 @@ ORACLES: dict[str, str] = {
     "typed_stop_times": TYPED_STOP_TIMES_SQL,
     "timetable_rejects": TIMETABLE_REJECTS_SQL,
     "typed_stops": TYPED_STOPS_SQL,
+    "timetable_validation": _fill(TIMETABLE_PROBLEMS_SQL, stops=TYPED_STOPS_SQL),
+    "resume_after_expiry": _fill(AFTER_EXPIRY_SQL, starts=RESUME_POSITIONS_SQL),
     "resume_positions": RESUME_POSITIONS_SQL,
     "high_water_marks": HIGH_WATER_MARKS_SQL,
     "valid_pings": _VALID,

@@ -70,6 +70,31 @@ def unread_ranges(messages: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def after_expiry(messages: DataFrame, starts: DataFrame, retention_s: int, as_of: int | None = None) -> DataFrame:
+    """What a run can still read of each partition, and what it lost, when the log keeps records for ``retention_s`` seconds.
+
+    ``starts`` has the partitions' start offsets.  Everything below the first record
+    received within ``retention_s`` of ``as_of`` (an epoch second, by default and at
+    least the partition's newest receipt time) is gone.  Reading begins at ``resumed_at``
+    and ends before ``end_offset``.  Copies of a record count once.
+    """
+    clock = F.greatest(F.unix_micros(F.max("timestamp")), F.lit(as_of).cast("long") * 1_000_000)
+    ends = messages.groupBy(*PARTITION_KEY).agg(clock.alias("_clock"), (F.max("offset") + 1).alias("_end"))
+    held = messages.select(*PARTITION_KEY, "offset", "timestamp").join(F.broadcast(ends), PARTITION_KEY)  # one row per partition
+    kept = F.unix_micros("timestamp") >= F.col("_clock") - retention_s * 1_000_000
+    first_kept = held.groupBy(*PARTITION_KEY, "_end").agg(F.coalesce(F.min(F.when(kept, F.col("offset"))), F.col("_end")).alias("_kept"))
+    spans = first_kept.join(starts.select(*PARTITION_KEY, "start_offset"), PARTITION_KEY).select(
+        *PARTITION_KEY, "start_offset", F.greatest("start_offset", "_kept").alias("resumed_at"), F.greatest("start_offset", "_end").alias("end_offset")
+    )
+    unread = messages.select(*PARTITION_KEY, "offset", "timestamp").join(F.broadcast(spans), PARTITION_KEY).filter("offset >= start_offset")
+    lost = F.col("offset") < F.col("resumed_at")
+    counts = unread.dropDuplicates([*PARTITION_KEY, "offset"]).groupBy(*PARTITION_KEY).agg(
+        F.count_if(lost).alias("lost_records"), F.count_if(~lost).alias("read_records"),
+        F.min(F.when(lost, F.col("timestamp"))).alias("lost_from"), F.max(F.when(lost, F.col("timestamp"))).alias("lost_until"),
+    )
+    return spans.join(counts, PARTITION_KEY, "left").fillna(0, ["lost_records", "read_records"])
+
+
 def part_of(spans: list, n: int, parts: int) -> list[dict]:
     """The ``n``-th (from 0) of equal parts of every collected span of offsets; short spans leave some parts empty."""
 
@@ -149,3 +174,19 @@ SELECT DISTINCT m.topic, m."partition", m."offset", m."timestamp", m."timestampT
 FROM position_messages m JOIN ({starts}) s ON s.topic = m.topic AND s."partition" = m."partition"
 WHERE m."offset" >= s.start_offset
 """
+
+AFTER_EXPIRY_SQL = r"""
+WITH ends AS (SELECT topic, "partition", max("timestamp") AS clock, max("offset") + 1 AS past FROM position_messages GROUP BY 1, 2),
+kept AS (
+  SELECT e.topic, e."partition", coalesce(min(m."offset") FILTER (m."timestamp" >= e.clock - INTERVAL 2 HOUR), any_value(e.past)) AS first_kept
+  FROM ends e JOIN position_messages m ON m.topic = e.topic AND m."partition" = e."partition" GROUP BY 1, 2),
+spans AS (
+  SELECT s.topic, s."partition", s.start_offset, greatest(s.start_offset, k.first_kept) AS resumed_at
+  FROM ({starts}) s JOIN kept k ON k.topic = s.topic AND k."partition" = s."partition"),
+unread AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM position_messages)
+SELECT s.topic, s."partition", s.start_offset, s.resumed_at,
+       count(*) FILTER (u."offset" < s.resumed_at) AS lost_records, count(*) FILTER (u."offset" >= s.resumed_at) AS read_records,
+       min(u."timestamp") FILTER (u."offset" < s.resumed_at) AS lost_from, max(u."timestamp") FILTER (u."offset" < s.resumed_at) AS lost_until
+FROM spans s LEFT JOIN unread u ON u.topic = s.topic AND u."partition" = s."partition" AND u."offset" >= s.start_offset
+GROUP BY ALL
+"""

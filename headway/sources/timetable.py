@@ -7,10 +7,12 @@ typed only when their text is a plain decimal number; anything else is null
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.clock import CLOCK_PATTERN, clock_text, service_seconds
+from headway.functions.clock import CLOCK_PATTERN, clock_seconds, clock_text, service_seconds
 from headway.functions.labels import css_color, hex_color, hex_to_rgb
 from headway.functions.text import blank_to_null, decimal_number, integer_text, is_integer_text, trimmed
 
@@ -52,6 +54,40 @@ def timetable_rejects(stop_times: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def timetable_problems(trips: DataFrame, stop_times: DataFrame, routes: DataFrame, stops: DataFrame, shapes: DataFrame) -> DataFrame:
+    """What is wrong with agencies' raw timetables, as ``(agency, problem, id)``.
+
+    Of trips: ``unknown_route``, ``unknown_shape``, ``no_times``, ``unknown_trip`` (it has
+    times only) and ``time_runs_back`` (a stop arrives before one of a lower sequence).
+    Of stops: ``unknown_stop`` (it has times only) and ``no_position``.
+    """
+
+    def problem(rows: DataFrame, name: str, key: str = "trip_id") -> DataFrame:
+        return rows.select("agency", F.lit(name).alias("problem"), F.col(key).alias("id"))
+
+    def missing(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return rows.join(table.select("agency", key), ["agency", key], "left_anti")
+
+    timed_trips, timed_stops = (stop_times.select("agency", key).distinct() for key in ("trip_id", "stop_id"))
+    shaped = trips.withColumn("shape_id", blank_to_null("shape_id"))  # a null finds no partner
+    clocks = stop_times.select(
+        "agency", "trip_id", integer_text("stop_sequence", "int").cast("long").alias("seq"), clock_seconds("arrival_time").alias("at")
+    ).filter("seq is not null and at is not null")
+    earlier = Window.partitionBy("agency", "trip_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    placed = typed_stops(stops)
+    nowhere = F.col("stop_lat").isNull() | F.col("stop_lon").isNull() | ((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0))
+    found = [
+        problem(missing(trips, routes, "route_id"), "unknown_route"),
+        problem(missing(shaped, shapes.select("agency", "shape_id").distinct(), "shape_id"), "unknown_shape"),
+        problem(missing(trips, timed_trips, "trip_id"), "no_times"),
+        problem(missing(timed_trips, trips, "trip_id"), "unknown_trip"),
+        problem(clocks.withColumn("before", F.max("at").over(earlier)).filter("at < before"), "time_runs_back"),
+        problem(missing(timed_stops, stops, "stop_id"), "unknown_stop", "stop_id"),
+        problem(placed.filter(nowhere), "no_position", "stop_id"),
+    ]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def typed_trips(trips: DataFrame) -> DataFrame:
     """One row per (agency, trip): route, service, headsign, direction and shape.
 
@@ -177,3 +213,25 @@ SELECT agency, route_id, route_short_name, route_long_name,
        END AS rgb
 FROM h
 """
+
+# Reference statement (DuckDB) for ``timetable_problems`` over the raw tables.
+TIMETABLE_PROBLEMS_SQL = r"""
+WITH st AS (
+  SELECT DISTINCT agency, trip_id, stop_id, trim(stop_sequence, E' \t\n\x0b\f\r') AS seq, trim(arrival_time, E' \t\n\x0b\f\r') AS clock
+  FROM stop_times),
+timed AS (
+  SELECT agency, trip_id, CAST(seq AS INT) AS seq,
+         CAST(split_part(clock, ':', 1) AS BIGINT) * 3600 + CAST(split_part(clock, ':', 2) AS INT) * 60 + CAST(split_part(clock, ':', 3) AS INT) AS at
+  FROM st WHERE regexp_full_match(seq, '[0-9]+') AND regexp_full_match(clock, '[0-9]+:[0-5][0-9]:[0-5][0-9]'))
+SELECT agency, 'unknown_route' AS problem, trip_id AS id FROM trips t
+WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.agency = t.agency AND r.route_id = t.route_id)
+UNION SELECT agency, 'unknown_shape', trip_id FROM trips t
+WHERE NOT EXISTS (SELECT 1 FROM shapes s WHERE s.agency = t.agency AND s.shape_id = t.shape_id AND trim(s.shape_id) <> '')
+UNION SELECT agency, 'no_times', trip_id FROM (SELECT agency, trip_id FROM trips EXCEPT SELECT agency, trip_id FROM stop_times)
+UNION SELECT agency, 'unknown_trip', trip_id FROM (SELECT agency, trip_id FROM stop_times EXCEPT SELECT agency, trip_id FROM trips)
+UNION SELECT a.agency, 'time_runs_back', a.trip_id FROM timed a JOIN timed b
+  ON a.agency = b.agency AND a.trip_id = b.trip_id AND a.seq > b.seq AND a.at < b.at
+UNION SELECT agency, 'unknown_stop', stop_id FROM (SELECT agency, stop_id FROM stop_times EXCEPT SELECT agency, stop_id FROM stops)
+UNION SELECT agency, 'no_position', stop_id FROM ({stops})
+WHERE stop_lat IS NULL OR stop_lon IS NULL OR (stop_lat = 0 AND stop_lon = 0)
+"""

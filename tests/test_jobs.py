@@ -269,3 +269,17 @@ def test_runs_open_only_files_with_unread_records(spark, sf001, workdir, monkeyp
     assert all(runs) and jobs.hourly_stop_delays(spark, root, workdir + "/store").count() == 0 and not opened
     facts = jobs.delays.dedupe_facts(jobs.read_facts(spark, workdir + "/store"))
     assert rows(facts, *key) == rows(q.stop_delay_facts(spark, sf001), *key)
+
+
+def test_run_after_the_log_expired(spark, sf001, workdir):
+    got = rows(jobs.resume_after_expiry(spark, sf001, store=workdir), "topic", "partition")
+    unread = q.unprocessed_messages(spark, sf001).count()
+    assert sum(r["lost_records"] + r["read_records"] for r in got) == unread and any(r["lost_records"] for r in got)
+    lost = rows(spark.read.parquet(workdir + "/lost_spans"), "topic", "partition")
+    assert [(r["start_offset"], r["end_offset"]) for r in lost] == [(r["start_offset"], r["resumed_at"]) for r in got if r["lost_records"]]
+    assert jobs.read_facts(spark, workdir).count() > 0
+    again = rows(jobs.resume_after_expiry(spark, sf001, store=workdir))
+    assert not any(r["lost_records"] or r["read_records"] for r in again)
+    late = rows(jobs.resume_after_expiry(spark, sf001, as_of=4_000_000_000, store=workdir + "/late"))
+    assert not any(r["read_records"] for r in late) and sum(r["lost_records"] for r in late) == unread
+    assert jobs.hourly_stop_delays(spark, sf001, workdir + "/late").isEmpty()

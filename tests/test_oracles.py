@@ -20,6 +20,7 @@ JOBS = {
     "rollup_backfill": jobs.rollup_backfill,
     "daily_rollup_job": jobs.daily_rollup_job,
     "hourly_stop_delays": jobs.hourly_stop_delays,
+    "resume_after_expiry": jobs.resume_after_expiry,
 }
 QUERIES = {name: JOBS[name] if name in JOBS else getattr(q, name) for name in ORACLES}
 

@@ -83,3 +83,20 @@ def test_catalogue_on_tables(spark, odd):
     for r in rep:
         least = min(x["trip_id"] for x in rows(cat.filter(f"agency = '{r['agency']}' and route_id = '{r['route_id']}'")))
         assert r["trip_id"] == least
+
+
+def test_faults_of_a_timetable(spark):
+    def table(columns, *data):
+        return spark.createDataFrame(list(data), ", ".join(f"{c} string" for c in columns.split()))
+
+    trips = table("agency trip_id route_id shape_id", ("A", "ok", "r", "s"), ("A", "ok", "r", "s"), ("A", "bad", "R", " "), ("B", "ok", "r", None))
+    times = [("ok", "x", "1", "24:50:00"), ("ok", "x", "2", "25:10:00"), ("gone", "y", "9", "24:50:00"), ("gone", "z", "10", "01:10:00"),
+             ("ok", "x", "3", "no time"), ("ok", "x", "one", "00:00:00"), ("ok", "x", "4", "99999999999999999999:00:00")]
+    stop_times = table("agency trip_id stop_id stop_sequence arrival_time", *[("A", *t) for t in times])
+    stops = table("agency stop_id stop_name stop_lat stop_lon", ("A", "x", "", "0", "0.0"), ("A", "y", "", "0", "7"), ("A", "w", "", "", "7"))
+    found = timetable.timetable_problems(trips, stop_times, table("agency route_id", ("A", "r")), stops, table("agency shape_id", ("A", "s"), ("A", " ")))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A", "no_position", "w"), ("A", "no_position", "x"), ("A", "no_times", "bad"), ("A", "time_runs_back", "gone"), ("A", "unknown_route", "bad"),
+        ("A", "unknown_shape", "bad"), ("A", "unknown_stop", "z"), ("A", "unknown_trip", "gone"),
+        ("B", "no_times", "ok"), ("B", "unknown_route", "ok"), ("B", "unknown_shape", "ok"),
+    ]
