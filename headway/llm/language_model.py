@@ -76,6 +76,22 @@ def distinct(keys: list[np.ndarray]) -> np.ndarray:
     return found[np.concatenate([found[:1] > 0, found[1:] != found[:-1]])]
 
 
+def places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each of ``keys``, in any order, would stand in ``known``, which is sorted.
+
+    Keys are hashes and so spread evenly: their leading bits tell the place to within a few entries.
+    """
+    bits = max(1, len(known).bit_length())
+    shift = np.uint64(KEY_BITS - bits)
+    at = np.searchsorted(known >> shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)[keys >> shift]
+    last = max(0, len(known) - 1)
+    left = np.flatnonzero(known[np.minimum(at, last)] < keys)
+    while len(left):
+        at[left] += 1
+        left = left[(at[left] <= last) & (known[np.minimum(at[left], last)] < keys[left])]
+    return at
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers by bytes of equal weight, compressed."""
     return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
@@ -105,12 +121,11 @@ def score(
 
     def count(table: pa.Table) -> pa.Table:
         keys, first = block_grams(table, order)
-        asked = distinct(keys)
-        taught = np.repeat(table["training"].to_numpy(), np.diff(first))
-        counts = np.zeros(len(asked), np.uint32)
-        for k in keys:
-            held, times = np.unique(k[taught & (k > 0)], return_counts=True)
-            counts[np.searchsorted(asked, held)] = times
+        taught = np.repeat(table["training"].to_numpy(), np.diff(first)).astype(np.uint64)
+        met = np.sort(np.concatenate([k << np.uint64(1) | taught for k in keys]))  # the lowest bit tells what counts
+        met = met[np.searchsorted(met, 2) :]
+        new = np.flatnonzero(np.concatenate([[True], met[1:] >> np.uint64(1) != met[:-1] >> np.uint64(1)]))
+        asked, counts = met[new] >> np.uint64(1), np.add.reduceat(met & np.uint64(1), new).astype(np.uint32)
         ranges = (asked >> np.uint64(KEY_BITS - 32)) * np.uint64(blocks) >> np.uint64(32)
         cut = np.searchsorted(ranges, np.arange(blocks + 1))
         return pa.table({
@@ -122,21 +137,22 @@ def score(
     def total(table: pa.Table) -> pa.Table:
         keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
         known = distinct(keys)
+        at = [np.searchsorted(known, k).astype(np.int32) for k in keys]
         sums = np.zeros(len(known), np.int64)
-        for k, c in zip(keys, table["counts"], strict=True):
-            sums[np.searchsorted(known, k)] += unpacked(c.as_py(), np.uint32)
+        for a, c in zip(at, table["counts"], strict=True):
+            sums[a] += unpacked(c.as_py(), np.uint32)
         single = sums[known & np.uint64(3) == 0]
         return pa.table({
             "block": table["block"], "range": table["range"],
             "tokens": pa.array([int(single.sum())] * len(table), pa.int64()), "kinds": pa.array([int((single > 0).sum())] * len(table), pa.int64()),
-            "counts": pa.array([packed(sums[np.searchsorted(known, k)]) for k in keys], pa.binary()),
+            "counts": pa.array([packed(sums[a]) for a in at], pa.binary()),
         })
 
     def run(texts: pa.Table, totals: pa.Table) -> pa.Table:
         keys, first = block_grams(texts, order)
         asked = distinct(keys)
         counts = np.concatenate([unpacked(c.as_py(), np.int64) for c in totals.sort_by("range")["counts"]])
-        seen = [np.where(k > 0, counts[np.minimum(np.searchsorted(asked, k), len(asked) - 1)], 0) for k in keys]
+        seen = [np.where(k > 0, counts[places(asked, k)], 0) for k in keys]
         tokens, kinds = (int(totals[c].to_numpy().sum()) for c in ("tokens", "kinds"))
         base = (seen[0] + ADDED) / (tokens + ADDED * (kinds + 1))
         scores = np.log10(automaton_weights(seen, first, base))

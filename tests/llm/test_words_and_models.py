@@ -221,6 +221,13 @@ def test_word_model_restated(spark, order):
         assert sum(weight(context, w) for w in words_) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 1000])
+def test_places_of_keys(size):
+    known = np.unique(np.random.default_rng(size).integers(0, 1 << language_model.KEY_BITS, size, np.uint64))
+    keys = np.random.default_rng(0).permutation(np.concatenate([known, known, known + np.uint64(1), [np.uint64(0)]]))
+    assert language_model.places(known, keys).tolist() == np.searchsorted(known, keys).tolist()
+
+
 def test_word_model_learns_order(spark):
     docs = spark.createDataFrame([(n, "to be or not to be that is") for n in range(40)], DOCS)
     r = language_model.score(docs, F.col("doc_id") > 0).filter("doc_id = 0").first()
