@@ -12,10 +12,12 @@ one, so only those are indexed; nothing else can match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from headway.sources.store import checkpointed
 
 #: Consecutive words of an item that count as a copied passage.
 WINDOW_WORDS = 10
-#: Benchmark text that is searched for in one pass over the documents.
-BLOCK_BYTES = 16 << 20
+#: Benchmark text that is searched for in one pass over the documents; the driver holds the windows of one block.
+BLOCK_BYTES = 4 << 20
 #: Every so many text positions keep their place in the suffix order.
 SAMPLE_EVERY = 16
 
@@ -153,17 +155,29 @@ class Phrases:
         return np.cumsum(hit[:-1]) > 0, items
 
 
-def blocks(benchmark: DataFrame, window_words: int) -> list[Phrases]:
-    """The benchmark's windows in blocks of bounded size; rows with a null id or text are left out."""
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator()
-    out, held, size = [], [], 0
-    for item, text in rows:
-        held.append((item, text))
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            out.append(Phrases.of(held, window_words))
-            held, size = [], 0
-    return [*out, Phrases.of(held, window_words)] if held or not out else out
+def blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """Ids and texts of the benchmark in blocks of about ``BLOCK_BYTES``.
+
+    Rows with a null id or text are left out, and repeated ones count once.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna().distinct()
+    count = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    if count == 1:
+        return [items]
+    items = checkpointed(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))))
+    return [items.filter(F.col("block") == n).drop("block") for n in range(count)]
+
+
+def search_blocks(docs: DataFrame, parts: list[DataFrame], window_words: int, search: Callable[[DataFrame, int, Broadcast], DataFrame]) -> DataFrame:
+    """``docs`` after ``search`` for each block's windows in turn; of several blocks, each one's result is saved before the next is loaded."""
+    for n, part in enumerate(parts):
+        phrases = Phrases.of(sorted(map(tuple, part.collect())), window_words)
+        shared = docs.sparkSession.sparkContext.broadcast(phrases.__dict__)
+        docs = search(docs, n, shared)
+        if len(parts) > 1:
+            docs = checkpointed(docs)
+            shared.destroy()
+    return docs
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -171,15 +185,11 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
 
     Words are runs of letters, digits and what lies beyond ASCII, A-Z lower-cased.
     An item shorter than a window is one window; one without words is never found.
-    A benchmark larger than ``BLOCK_BYTES`` is searched for block by block, each
-    block's hits saved before the next.
+    A benchmark larger than ``BLOCK_BYTES`` is searched for block by block.
     """
-    parts = blocks(benchmark, window_words)
-    found = docs
-    for n, part in enumerate(parts):
-        shared = docs.sparkSession.sparkContext.broadcast(part.__dict__)
 
-        def hits(texts, shared=shared):
+    def search(found, n, shared):
+        def hits(texts):
             words = split_words(texts, LETTER_OR_DIGIT)
             hit, items = Phrases(**shared.value).find(words)
             begins, ends = runs(hit, words.first)
@@ -188,9 +198,10 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
             spans = pa.StructArray.from_arrays([pa.array(begins - offset), pa.array(ends - offset)], ["begin", "end"])
             return [words.counts, pa.ListArray.from_arrays(first, spans), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
 
-        found = add_columns(found, text, f"n_words long, __spans{n} array<struct<begin:long,end:long>>, __items{n} array<string>", hits)
-        if len(parts) > 1:
-            found = checkpointed(found)
+        return add_columns(found, text, f"n_words long, __spans{n} array<struct<begin:long,end:long>>, __items{n} array<string>", hits)
+
+    parts = blocks(benchmark)
+    found = search_blocks(docs, parts, window_words, search)
     spans = F.concat(*[f"__spans{n}" for n in range(len(parts))])
     hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["begin"], s["end"] - 1))))
     items = F.array_sort(F.array_distinct(F.concat(*[f"__items{n}" for n in range(len(parts))])))
@@ -203,24 +214,29 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     Words that meet where a passage was cut are searched again, so none remains.
     """
-    parts = blocks(benchmark, window_words)
-    shared = [docs.sparkSession.sparkContext.broadcast(part.__dict__) for part in parts]
-
-    def cut(texts):
-        out = np.array(texts.to_pylist(), object)
-        left = np.arange(len(out))
-        while len(left):
-            changed = set()
-            for part in shared:
+
+    def search(found, n, shared):
+        def cut(texts):
+            phrases, out = Phrases(**shared.value), np.array(texts.to_pylist(), object)
+            shorter, left = np.zeros(len(out), bool), np.arange(len(out))
+            while len(left):
                 words = split_words(pa.array(out[left], pa.string()), LETTER_OR_DIGIT)
-                hit, _ = Phrases(**part.value).find(words)
+                hit, _ = phrases.find(words)
+                changed = set()
                 for begin, end in reversed(list(zip(*runs(hit, words.first), strict=True))):
-                    n = left[np.searchsorted(words.first, begin, "right") - 1]
-                    start = words.starts[begin] - words.offsets[np.searchsorted(words.first, begin, "right") - 1]
-                    raw = out[n].encode()
-                    out[n] = (raw[:start] + raw[start + words.ends[end - 1] - words.starts[begin] :]).decode()
-                    changed.add(n)
-            left = np.array(sorted(changed), np.int64)
-        return [pa.array(out, pa.string())]
-
-    return add_columns(docs, text, f"`{text}` string", cut).select(*map(quoted, docs.columns))
+                    row = np.searchsorted(words.first, begin, "right") - 1
+                    start, raw = words.starts[begin] - words.offsets[row], out[left[row]].encode()
+                    out[left[row]] = (raw[:start] + raw[start + words.ends[end - 1] - words.starts[begin] :]).decode()
+                    changed.add(left[row])
+                left = np.array(sorted(changed), np.int64)
+                shorter[left] = True
+            return [pa.array(out, pa.string()), shorter]
+
+        return add_columns(found, text, f"{quoted(text)} string, __cut{n} boolean", cut)
+
+    parts = blocks(benchmark)
+    found = search_blocks(docs, parts, window_words, search)
+    # What one block's cut brought together may be a passage of another block.
+    while len(parts) > 1 and not found.filter(F.greatest(*[f"__cut{n}" for n in range(len(parts))])).isEmpty():
+        found = search_blocks(found, parts, window_words, search)
+    return found.select(*map(quoted, docs.columns))

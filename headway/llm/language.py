@@ -26,7 +26,7 @@ from headway.llm.words import add_columns, text_bytes
 SAMPLE_BYTES = 15_000
 #: Documents of each language that the sample is drawn from.
 SAMPLE_ROWS = 50
-#: Phrases end at every so many bytes, so that long documents are parsed in pieces side by side.
+#: Long documents are parsed in pieces of so many bytes, side by side.
 PIECE = 256
 #: The label of a text without letters.
 UNDETERMINED = "und"
@@ -79,7 +79,12 @@ class CrossParser:
     letters: np.ndarray
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases that each text needs in each language (texts x languages), and its length in bytes."""
+        """Phrases that each text needs in each language (texts x languages), and its length in bytes.
+
+        Every piece is read twice: by itself, which tells where it leaves off, and again from
+        where the piece before it left off, so that phrases run on from piece to piece.
+        Parses that begin apart soon fall into step.
+        """
         data, at = text_bytes(texts)
         sizes = np.diff(at) - 1
         counts = -(-sizes // PIECE)
@@ -87,21 +92,31 @@ class CrossParser:
         begin = at[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
         end = np.minimum(begin + PIECE, at[text] + sizes[text])
         order = np.argsort(begin - end, kind="stable")  # longest pieces first: those still being read stay in front
+        place = np.argsort(order)
         begin, end, text = begin[order], end[order], text[order]
+        later = np.flatnonzero(begin > at[text])  # pieces with one before them in their text
+        before = place[order[later] - 1]
         longest = int((end - begin).max(initial=0))
         read = np.minimum(begin + np.arange(longest)[:, None], len(data) - 1)
         letters = self.letters[FOLD[data]][read]
-        live = np.searchsorted(begin - end, -np.arange(longest))
+        letters_later = letters[:, later]
+        live, live_later = (np.searchsorted(sizes, -np.arange(longest)) for sizes in (begin - end, (begin - end)[later]))
         needed = np.zeros((len(texts), len(self.languages)))
         for n, start in enumerate(self.starts):
-            state, phrases = np.full(len(begin), start), np.zeros(len(begin), np.int32)
-            for some, letter in zip(live, letters, strict=True):
-                after = self.table[state[:some] + letter[:some]]
-                phrases[:some] += after & 1
-                state[:some] = after >> 1
+            phrases, state = self.read(np.full(len(begin), start), letters, live)
+            phrases[later], _ = self.read(state[before], letters_later, live_later)
             needed[:, n] = np.bincount(text, phrases, len(texts))
         return needed, sizes
 
+    def read(self, state: np.ndarray, letters: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases begun in each piece (a column of ``letters``) when read from ``state``, and the state after it."""
+        state, phrases = state.copy(), np.zeros(len(state), np.int32)
+        for some, letter in zip(live, letters, strict=True):
+            after = self.table[state[:some] + letter[:some]]
+            phrases[:some] += after & 1
+            state[:some] = after >> 1
+        return phrases, state
+
 
 def even_slices(texts: list[bytes], most_bytes: int) -> list[bytes]:
     """The middle of each text, all equally long but for texts that are shorter, ``most_bytes`` together at most."""

@@ -157,9 +157,9 @@ def benchmark_hits(text, items, k):
     return len(w), sum(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block", [1, 1 << 20])
+@pytest.mark.parametrize("block", [8, 1 << 20])
 def test_benchmark_hits(spark, monkeypatch, block):
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)  # one item a block, then all in one
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)  # several blocks, then all in one
     random.seed(5)
     items = [(str(n), " ".join(random.choices("aa b cc d".split(), k=random.randint(0, 5)))) for n in range(3)]
     texts = made_up(40, 2, "aa b. CC d 中")
@@ -173,6 +173,16 @@ def test_benchmark_hits(spark, monkeypatch, block):
     assert {r["doc_id"]: r["text"] for r in rows(cut) if r["doc_id"] in clean} == {n: texts[n] for n in clean}
 
 
+def test_cuts_that_bring_a_passage_of_another_block_together(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 8)
+    items = [("1", "aa bb cc"), ("2", "dd ee ff"), ("3", "gg hh ii")]
+    docs = spark.createDataFrame([(1, "x aa dd gg hh ii ee ff bb cc y"), (2, None), (3, "aa dd")], DOCS)
+    bench = spark.createDataFrame(items * 3, "item_id string, text string")
+    assert len(decontaminate.blocks(bench)) > 1
+    cut = decontaminate.without_benchmark(docs, bench, window_words=3)
+    assert [r["text"] and r["text"].split() for r in rows(cut, "doc_id")] == [["x", "y"], None, ["aa", "dd"]]
+
+
 # Word model -----------------------------------------------------------------------
 
 
@@ -299,6 +309,25 @@ def test_slices_are_even():
     assert language.even_slices([b"abc", b"de"], 9) == [b"abc", b"de"] and language.even_slices([], 9) == []
 
 
+def test_phrases_are_the_longest_that_a_sample_holds(spark):
+    random.seed(9)
+    samples = {lang: " ".join("".join(random.choices(syllables.split(), k=3)) for _ in range(200)) for lang, syllables in {"xx": "ka lo mi tu", "yy": "ber sch ung en"}.items()}
+    parser = language.learn(spark.createDataFrame([(n, t, lang) for n, (lang, t) in enumerate(samples.items())], DOCS + ", lang string"))
+    texts = ["", "ka", " ".join("".join(random.choices("ka lo mi ber sch 7 Q".split(), k=3)) for _ in range(500))]  # many pieces long
+
+    def phrases(text, sample):
+        at = count = 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in sample:
+                end += 1
+            at, count = end, count + 1
+        return count
+
+    folded = [re.sub("[^a-z]", " ", t.lower()) for t in texts]
+    assert parser.phrases(pa.array(texts))[0].tolist() == [[phrases(t, s) for s in samples.values()] for t in folded]
+
+
 def test_automaton_reads_exactly_the_substrings():
     random.seed(8)
     text = bytes(random.choices(b"abc", k=50))
