@@ -12,6 +12,8 @@ from headway.operators.monitoring import least_covering
 
 #: Longest time between two reports of one run of a trip.
 LONGEST_SEGMENT_S = 12 * 3600
+#: Neighbouring legs of a path that share a box.
+BOX_LEGS = 16
 
 
 def _in_order() -> W:
@@ -87,11 +89,40 @@ def metres_to_path(lat: Column, lon: Column, legs: Column) -> Column:
     return F.radians(F.array_min(away)) * EARTH_RADIUS_M
 
 
+def boxed(legs: Column) -> Column:
+    """Legs in runs of neighbours, each with the ``south``, ``north``, ``west`` and ``east`` bounds of the box around it."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(legs), F.lit(1)), F.lit(BOX_LEGS)), lambda n: F.slice(legs, n, BOX_LEGS))
+
+    def bound(least_or_most, pick, run, at, change):
+        return least_or_most(F.transform(run, lambda p: pick(p[at], p[at] + p[change])))
+
+    return F.transform(runs, lambda run: F.struct(
+        run.alias("legs"),
+        bound(F.array_min, F.least, run, "lat", "dlat").alias("south"), bound(F.array_max, F.greatest, run, "lat", "dlat").alias("north"),
+        bound(F.array_min, F.least, run, "lon", "dlon").alias("west"), bound(F.array_max, F.greatest, run, "lon", "dlon").alias("east"),
+    ))
+
+
+def legs_nearby(lat: Column, lon: Column, boxes: Column) -> Column:
+    """The legs among which the one nearest to a point is: those in boxes no farther away than some point of the path is known to be."""
+    shrink = F.cos(F.radians(lat))
+
+    def gap(at, low, high):
+        return F.greatest(low - at, at - high, F.lit(0.0))
+
+    first = F.transform(boxes, lambda b: F.get(b["legs"], F.lit(0)))
+    reach = F.array_min(F.transform(first, lambda p: F.hypot((p["lon"] - lon) * shrink, p["lat"] - lat)))
+    # An array of one, so that the reach is worked out once and not for every box.
+    near = F.transform(F.array(reach), lambda r: F.filter(
+        boxes, lambda b: F.hypot(gap(lon, b["west"], b["east"]) * shrink, gap(lat, b["south"], b["north"])) <= r))
+    return F.flatten(F.get(near, F.lit(0))["legs"])
+
+
 def route_deviation(valid: DataFrame, agencies: DataFrame, trips: DataFrame, routes: DataFrame, paths: DataFrame) -> DataFrame:
     """Per trip and local day, how far vehicles stray from the path of the trip they report.
 
     Trips without a route or a path are left out.  Paths are joined by shape, so one
-    that many trips share is held once.
+    that many trips share is held once.  A ping is measured against the legs in boxes near it.
     """
     size = F.size("path")
     legs = F.transform(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))), lambda n: F.struct(
@@ -99,12 +130,14 @@ def route_deviation(valid: DataFrame, agencies: DataFrame, trips: DataFrame, rou
         (F.element_at("path", F.least(n + 1, size))["lat"] - F.element_at("path", n)["lat"]).alias("dlat"),
         (F.element_at("path", F.least(n + 1, size))["lon"] - F.element_at("path", n)["lon"]).alias("dlon"),
     ))
-    shapes = paths.filter("n_points > 0").select("agency", "shape_id", legs.alias("legs"))
+    whole = F.filter(legs, lambda p: (p["dlat"] + p["dlon"]).isNotNull())
+    shapes = paths.filter("n_points > 0").select("agency", "shape_id", whole.alias("legs")).select("agency", "shape_id", boxed(F.col("legs")).alias("boxes"))
     shaped = trips.join(routes.select("agency", "route_id"), ["agency", "route_id"]).select("agency", "trip_id", "shape_id")
     zones = F.broadcast(agencies.select("agency", "timezone"))
     located = valid.select("agency", "trip_id", "timestamp", "lat", "lon").join(zones, "agency")
     off = located.join(shaped, ["agency", "trip_id"]).join(shapes, ["agency", "shape_id"]).select(
-        "agency", local_date("timestamp", "timezone").alias("date"), "trip_id", metres_to_path(F.col("lat"), F.col("lon"), F.col("legs")).alias("metres")
+        "agency", local_date("timestamp", "timezone").alias("date"), "trip_id",
+        metres_to_path(F.col("lat"), F.col("lon"), legs_nearby(F.col("lat"), F.col("lon"), F.col("boxes"))).alias("metres"),
     )
     return off.groupBy("agency", "date", "trip_id").agg(
         F.count("*").alias("pings"), F.median("metres").alias("median_m"), least_covering(0.9, "metres").alias("p90_m"), F.max("metres").alias("max_m")

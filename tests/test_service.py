@@ -7,7 +7,9 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from headway.operators import service
 from headway.plans import queries as q
 from tests.conftest import rows
 
@@ -98,3 +100,15 @@ def test_deviation(spark, tables, request):
         away.sort()
         want = (len(away), statistics.median(away), away[math.ceil(len(away) * 9 / 10) - 1], away[-1])
         assert tuple(got[key][c] for c in ("pings", "median_m", "p90_m", "max_m")) == pytest.approx(want, abs=1e-3)
+
+
+def test_legs_nearby_hold_the_nearest(spark):
+    """Points on, near and far from a winding path of many boxes."""
+    path = [(40 + math.sin(n / 9) / 50, -70 + n / 5000 + math.cos(n / 5) / 90) for n in range(200)]
+    legs = [(a, b, c - a, d - b) for (a, b), (c, d) in zip(path, path[1:], strict=False)]
+    points = [path[70], (40.001, -69.99), (39.9, -70.2), (0.0, 0.0), (40.015, -69.97)]
+    made = spark.createDataFrame([(*p, legs) for p in points], "lat double, lon double, legs array<struct<lat:double,lon:double,dlat:double,dlon:double>>")
+    near = made.withColumn("near", service.legs_nearby(F.col("lat"), F.col("lon"), service.boxed(F.col("legs"))))
+    measured = near.select(F.size("near"), *[service.metres_to_path(F.col("lat"), F.col("lon"), F.col(c)) for c in ("near", "legs")]).collect()
+    assert all(a == b for _, a, b in measured)
+    assert min(n for n, _, _ in measured) < len(legs) / 4
