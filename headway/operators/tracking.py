@@ -244,6 +244,11 @@ def fleet_state(gate: DataFrame, as_of: int | None = None, trail_points: int = T
     group before sorting whole tracks), one aggregate per track, then one per
     vehicle that keeps the newest track.  The gate is consumed once.
     """
+    return vehicle_states(track_states(gate, as_of, trail_points), ttl_s=ttl_s)
+
+
+def track_states(gate: DataFrame, as_of: int | None = None, trail_points: int = TRAIL_POINTS) -> DataFrame:
+    """What each track contributes to its vehicle's state, with the times at which it last named a trip and a route."""
     acc = gate.filter(F.col("accepted"))
     if as_of is not None:
         acc = acc.filter(F.col("timestamp") <= F.lit(as_of))
@@ -251,7 +256,7 @@ def fleet_state(gate: DataFrame, as_of: int | None = None, trail_points: int = T
     w = Window.partitionBy(*TRACK).orderBy(F.col("timestamp").desc())
     ranked = acc.withColumn("_rn", F.row_number().over(w))
     point = F.struct(F.col("timestamp"), F.col("lat"), F.col("lon"))
-    tracks = ranked.groupBy(*TRACK).agg(
+    return ranked.groupBy(*TRACK).agg(
         F.sort_array(F.collect_list(F.when(F.col("_rn") <= trail_points, point)), asc=False).alias("trail"),
         F.max("timestamp").alias("last_timestamp"),
         F.max_by("lat", "timestamp").alias("lat"),
@@ -263,15 +268,21 @@ def fleet_state(gate: DataFrame, as_of: int | None = None, trail_points: int = T
         _newest("route_id", named("route_id")).alias("route_id"),
         F.max(F.when(named("route_id"), F.col("timestamp"))).alias("route_ts"),
     )
+
+
+def vehicle_states(tracks: DataFrame, *more: Column, ttl_s: int = TTL_S) -> DataFrame:
+    """The state of each vehicle from all its tracks (see ``fleet_state``), and ``more`` aggregates of them."""
     current = F.struct("track_start", "last_timestamp", "lat", "lon", "trail", "speed", "bearing")
     v = tracks.groupBy(*VEHICLE).agg(
         F.max_by(current, F.col("track_start")).alias("c"),
         F.max_by("trip_id", "trip_ts").alias("trip_id"),
         F.max_by("route_id", "route_ts").alias("route_id"),
+        *more,
     )
     return v.select(
         *VEHICLE, "c.track_start", (F.col("c.track_start") + ttl_s).alias("expires_at"),
         "c.last_timestamp", "c.lat", "c.lon", "c.trail", "c.speed", "c.bearing", "trip_id", "route_id",
+        *v.columns[5:],
     )
 
 

@@ -1,42 +1,37 @@
-"""Live fleet tracking on a stream: keyed state per vehicle, exact under late data.
-
-``applyInPandasWithState`` keeps, per ``(agency, vehicle_id)``, a buffer of the
-vehicle's valid pings since a *buffer start* B (always a track start, about
-``horizon_s`` before its newest fix; unset until history is first trimmed)
-with their gate decisions, plus the newest named trip and route among
-accepted pings older than B.
-
-When a micro-batch brings pings, the gate is re-run only from the latest
-track start S* at or before the oldest new ping: track starts and decisions
-before S* depend on earlier pings only (see ``headway.operators.tracking``),
-so the buffer is exactly what a run over the whole table would give.  A ping
-older than B can't be gated from the buffer.  It marks its vehicle, and the
-states of marked vehicles are taken from the log itself whenever they change,
-so a ping may arrive any time late; only vehicles with such pings pay for it.
+"""Live fleet tracking on a stream: stored state per vehicle, exact under late data.
+
+Each micro-batch's valid pings are added to a store of recent pings.  Per vehicle, the
+gate is then run again only from the latest track start at or before its oldest new
+ping: track starts and decisions before it depend on earlier pings only (see
+``headway.operators.tracking``), so the state is exactly what a run over the whole table
+would give.  This is the gate of the batch queries: no task holds all pings of a
+vehicle, however many one micro-batch brings, as when a stream starts on a long log.
+
+Pings and track starts are kept for about ``horizon_s`` before a vehicle's newest fix,
+and of the tracks before that the newest named trip and route.  A ping older than what
+is kept marks its vehicle, and the states of marked vehicles are taken from the log
+itself whenever they change, so a ping may arrive any time late; only vehicles with
+such pings pay for it.
 
 The state row of every vehicle touched by a micro-batch is published to a
 changelog table, partitioned by batch id.  The state table that a live map polls is
 a snapshot of all vehicles with the few batches since on top; a pointer, replaced
 once a batch is complete, names both.  A poll thus reads as much after ten
-thousand micro-batches as after ten, and never half a batch.
+thousand micro-batches as after ten, and never half a batch.  The recent pings are
+stored in the same way.
 
-Spark's state store versions the state with the checkpoint, so a restart or a
-replayed micro-batch leaves the state unchanged.
+A micro-batch that is replayed after a restart is left out if the pointer names it, and
+else done anew from the state before it.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from headway.operators import pings as ping_ops
 from headway.operators import tracking
@@ -49,18 +44,9 @@ HORIZON_S = 12 * 3600
 #: Micro-batches that may lie on top of a snapshot of all vehicles before a new one is made.
 MOST_CHANGES = 16
 
-_BUFFER_COLUMNS = [f.name for f in tracking.GATE_SCHEMA.fields]
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("buffer", T.BinaryType()),
-        T.StructField("buffer_start", T.LongType()),
-        T.StructField("prior_trip_id", T.StringType()),
-        T.StructField("prior_trip_ts", T.LongType()),
-        T.StructField("prior_route_id", T.StringType()),
-        T.StructField("prior_route_ts", T.LongType()),
-        T.StructField("late", T.LongType()),
-    ]
+PINGS = (
+    "agency string, topic string, partition int, offset long, vehicle_id string, timestamp long, lat double, lon double, "
+    "speed double, bearing double, trip_id string, route_id string"
 )
 
 TRAIL_TYPE = T.ArrayType(
@@ -93,134 +79,94 @@ OUTPUT_SCHEMA = T.StructType(
 
 STATE_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "late_pings"]
 
+_TRACK_TYPE = T.StructType(
+    [
+        T.StructField("track_start", T.LongType()),
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("trip_ts", T.LongType()),
+        T.StructField("route_id", T.StringType()),
+        T.StructField("route_ts", T.LongType()),
+    ]
+)
 
-def _to_bytes(df: pd.DataFrame) -> bytes:
-    sink = io.BytesIO()
-    table = pa.Table.from_pandas(df[_BUFFER_COLUMNS], preserve_index=False)
-    with pa.ipc.new_stream(sink, table.schema) as w:
-        w.write_table(table)
-    return sink.getvalue()
-
-
-def _from_bytes(b: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(io.BytesIO(b)).read_all().to_pandas()
-
-
-def regate(pdf: pd.DataFrame, ttl_s: int = tracking.TTL_S) -> pd.DataFrame:
-    """Gate decisions for pings that begin at a track start (pandas, one vehicle)."""
-    ts = np.unique(pdf["timestamp"].to_numpy(dtype="int64"))
-    starts = tracking.chain_starts(ts, ttl_s)
-    idx = np.searchsorted(starts, pdf["timestamp"].to_numpy(dtype="int64"), side="right") - 1
-    tracked = pdf.assign(track_start=starts[idx]).sort_values(["track_start", *tracking.GATE_ORDER], kind="mergesort")
-    return tracking.fold_tracks(tracked)[0]
-
-
-def _named_newest(acc: pd.DataFrame, col: str):
-    named = acc[acc[col].notna() & (acc[col] != "")]
-    if named.empty:
-        return None, None
-    row = named.loc[named["timestamp"].idxmax()]
-    return row[col], int(row["timestamp"])
-
-
-def _pick(a, a_ts, b, b_ts):
-    if a_ts is None:
-        return b, b_ts
-    if b_ts is None or a_ts >= b_ts:
-        return a, a_ts
-    return b, b_ts
-
-
-def advance(key, batches: Iterator[pd.DataFrame], state: GroupState, horizon_s: int = HORIZON_S,
-            ttl_s: int = tracking.TTL_S, trail_points: int = tracking.TRAIL_POINTS) -> Iterator[pd.DataFrame]:
-    """One vehicle, one micro-batch: merge new pings, re-run the gate from S*, emit the state."""
-    agency, vehicle_id = key
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        buf_b, b_start, p_trip, p_trip_ts, p_route, p_route_ts, late = state.get
-        buf = _from_bytes(buf_b)
-    else:
-        buf, b_start, p_trip, p_trip_ts, p_route, p_route_ts, late = None, None, None, None, None, None, 0
-    if b_start is not None:
-        too_late = new["timestamp"] < b_start
-        late += int(too_late.sum())
-        new = new[~too_late]
-    if buf is not None and not new.empty:
-        # Copies of records already buffered change nothing.
-        seen = buf.set_index(["topic", "partition", "offset"]).index
-        new = new[~new.set_index(["topic", "partition", "offset"]).index.isin(seen)]
-    if not new.empty:
-        t_min = int(new["timestamp"].min())
-        if buf is None or buf.empty:
-            keep, redo = None, new
-        else:
-            starts = buf.loc[buf["reason"] == "start", "timestamp"]
-            s_star = int(starts[starts <= t_min].max()) if (starts <= t_min).any() else int(buf["timestamp"].min())
-            keep = buf[buf["timestamp"] < s_star]
-            redo = pd.concat([buf[buf["timestamp"] >= s_star].drop(columns=["accepted", "reason", "distance_m", "track_start"]),
-                              new], ignore_index=True)
-        redone = regate(redo.assign(track_start=0), ttl_s)
-        buf = redone if keep is None or keep.empty else pd.concat([keep, redone], ignore_index=True)
-        # Trim to the horizon, cutting at a track start and keeping the sticky
-        # trip and route of the accepted pings dropped.
-        newest = int(buf["timestamp"].max())
-        starts = buf.loc[buf["reason"] == "start", "timestamp"]
-        cut_candidates = starts[starts <= newest - horizon_s]
-        if not cut_candidates.empty:
-            cut = int(cut_candidates.max())
-            if b_start is None or cut > b_start:
-                dropped = buf[(buf["timestamp"] < cut) & buf["accepted"]]
-                t, t_ts = _named_newest(dropped, "trip_id")
-                r, r_ts = _named_newest(dropped, "route_id")
-                p_trip, p_trip_ts = _pick(t, t_ts, p_trip, p_trip_ts)
-                p_route, p_route_ts = _pick(r, r_ts, p_route, p_route_ts)
-                buf = buf[buf["timestamp"] >= cut]
-                b_start = cut
-    state.update((_to_bytes(buf), b_start, p_trip, p_trip_ts, p_route, p_route_ts, late))
-    yield _state_row(agency, vehicle_id, buf, (p_trip, p_trip_ts), (p_route, p_route_ts), late, ttl_s, trail_points)
-
-
-def _state_row(agency, vehicle_id, buf, prior_trip, prior_route, late, ttl_s, trail_points) -> pd.DataFrame:
-    acc = buf[buf["accepted"]].sort_values("timestamp")
-    s = int(acc["track_start"].max())
-    cur = acc[acc["track_start"] == s]
-    last = cur.iloc[-1]
-    trail = [
-        {"timestamp": int(r.timestamp), "lat": float(r.lat), "lon": float(r.lon)}
-        for r in cur.iloc[::-1].head(trail_points).itertuples()
+#: With what the next micro-batch needs: the recent tracks (the entry without a start sums up
+#: those before), and the time before which pings are no longer kept (null if all are).
+STORED_SCHEMA = T.StructType(
+    [
+        *OUTPUT_SCHEMA.fields,
+        T.StructField("tracks", T.ArrayType(_TRACK_TYPE)),
+        T.StructField("kept_from", T.LongType()),
     ]
+)
 
-    def newest_known(col):
-        k = cur[cur[col].notna()]
-        return None if k.empty else float(k.iloc[-1][col])
 
-    trip, _ = _pick(*_named_newest(acc, "trip_id"), *prior_trip)
-    route, _ = _pick(*_named_newest(acc, "route_id"), *prior_route)
-    return pd.DataFrame([{
-        "agency": agency, "vehicle_id": vehicle_id, "track_start": s, "expires_at": s + ttl_s,
-        "last_timestamp": int(last["timestamp"]), "lat": float(last["lat"]), "lon": float(last["lon"]),
-        "trail": trail, "speed": newest_known("speed"), "bearing": newest_known("bearing"),
-        "trip_id": trip, "route_id": route, "late_pings": int(late),
-    }])
+def altered(new: DataFrame, known: DataFrame, ttl_s: int = tracking.TTL_S) -> DataFrame:
+    """One row per vehicle with ``new`` pings: ``_from``, the track start from which they can alter it, and what is known of it.
 
+    ``known`` has the states (``STORED_SCHEMA``) before these pings.
+    """
+    vehicle = tracking.VEHICLE
+    touched = new.join(known.select(*vehicle, "kept_from"), vehicle, "left").groupBy(*vehicle).agg(
+        F.min("timestamp").alias("_first"), F.count_if(F.col("timestamp") < F.col("kept_from")).alias("_late")
+    )
+    first = F.col("_first")
+    start = F.array_max(F.transform(F.filter("tracks", lambda t: t["track_start"] <= first), lambda t: t["track_start"]))
+    return touched.join(known.select(*vehicle, "tracks", "kept_from", "late_pings"), vehicle, "left").select(
+        *vehicle, "tracks", "kept_from", (F.coalesce("late_pings", F.lit(0)) + F.col("_late")).alias("late_pings"),
+        F.when(first - start < ttl_s, start).otherwise(first).alias("_from"),
+    )
 
-def tracked_states(records: DataFrame, agencies: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
-    """Streaming vehicle states (update mode) from a stream of log records."""
-    p = messages.parse_position_messages(records, agencies, distinct=False)
-    v = ping_ops.valid_pings(p).select(*[c for c in _BUFFER_COLUMNS if c not in ("accepted", "reason", "distance_m", "track_start")])
 
-    def fn(key, batches, state):
-        return advance(key, batches, state, horizon_s)
+def advance(pings: DataFrame, reach: DataFrame, horizon_s: int = HORIZON_S, ttl_s: int = tracking.TTL_S) -> DataFrame:
+    """The new states (``STORED_SCHEMA``) of the vehicles in ``reach`` (see ``altered``), from all pings that are kept."""
+    vehicle = tracking.VEHICLE
+    oldest = F.lit(reach.agg(F.min("_from")).first()[0])  # so that the scan can skip what is older
+    redo = pings.filter(F.col("timestamp") >= oldest).join(reach.select(*vehicle, "_from"), vehicle)
+    redone = tracking.track_states(tracking.movement_gate(redo.filter(F.col("timestamp") >= F.col("_from")).drop("_from"), ttl_s))
+    before = reach.select(*vehicle, "_from", F.explode("tracks").alias("t")).select(*vehicle, "_from", "t.*")
+    before = before.filter(F.col("track_start").isNull() | (F.col("track_start") < F.col("_from"))).drop("_from")
 
-    return v.groupBy("agency", "vehicle_id").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    newest = F.max("last_timestamp").over(Window.partitionBy(*vehicle))
+    tracks = redone.unionByName(before, allowMissingColumns=True).withColumn(
+        "_old", F.coalesce(F.col("track_start") < newest - horizon_s - ttl_s, F.lit(True))
+    )
+    old = lambda c: F.when(F.col("_old"), F.col(c))
+    states = tracking.vehicle_states(
+        tracks,
+        F.collect_list(F.when(~F.col("_old"), F.struct(*_TRACK_TYPE.names))).alias("_recent"),
+        F.struct(
+            F.lit(None).cast("long").alias("track_start"),
+            F.max_by("trip_id", old("trip_ts")).alias("trip_id"), F.max(old("trip_ts")).alias("trip_ts"),
+            F.max_by("route_id", old("route_ts")).alias("route_id"), F.max(old("route_ts")).alias("route_ts"),
+        ).alias("_prior"),
+        F.max(old("track_start")).isNotNull().alias("_cut"),
+        ttl_s=ttl_s,
+    )
+    kept_from = F.greatest("kept_from", F.when(F.col("_cut"), F.col("last_timestamp") - horizon_s))
+    return states.join(reach.select(*vehicle, "kept_from", "late_pings"), vehicle).select(
+        *STATE_COLUMNS, "late_pings", F.concat("_recent", F.array("_prior")).alias("tracks"), kept_from.alias("kept_from")
     )
 
 
+def track_batch(new: DataFrame, batch_id: int, log: Callable[[], DataFrame], agencies: DataFrame, store: str,
+                horizon_s: int = HORIZON_S) -> None:
+    """Store one micro-batch's valid pings and publish the states they change; a replayed batch changes nothing."""
+    spark = agencies.sparkSession
+    head = _head(spark, store)
+    if batch_id <= head["last"]:
+        return
+    new.write.mode("overwrite").parquet(f"{store}/pings/batch_id={batch_id}")
+    fresh = _read_pings(spark, store, {"snapshot": None, "changes": [batch_id]})
+    pings = _read_pings(spark, store, head | {"changes": [*head["changes"], batch_id]})
+    reach = altered(fresh, _read_states(spark, store, head, STORED_SCHEMA)).persist()
+    publish_states(advance(pings, reach, horizon_s), batch_id, log, agencies, store)
+    reach.unpersist()
+
+
 def publish_states(states: DataFrame, batch_id: int, log: Callable[[], DataFrame], agencies: DataFrame, store: str) -> None:
     """Add one micro-batch's changed states to the changelog and the state table; a replayed batch changes nothing."""
     spark = states.sparkSession
-    head = pointer(spark, f"{store}/states") or {"snapshot": None, "changes": [], "last": -1}
+    head = _head(spark, store)
     if batch_id <= head["last"]:
         return
     states = states.persist()
@@ -228,37 +174,56 @@ def publish_states(states: DataFrame, batch_id: int, log: Callable[[], DataFrame
     if not late.isEmpty():
         pings = ping_ops.valid_pings(messages.parse_position_messages(log(), agencies, distinct=False))
         gated = tracking.movement_gate(pings.join(late, tracking.VEHICLE, "left_semi"))
-        mended = tracking.fleet_state(gated).join(late, tracking.VEHICLE).select(*states.columns)
-        changed = states.filter("late_pings = 0").unionByName(mended)
+        mended = tracking.fleet_state(gated).join(late, tracking.VEHICLE)
+        changed = states.filter("late_pings = 0").unionByName(mended, allowMissingColumns=True)
     else:
         changed = states
     changed.write.mode("overwrite").parquet(f"{store}/changelog/batch_id={batch_id}")
     states.unpersist()
     head = {"snapshot": head["snapshot"], "changes": [*head["changes"], batch_id], "last": batch_id}
     if len(head["changes"]) > MOST_CHANGES:
-        _read_states(spark, store, head).write.mode("overwrite").parquet(f"{store}/states/{batch_id}")
+        _read_states(spark, store, head, STORED_SCHEMA).write.mode("overwrite").parquet(f"{store}/states/{batch_id}")
+        kept = spark.read.schema(STORED_SCHEMA).parquet(f"{store}/states/{batch_id}").filter("late_pings = 0")
+        recent = F.col("kept_from").isNull() | (F.col("timestamp") >= F.col("kept_from") - tracking.TTL_S)
+        pings = _read_pings(spark, store, head).join(kept.select(*tracking.VEHICLE, "kept_from"), tracking.VEHICLE).filter(recent)
+        pings.drop("kept_from").sort("timestamp").write.mode("overwrite").parquet(f"{store}/recent_pings/{batch_id}")
         head = {"snapshot": batch_id, "changes": [], "last": batch_id}
     set_pointer(spark, f"{store}/states", head)
 
 
-def _read_states(spark: SparkSession, store: str, head: dict) -> DataFrame:
+def _head(spark: SparkSession, store: str) -> dict:
+    """The snapshot and the micro-batches since that make up the state table, and the last batch published."""
+    return pointer(spark, f"{store}/states") or {"snapshot": None, "changes": [], "last": -1}
+
+
+def _read_pings(spark: SparkSession, store: str, head: dict) -> DataFrame:
+    """The pings kept with a snapshot and those of the micro-batches since."""
+    paths = [f"{store}/pings/batch_id={n}" for n in head["changes"]]
+    if head["snapshot"] is not None:
+        paths.append(f"{store}/recent_pings/{head['snapshot']}")
+    return spark.read.schema(PINGS).parquet(*paths)
+
+
+def _read_states(spark: SparkSession, store: str, head: dict, schema: T.StructType = OUTPUT_SCHEMA) -> DataFrame:
     """The newest state of each vehicle in a snapshot and the changes since."""
-    schema = T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    changes = [f"{store}/changelog/batch_id={n}" for n in head["changes"]]
-    parts = [spark.read.schema(schema).option("basePath", f"{store}/changelog").parquet(*changes)] if changes else []
+    parts = []
+    if head["changes"]:
+        changes = [f"{store}/changelog/batch_id={n}" for n in head["changes"]]
+        numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        parts.append(spark.read.schema(numbered).option("basePath", f"{store}/changelog").parquet(*changes))
     if head["snapshot"] is not None:
-        snapshot = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{store}/states/{head['snapshot']}")
+        snapshot = spark.read.schema(schema).parquet(f"{store}/states/{head['snapshot']}")
         parts.append(snapshot.withColumn("batch_id", F.lit(-1).cast("long")))
-    newest = F.max_by(F.struct(*OUTPUT_SCHEMA.names[2:]), F.col("batch_id"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    newest = F.max_by(F.struct(*schema.names[2:]), F.col("batch_id"))
     return reduce(DataFrame.unionByName, parts).groupBy(*tracking.VEHICLE).agg(newest.alias("s")).select(*tracking.VEHICLE, "s.*")
 
 
 def vehicle_states(spark: SparkSession, store: str) -> DataFrame:
     """The stored state of each vehicle, as of the newest complete micro-batch (none before the first)."""
     store = store.rstrip("/")
-    head = pointer(spark, f"{store}/states")
-    states = _read_states(spark, store, head) if head else spark.createDataFrame([], OUTPUT_SCHEMA)
-    return states.select(*STATE_COLUMNS)
+    return _read_states(spark, store, _head(spark, store)).select(*STATE_COLUMNS)
 
 
 def read_changelog(spark: SparkSession, store: str) -> DataFrame:
@@ -286,10 +251,10 @@ def run_tracking(spark: SparkSession, records: DataFrame, log: Callable[[], Data
     returns when done; pass e.g. ``{"processingTime": "10 seconds"}`` to keep
     it running, in which case the started query is returned.
     """
+    pings = ping_ops.valid_pings(messages.parse_position_messages(records, agencies, distinct=False))
     q = (
-        tracked_states(records, agencies, horizon_s)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: publish_states(df, bid, log, agencies, store))
+        pings.writeStream
+        .foreachBatch(lambda df, bid: track_batch(df, bid, log, agencies, store, horizon_s))
         .option("checkpointLocation", checkpoint or f"{store}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -301,7 +266,7 @@ def run_tracking(spark: SparkSession, records: DataFrame, log: Callable[[], Data
 
 def live_fleet_tracking(spark: SparkSession, root: str, store: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the log through per-vehicle state; return the final state per vehicle."""
+    """Stream the log into per-vehicle states; return the final state per vehicle."""
     from headway.sources.tables import Tables
 
     store = store.rstrip("/") if store else run_dir(spark, "live_fleet_tracking")

@@ -83,6 +83,36 @@ def test_ping_later_than_the_buffer_counts(spark, sf001, workdir):
     assert got.first()["trip_id"] == "T"
 
 
+def test_backlog_of_one_vehicle_is_shared_out(spark, sf001, workdir, monkeypatch):
+    """Twenty hours of one vehicle come at once, then more out of order, and the log isn't needed again."""
+    monkeypatch.setattr(fleet, "MOST_CHANGES", 1)
+    tasks, gate = [], tracking.movement_gate
+
+    def counted(*args):
+        tasks.append(gate(*args).select(F.spark_partition_id()).distinct().count())
+        return gate(*args)
+
+    agencies = Tables(spark, sf001).agencies()
+    topic = agencies.first()["topic"]
+    day, hour = 1_772_500_000, 3600
+    # Only one early ping names a trip.
+    spans = [range(0, 20 * hour, 50), range(21 * hour, 22 * hour, 70), range(12 * hour + 7, 20 * hour, 900), range(22 * hour, 23 * hour, 45)]
+    offset = 0
+    for span in spans:
+        values = [_entity(day + at, 33 + at % 1300 / 100_000, "T" if at == 300 else None) for at in span]
+        df = _log(spark, values).withColumn("topic", F.lit(topic)).withColumn("offset", F.col("offset") + offset)
+        df.coalesce(1).write.mode("append").parquet(workdir + "/log")
+        offset += len(values)
+    monkeypatch.setattr(tracking, "movement_gate", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few pings go to one task
+    fleet.run_tracking(spark, log_files_stream(spark, workdir + "/log", 1), lambda: None, agencies, workdir + "/s")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == len(spans) and tasks[0] > 1
+    want = tracking.fleet_state(gate(messages.parse_position_messages(spark.read.parquet(workdir + "/log"), agencies)))
+    got = rows(fleet.vehicle_states(spark, workdir + "/s"))
+    assert got == rows(want) and got[0]["trip_id"] == "T"
+
+
 def test_view_from_states_equals_view_from_log(spark, sf001, workdir):
     fleet.live_fleet_tracking(spark, sf001, workdir)
     newest = q.live_fleet_state(spark, sf001).agg(F.max("last_timestamp")).first()[0]
